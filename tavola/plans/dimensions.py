@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,16 @@ def _for(accepted: DataFrame, target: str) -> DataFrame:
     return accepted.filter(F.col("target") == target)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a dimension-sized result that one plan reads several times.
+
+    Histories feed the fact resolution, the name lookups and the path
+    resolution of the same report; persisting runs each per-member fold once.
+    The lineage stays intact, so a lost executor's blocks are recomputed.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("event") == EVENT_VERSION)
 
@@ -320,15 +331,16 @@ class Histories:
 
 
 def build_histories(accepted: DataFrame) -> Histories:
-    menus = menu_history(accepted)
-    categories = category_history(accepted, menus)
+    accepted = keep(accepted)
+    menus = keep(menu_history(accepted))
+    categories = keep(category_history(accepted, menus))
     resolved = resolve_parent_keys(accepted, menus, categories)
     return Histories(
         menus=menus, categories=categories,
-        items=item_history(accepted),
-        custom_items=custom_item_history(accepted),
-        selections=selection_history(accepted), extras=extra_history(accepted),
-        employees=employee_history(accepted), resolved=resolved)
+        items=keep(item_history(accepted)),
+        custom_items=keep(custom_item_history(accepted)),
+        selections=keep(selection_history(accepted)), extras=keep(extra_history(accepted)),
+        employees=keep(employee_history(accepted)), resolved=resolved)
 
 
 def _price2(c: str) -> Column:
