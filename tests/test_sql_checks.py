@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tavola.plans import calendar, persons, quality, sessions
+from tavola.plans import requests as rq
 from tests.compare import assert_same
 
 CASES = [
@@ -31,3 +32,18 @@ CASES = [
 def test_job_matches_sql(spark, data_root, job, sql, folder):
     d = os.path.join(data_root, folder)
     assert_same(job(spark, d), d, sql)
+
+
+REQUEST_CASES = [
+    (rq.validate_customer_requests_job, rq.VALIDATE_CUSTOMER_REQUESTS_SQL),
+    (rq.route_item_changes_job, rq.ROUTE_ITEM_CHANGES_SQL),
+    (rq.check_price_rules_job, rq.CHECK_PRICE_RULES_SQL),
+    (rq.restrict_catalog_deletes_job, rq.RESTRICT_CATALOG_DELETES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REQUEST_CASES, ids=[c[0].__name__ for c in REQUEST_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_job_matches_sql(spark, data_root, job, sql, folder):
+    d = os.path.join(data_root, folder)
+    assert_same(job(spark, d), d, sql)
