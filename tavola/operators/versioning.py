@@ -175,6 +175,7 @@ def fold_priced_item(changes: list[dict], spec: Spec) -> tuple[list[Version], li
             row = {k: vals.get(k) for k in spec.versioned}
             row["price"] = str(key_price)
             members[c["seq"]] = [Version(t, None, row, c["seq"], c["seq"])]
+            events.append((EVENT_APPLIED, c["seq"], t, None, None, c["seq"], None))
             continue
         if "price" in key:
             targets = {m: v for m, v in live.items() if _price(v.vals.get("price")) == key_price}
@@ -202,6 +203,7 @@ def fold_priced_item(changes: list[dict], spec: Spec) -> tuple[list[Version], li
             row = {**cur.vals, **patch}
             if row == cur.vals:
                 continue
+            events.append((EVENT_APPLIED, c["seq"], t, None, None, m, None))
             if cur.start == t:
                 cur.vals, cur.seq = row, c["seq"]
             else:

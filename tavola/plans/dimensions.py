@@ -328,6 +328,14 @@ class Histories:
     extras: DataFrame
     employees: DataFrame
     resolved: DataFrame
+    accepted: DataFrame | None = None
+
+    def unpersist(self) -> None:
+        """Release the persisted histories (and the accepted changes they read)."""
+        for df in (self.menus, self.categories, self.items, self.custom_items,
+                   self.selections, self.extras, self.employees, self.accepted):
+            if df is not None:
+                df.unpersist()
 
 
 def build_histories(accepted: DataFrame) -> Histories:
@@ -340,7 +348,7 @@ def build_histories(accepted: DataFrame) -> Histories:
         items=keep(item_history(accepted)),
         custom_items=keep(custom_item_history(accepted)),
         selections=keep(selection_history(accepted)), extras=keep(extra_history(accepted)),
-        employees=keep(employee_history(accepted)), resolved=resolved)
+        employees=keep(employee_history(accepted)), resolved=resolved, accepted=accepted)
 
 
 def _price2(c: str) -> Column:
@@ -454,6 +462,72 @@ def check_version_changes(accepted: DataFrame, h: Histories) -> DataFrame:
     return k20000.unionByName(k20011)
 
 
+def apply_change_batch(accepted: DataFrame, h: Histories) -> DataFrame:
+    """The outcome of every accepted change of a mixed batch, per target dimension.
+
+    The eight targets are applied in dependency order (menus, categories, then
+    items and components; the others are independent) and each change is
+    isolated: ``applied`` when it opened, replaced or closed a version,
+    ``ignored`` when the rules skip it (no version in force, duplicate insert,
+    nothing changed, parent menu not in force), ``kept`` for customer
+    deletions, which never remove a customer. ``parent_resolved`` is false for
+    catalog changes whose named category or menu is not in force.
+    """
+    effects = [hist.filter(F.col("event").isin(EVENT_APPLIED, EVENT_DELETE)).select("seq")
+               for _, hist, _, _ in _members(h)]
+    done = effects[0]
+    for e in effects[1:]:
+        done = done.unionByName(e)
+    done = done.distinct().withColumn("effect", F.lit(True))
+    cust = _for(accepted, "DIM_CUSTOMERS").withColumn(
+        "pid", _key_id("original_pers_id"))
+    first = (cust.filter(F.col("action") == "INSERT").groupBy("pid")
+             .agg(F.min("seq").alias("first_insert")))
+    cust_outcome = (cust.join(first, "pid", "left").select(
+        "seq", F.when(F.col("action") == "DELETE", "kept")
+        .when(F.col("first_insert").isNotNull() & (F.col("seq") >= F.col("first_insert")),
+              "applied").otherwise("ignored").alias("cust_outcome")))
+    unresolved = h.resolved.filter(~F.col("cat_resolved") | ~F.col("menu_resolved")).select(
+        "seq", F.lit(False).alias("resolved_flag"))
+    out = (accepted.join(done, "seq", "left").join(cust_outcome, "seq", "left")
+           .join(unresolved, "seq", "left"))
+    outcome = F.coalesce(F.col("cust_outcome"),
+                         F.when(F.col("effect"), "applied").otherwise("ignored"))
+    return out.select("seq", "file_name", "line_no", "target", "action", "change_time",
+                      outcome.alias("outcome"),
+                      F.coalesce("resolved_flag", F.lit(True)).alias("parent_resolved"))
+
+
+def repoint_detail_facts(details: DataFrame, h: Histories) -> DataFrame:
+    """Detail facts that back-dated option or component changes move to a new version.
+
+    ``details`` carries ``sold_at``. A detail sold inside a spliced interval
+    ``[from_date, end_date)`` of its member moves from the version that was cut
+    short (``old_version_from``) to the version the late change opened.
+    """
+    sel = (h.selections.filter(F.col("event") == EVENT_SPLICE)
+           .select(F.lit("selection").alias("kind"), F.col("original_selg_id").alias("selg_id"),
+                   F.col("original_sel_id").alias("sel_id"),
+                   F.lit(None).cast("bigint").alias("custom_item_id"), "seq", "from_date",
+                   "end_date", "cut_start"))
+    comp = (h.custom_items.filter(F.col("event") == EVENT_SPLICE)
+            .select(F.lit("component").alias("kind"), F.lit(None).cast("bigint").alias("selg_id"),
+                    F.lit(None).cast("bigint").alias("sel_id"),
+                    F.col("original_item_id").alias("custom_item_id"), "seq", "from_date",
+                    "end_date", "cut_start"))
+    splices = sel.unionByName(comp)
+    member = ((details["kind"] == splices["kind"])
+              & details["selg_id"].eqNullSafe(splices["selg_id"])
+              & details["sel_id"].eqNullSafe(splices["sel_id"])
+              & details["custom_item_id"].eqNullSafe(splices["custom_item_id"]))
+    inside = (splices["from_date"] <= details["sold_at"]) & (details["sold_at"] < splices["end_date"])
+    return (details.join(splices, member & inside)
+            .select(details["session_guid"], details["order_time"], details["line_key"],
+                    details["kind"], details["position"], splices["seq"].alias("change_seq"),
+                    splices["cut_start"].alias("old_version_from"),
+                    splices["from_date"].alias("new_version_from")))
+
+
 def at_instant(versions: DataFrame, at: str = DEFAULT_AT) -> DataFrame:
     """Versions in force at ``at`` (half-open validity)."""
     t = ts_literal(at)
@@ -524,6 +598,11 @@ def check_version_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_version_changes(acc, build_histories(acc))
 
 
+def apply_change_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    acc = _accepted(spark, data_dir)
+    return apply_change_batch(acc, build_histories(acc))
+
+
 def current_items_at_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_instant(scd4_items_job(spark, data_dir)).drop("subtitle", "description")
 

@@ -256,3 +256,11 @@ def write_facts(df: DataFrame, out_dir: str, date_col: str = "dim_date_id") -> N
     (df.withColumn("month", (F.col(date_col) / 100).cast("int"))
      .withColumn("load_timestamp", F.localtimestamp())
      .write.mode("append").partitionBy("month").parquet(out_dir))
+
+
+def repoint_detail_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail facts that back-dated option or component changes move to a new version."""
+    loaded = load_all(spark, data_dir)
+    details = loaded.details.withColumn("sold_at",
+                                        F.date_trunc("minute", parse_ts("order_time")))
+    return dm.repoint_detail_facts(details, loaded.histories)
