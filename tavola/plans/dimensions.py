@@ -515,17 +515,18 @@ def repoint_detail_facts(details: DataFrame, h: Histories) -> DataFrame:
                     F.lit(None).cast("bigint").alias("sel_id"),
                     F.col("original_item_id").alias("custom_item_id"), "seq", "from_date",
                     "end_date", "cut_start"))
-    splices = sel.unionByName(comp)
-    member = ((details["kind"] == splices["kind"])
-              & details["selg_id"].eqNullSafe(splices["selg_id"])
-              & details["sel_id"].eqNullSafe(splices["sel_id"])
-              & details["custom_item_id"].eqNullSafe(splices["custom_item_id"]))
-    inside = (splices["from_date"] <= details["sold_at"]) & (details["sold_at"] < splices["end_date"])
+    splices = sel.unionByName(comp).select(
+        F.col("kind").alias("s_kind"), F.col("selg_id").alias("s_selg"),
+        F.col("sel_id").alias("s_sel"), F.col("custom_item_id").alias("s_item"),
+        F.col("seq").alias("change_seq"), F.col("from_date").alias("s_from"),
+        F.col("end_date").alias("s_end"), F.col("cut_start").alias("old_version_from"))
+    member = ((F.col("kind") == F.col("s_kind")) & F.col("selg_id").eqNullSafe(F.col("s_selg"))
+              & F.col("sel_id").eqNullSafe(F.col("s_sel"))
+              & F.col("custom_item_id").eqNullSafe(F.col("s_item")))
+    inside = (F.col("s_from") <= F.col("sold_at")) & (F.col("sold_at") < F.col("s_end"))
     return (details.join(splices, member & inside)
-            .select(details["session_guid"], details["order_time"], details["line_key"],
-                    details["kind"], details["position"], splices["seq"].alias("change_seq"),
-                    splices["cut_start"].alias("old_version_from"),
-                    splices["from_date"].alias("new_version_from")))
+            .select("session_guid", "order_time", "line_key", "kind", "position", "change_seq",
+                    "old_version_from", F.col("s_from").alias("new_version_from")))
 
 
 def at_instant(versions: DataFrame, at: str = DEFAULT_AT) -> DataFrame:

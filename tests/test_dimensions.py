@@ -144,3 +144,26 @@ def test_ignored_changes(spark):
     rows = dm.scd2_extras(dm.extra_history(acc)).collect()
     assert [(r.from_date, r.end_date, r.name) for r in rows] == [
         (dt.datetime(2024, 2, 1), OPEN, "c")]
+
+
+def test_late_change_repoints_only_details_inside_the_splice(spark):
+    key = {"original_selg_id": "1", "original_sel_id": "2"}
+    acc = _accepted(spark, [
+        _env("INSERT", "DIM_SELECTIONS", key, {"selg_name": "Side", "sel_name": "Rice"},
+             "2024.01.01 00:00:00", 1),
+        _env("UPDATE", "DIM_SELECTIONS", key, {"sel_name": "Fries"}, "2024.03.01 00:00:00", 2),
+        _env("UPDATE", "DIM_SELECTIONS", key, {"sel_name": "Wedges"}, "2024.02.01 00:00:00", 3),
+    ])
+    h = dm.build_histories(acc)
+    details = spark.createDataFrame(
+        [("S", "2024-01-15 12:00:00", "0", "selection", 1, 1, 2, None,
+          dt.datetime(2024, 1, 15, 12)),
+         ("S", "2024-02-15 12:00:00", "0", "selection", 1, 1, 2, None,
+          dt.datetime(2024, 2, 15, 12))],
+        "session_guid string, order_time string, line_key string, kind string, position int, "
+        "selg_id bigint, sel_id bigint, custom_item_id bigint, sold_at timestamp_ntz")
+    moved = dm.repoint_detail_facts(details, h).collect()
+    assert [(r.order_time, r.old_version_from, r.new_version_from) for r in moved] == [
+        ("2024-02-15 12:00:00", dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1))]
+    versions = dm.scd2_selections(h.selections).collect()
+    assert len(versions) == 3
