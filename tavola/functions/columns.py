@@ -41,6 +41,11 @@ def parse_ts(c: Column | str, fmt: str = POS_TIME_FORMAT) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
+def sale_minute(c: Column | str, fmt: str = POS_TIME_FORMAT) -> Column:
+    """POS time text parsed and truncated to the minute, as ``timestamp_ntz``."""
+    return F.date_trunc("minute", parse_ts(c, fmt)).cast("timestamp_ntz")
+
+
 def parse_date(c: Column | str, fmt: str = BIRTHDATE_FORMAT) -> Column:
     """Parse text to a date; NULL when it does not match ``fmt``."""
     return F.try_to_timestamp(col_or(c), F.lit(fmt)).cast("date")

@@ -42,7 +42,9 @@ def parse_change_lines(feed: DataFrame) -> DataFrame:
     ``reason`` is NULL for an accepted line. Lines equal in (file_name,
     line_no) are copies of one line and count once.
     """
-    lines = feed.dropDuplicates(["file_name", "line_no"])
+    # Copies of a line are whole-row duplicates, so a plain distinct (a hash
+    # aggregation on the three columns) removes them.
+    lines = feed.select("file_name", "line_no", "body").distinct()
     v = F.try_parse_json("body")
     parsed = lines.select(
         "file_name", "line_no", "body", v.alias("v"),

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import (date_key, hex_guid, minute_key, parse_ts, session_guid)
+from tavola.functions.columns import (date_key, hex_guid, minute_key, parse_ts, sale_minute,
+                                      session_guid)
 from tavola.plans import dimensions as dm
 from tavola.plans.calendar import PAYMENT_METHODS, SELF_SERVICE_EMPLOYEE, UNKNOWN
 from tavola.plans.changes import load_change_files
@@ -122,7 +123,7 @@ def resolve_payments(payments: DataFrame, closed: DataFrame) -> DataFrame:
     """Payments of closed sessions with the first failing reason (NULL when loadable)."""
     done = closed.filter(F.col("session_status").isin("P", "E")).select("session_guid")
     p = payment_deliveries(payments).join(done, "session_guid", "left_semi")
-    paid_at = F.date_trunc("minute", parse_ts("paid_time"))
+    paid_at = sale_minute("paid_time")
     reason = (F.when(paid_at.isNull(), "bad_time")
               .when(~F.coalesce(F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(False)),
                     "unknown_method"))
@@ -217,7 +218,7 @@ def load_all(spark: SparkSession, data_dir: str) -> Loaded:
 
 def _items_only(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, data_dir)
-    items = dm.scd4_items(dm.item_history(load_change_files(t.change_feed)))
+    items = dm.keep(dm.scd4_items(dm.item_history(load_change_files(t.change_feed))))
     return t, resolve_lines(line_deliveries(t.pos_order_lines), t.pos_sessions, items)
 
 
@@ -262,5 +263,5 @@ def repoint_detail_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail facts that back-dated option or component changes move to a new version."""
     loaded = load_all(spark, data_dir)
     details = loaded.details.withColumn("sold_at",
-                                        F.date_trunc("minute", parse_ts("order_time")))
+                                        sale_minute("order_time"))
     return dm.repoint_detail_facts(details, loaded.histories)

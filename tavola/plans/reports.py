@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import full_name, parse_ts, stable_key
+from tavola.functions.columns import full_name, sale_minute, stable_key
 from tavola.plans import dimensions as dm
 from tavola.plans.calendar import SPECIAL_MEMBERS, UNKNOWN, date_dimension, time_dimension
 from tavola.plans.facts import LINE_KEY, Loaded, load_all, load_payments, session_totals
@@ -39,7 +39,7 @@ def item_sales_report(loaded: Loaded) -> DataFrame:
     items = dm.scd4_items(h.items)
     cats = dm.scd4_categories(h.categories)
     menus = dm.scd4_menus(h.menus)
-    sales = loaded.sales.withColumn("sold_at", F.date_trunc("minute", parse_ts("order_time")))
+    sales = loaded.sales.withColumn("sold_at", sale_minute("order_time"))
 
     # The sale's item version and its member's latest links.
     item_version = items.select(
@@ -172,7 +172,7 @@ def top_items_by_month(sales: DataFrame, top: int = 10) -> DataFrame:
 def detailed_item_sales_report(loaded: Loaded) -> DataFrame:
     """Each option or component detail with the names valid at the sale minute."""
     details = loaded.details.withColumn("sold_at",
-                                        F.date_trunc("minute", parse_ts("order_time")))
+                                        sale_minute("order_time"))
     sel = dm.scd2_selections(loaded.histories.selections).select(
         F.col("original_selg_id").alias("selg_id"), F.col("original_sel_id").alias("sel_id"),
         F.col("from_date").alias("version_from"), F.col("selg_name").alias("v_selg"),

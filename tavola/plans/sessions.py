@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import (date_key, minute_key, open_end, parse_ts, session_guid,
+from tavola.functions.columns import (date_key, minute_key, open_end, parse_ts, sale_minute,
+                                      session_guid,
                                       stable_key, ts_literal)
 from tavola.sources.tables import Tables
 
@@ -72,7 +73,7 @@ def line_deliveries(lines: DataFrame) -> DataFrame:
         F.max(_is("transferred", "True")).alias("acknowledged"),
         F.count_distinct("snapshot_at").cast("int").alias("deliveries"),
         F.min("snapshot_at").alias("first_seen"))
-    sold_at = F.date_trunc("minute", parse_ts("order_time"))
+    sold_at = sale_minute("order_time")
     return agg.select(
         *LINE_KEY, F.col("v.session_key").alias("session_key"),
         sold_at.alias("sold_at"), date_key(sold_at).alias("dim_date_id"),
