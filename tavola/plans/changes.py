@@ -118,7 +118,7 @@ def write_change_batch(feed: DataFrame, accepted_dir: str, reject_dir: str) -> N
         parsed.unpersist()
 
 
-def compact_changes(accepted: DataFrame) -> DataFrame:
+def compact_changes(accepted: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Net the changes one publication holds for the same member.
 
     Within a (file, target, key) group, in seq order, a change that cannot
@@ -128,10 +128,12 @@ def compact_changes(accepted: DataFrame) -> DataFrame:
     I U* → I, U+ → U, I U* D → nothing, U+ D → D, a lone D stays.
     Merged vals take, per name, the value of the latest change naming it.
     """
+    order = order or ["seq"]
+    rank = F.struct(*order)
     group = ["file_name", "target", "key_text"]
     c = accepted.withColumn("key_text", F.to_json(F.map_from_entries(
-        F.array_sort(F.map_entries("key")))))
-    w = Window.partitionBy(*group).orderBy("seq")
+        F.array_sort(F.map_entries("key"))))).withColumn("_order", rank)
+    w = Window.partitionBy(*group).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     last_id = F.last(F.when(F.col("action").isin("INSERT", "DELETE"), F.col("action")),
                      ignorenulls=True).over(before)
@@ -141,13 +143,13 @@ def compact_changes(accepted: DataFrame) -> DataFrame:
     c = c.withColumn("rejected", rejected)
     kept = c.filter(~F.col("rejected"))
     deletes_before = F.coalesce(F.sum(F.when(F.col("action") == "DELETE", 1)).over(
-        Window.partitionBy(*group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)),
+        Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))
     runs = kept.withColumn("run", deletes_before)
     merged_vals = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("seq", "vals")),
-                     lambda a, b: F.when(a["seq"] < b["seq"], -1)
-                     .when(a["seq"] > b["seq"], 1).otherwise(0)),
+        F.array_sort(F.collect_list(F.struct("_order", "vals")),
+                     lambda a, b: F.when(a["_order"] < b["_order"], -1)
+                     .when(a["_order"] > b["_order"], 1).otherwise(0)),
         _empty_map(),
         lambda acc, x: F.map_concat(
             F.map_filter(acc, lambda k, _: ~F.array_contains(
@@ -155,10 +157,11 @@ def compact_changes(accepted: DataFrame) -> DataFrame:
             F.coalesce(x["vals"], _empty_map())))
     netted = runs.groupBy(*group, "run").agg(
         F.first("key").alias("key"),
-        F.min_by("action", "seq").alias("first_action"),
-        F.max_by("action", "seq").alias("last_action"),
-        F.max("seq").alias("seq"),
-        F.max_by("change_time", "seq").alias("change_time"),
+        F.min_by("action", "_order").alias("first_action"),
+        F.max_by("action", "_order").alias("last_action"),
+        F.max_by("seq", "_order").alias("seq"),
+        F.max_by("change_time", "_order").alias("change_time"),
+        F.max("_order").alias("_order"),
         merged_vals.alias("merged"))
     action = (F.when(F.col("last_action") == "DELETE",
                      F.when(F.col("first_action") == "INSERT", F.lit(None)).otherwise("DELETE"))
@@ -166,11 +169,12 @@ def compact_changes(accepted: DataFrame) -> DataFrame:
     result = (netted.withColumn("action", action).filter(F.col("action").isNotNull())
               .select("file_name", "target", "key", "seq", "action", "change_time",
                       F.when(F.col("action") != "DELETE", F.col("merged")).alias("vals"),
-                      F.lit("kept").alias("status")))
+                      F.lit("kept").alias("status"), "_order"))
     refused = c.filter("rejected").select(
         "file_name", "target", "key", "seq", "action", "change_time", "vals",
-        F.lit("rejected").alias("status"))
-    return result.unionByName(refused)
+        F.lit("rejected").alias("status"), "_order")
+    out = result.unionByName(refused)
+    return out if order != ["seq"] else out.drop("_order")
 
 
 PERSON_FIELDS = [
