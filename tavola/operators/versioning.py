@@ -4,12 +4,10 @@ A change's effect depends on the history that earlier changes (by ``seq``)
 left behind: an UPDATE needs a version in force at its time, an INSERT needs
 none, a change at a version's exact start replaces it, and a back-dated
 change splits the version in force without touching later versions. That
-rule is a sequential fold, so the history of each member is built by one
-``applyInPandas`` call over that member's changes: Spark shuffles the
-changes by member and the fold runs on executors, never on the driver.
-A member's group is its own change history, which stays small (menus,
-items, options and people change a few times each); groups of different
-members are spread over all tasks.
+rule is a sequential fold per member. Spark shuffles the changes by member
+and sorts each partition by member and seq; ``mapInPandas`` then streams
+each partition through the fold one member at a time, on the executors,
+never on the driver. Only the current member's changes are held in memory.
 
 Validity is half-open ``[from_date, end_date)``; an open version has a NULL
 end inside the fold, written as 2999-12-31 by the caller.
@@ -23,6 +21,7 @@ from dataclasses import dataclass, field
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -232,83 +231,166 @@ def history_schema(member_cols: Sequence[tuple[str, T.DataType]], value_cols: Se
     return T.StructType(fields)
 
 
-def _fold_function(member_names: Sequence[str], spec: Spec, value_cols: Sequence[str]
-                   ) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    has_parents = spec.parent is not None
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="mergesort")
-        changes = []
-        for r in pdf.itertuples(index=False):
-            keys = list(r.vk) if r.vk is not None else []
-            values = list(r.vv) if r.vv is not None else []
-            kk = list(r.kk) if r.kk is not None else []
-            kv = list(r.kv) if r.kv is not None else []
-            item = {"seq": int(r.seq), "action": r.action,
-                    "time": pd.Timestamp(r.change_time).to_pydatetime(),
-                    "vals": dict(zip(keys, values)), "key": dict(zip(kk, kv))}
-            if has_parents:
-                item["parents"] = [
-                    {"pid": p["pid"], "start": pd.Timestamp(p["start"]).to_pydatetime(),
-                     "end": None if p["end"] is None or pd.isna(p["end"])
-                     else pd.Timestamp(p["end"]).to_pydatetime()}
-                    for p in (r.parents if r.parents is not None else [])]
-            changes.append(item)
-        ident = {n: pdf[n].iloc[0] for n in member_names}
-        rows = []
-        if spec.priced:
-            versions, events = fold_priced_item(changes, spec)
-            latest = {}
-        else:
-            versions, latest, events = fold_member(changes, spec)
-        for v in versions:
-            row = {**ident, "member_seq": v.member, "event": EVENT_VERSION, "seq": v.seq,
-                   "from_date": v.start, "end_date": v.end, "cut_start": None}
-            row.update({c: v.vals.get(c, latest.get(c)) for c in value_cols})
-            for c in spec.overwritten:
-                row[c] = latest.get(c)
-            for c in spec.key_overwrites:
-                row[c] = latest.get(c)
-            rows.append(row)
-        for kind, seq, start, end, cut, member, price in events:
-            row = {**ident, "member_seq": member, "event": kind, "seq": seq,
-                   "from_date": start, "end_date": end, "cut_start": cut}
-            row.update({c: None for c in value_cols})
-            if price is not None:
-                row["price"] = price
-            rows.append(row)
-        out = pd.DataFrame(rows, columns=list(member_names) + [
-            "member_seq", "event", "seq", "from_date", "end_date", "cut_start",
-            *value_cols])
+PARENTS_TYPE = "array<struct<pid:bigint,start:timestamp_ntz,end:timestamp_ntz>>"
+GROUP = ["dim", "m1", "m2"]
+OUT_BATCH = 10_000
+
+
+@dataclass
+class FoldInput:
+    """One dimension's changes: up to two id columns per member, and its rules."""
+
+    changes: DataFrame
+    members: Sequence[tuple[str, T.DataType]]
+    spec: Spec
+
+
+def _when(v) -> dt.datetime | None:
+    if v is None or (not isinstance(v, dt.datetime) and pd.isna(v)):
+        return None
+    return pd.Timestamp(v).to_pydatetime()
+
+
+def _change(r, with_parents: bool) -> dict:
+    item = {"seq": int(r.seq), "action": r.action, "time": _when(r.change_time),
+            "vals": dict(zip(r.vk if r.vk is not None else (),
+                             r.vv if r.vv is not None else ())),
+            "key": dict(zip(r.kk if r.kk is not None else (),
+                            r.kv if r.kv is not None else ()))}
+    if with_parents:
+        parents = r.parents
+        if parents is None or (isinstance(parents, float) and pd.isna(parents)):
+            parents = ()
+        item["parents"] = [{"pid": p["pid"], "start": _when(p["start"]), "end": _when(p["end"])}
+                           for p in parents]
+    return item
+
+
+def _member_rows(dim: str, m1: int, m2: int, changes: list[dict], spec: Spec,
+                 value_cols: Sequence[str]) -> list[dict]:
+    """Fold one member's changes (in seq order) into version and event rows."""
+    changes.sort(key=lambda c: c["seq"])
+    ident = {"dim": dim, "m1": m1, "m2": m2}
+    if spec.priced:
+        versions, events = fold_priced_item(changes, spec)
+        latest: dict = {}
+    else:
+        versions, latest, events = fold_member(changes, spec)
+    rows = []
+    for v in versions:
+        row = {**ident, "member_seq": v.member, "event": EVENT_VERSION, "seq": v.seq,
+               "from_date": v.start, "end_date": v.end, "cut_start": None}
+        row.update({c: v.vals.get(c, latest.get(c)) for c in value_cols})
+        for c in (*spec.overwritten, *spec.key_overwrites):
+            row[c] = latest.get(c)
+        rows.append(row)
+    for kind, seq, start, end, cut, member, price in events:
+        row = {**ident, "member_seq": member, "event": kind, "seq": seq,
+               "from_date": start, "end_date": end, "cut_start": cut}
+        row.update({c: None for c in value_cols})
+        if price is not None:
+            row["price"] = price
+        rows.append(row)
+    return rows
+
+
+def _fold_partitions(specs: dict[str, Spec], value_cols: Sequence[str]):
+    """``mapInPandas`` body: rows arrive sorted by (dim, m1, m2); fold member by member.
+
+    Only the current member's changes are held at a time, so memory per task
+    is bounded by one member's history plus one output batch.
+    """
+    columns = [*GROUP, "member_seq", "event", "seq", "from_date", "end_date", "cut_start",
+               *value_cols]
+
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=columns)
         for c in ("from_date", "end_date", "cut_start"):
             out[c] = pd.to_datetime(out[c])
         return out
 
+    def run(batches):
+        key, pending, rows = None, [], []
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                k = (r.dim, int(r.m1), int(r.m2))
+                if k != key:
+                    if pending:
+                        rows.extend(_member_rows(*key, pending, specs[key[0]], value_cols))
+                    key, pending = k, []
+                pending.append(_change(r, specs[k[0]].parent is not None))
+            if len(rows) >= OUT_BATCH:
+                yield frame(rows)
+                rows = []
+        if pending:
+            rows.extend(_member_rows(*key, pending, specs[key[0]], value_cols))
+        if rows:
+            yield frame(rows)
+
     return run
 
 
+def fold_together(inputs: dict[str, FoldInput], persist: bool = False
+                  ) -> dict[str, DataFrame]:
+    """Fold the changes of one or more dimensions into version histories.
+
+    Changes are hash-partitioned by (dimension, member) and sorted by member
+    and seq within each partition; ``mapInPandas`` then walks each partition
+    once, folding one member at a time. Several dimensions share the shuffle
+    and the Python stage. Each dimension's result has its member columns plus
+    ``member_seq, event, seq, from_date, end_date, cut_start`` and its value
+    columns as text (typed by the caller); an open version ends 2999-12-31.
+    When persisted, the shared result is also returned under ``"_all"``.
+    """
+    value_cols = list(dict.fromkeys(
+        c for i in inputs.values()
+        for c in (*i.spec.versioned, *i.spec.overwritten, *i.spec.key_overwrites)))
+    parts = []
+    for name, i in inputs.items():
+        ids = [n for n, _ in i.members]
+        m2 = F.col(ids[1]).cast("bigint") if len(ids) > 1 else F.lit(0).cast("bigint")
+        parents = F.col("parents") if i.spec.parent is not None else F.lit(None)
+        parts.append(i.changes.select(
+            F.lit(name).alias("dim"), F.col(ids[0]).cast("bigint").alias("m1"), m2.alias("m2"),
+            "seq", "action", "change_time",
+            F.map_keys("vals").alias("vk"), F.map_values("vals").alias("vv"),
+            F.map_keys("key").alias("kk"), F.map_values("key").alias("kv"),
+            parents.cast(PARENTS_TYPE).alias("parents")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    union = union.filter(F.col("m1").isNotNull() & F.col("m2").isNotNull())
+    specs = {name: i.spec for name, i in inputs.items()}
+    schema = history_schema([("dim", T.StringType()), ("m1", T.LongType()),
+                             ("m2", T.LongType())], value_cols)
+    out = (union.repartition(*GROUP).sortWithinPartitions(*GROUP, "seq")
+           .mapInPandas(_fold_partitions(specs, value_cols), schema)
+           .withColumn("end_date",
+                       F.when((F.col("event") == EVENT_VERSION) & F.col("end_date").isNull(),
+                              open_end()).otherwise(F.col("end_date"))))
+    result = {}
+    if persist:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        result["_all"] = out
+    for name, i in inputs.items():
+        ids = [n for n, _ in i.members]
+        own = list(dict.fromkeys([*i.spec.versioned, *i.spec.overwritten,
+                                  *i.spec.key_overwrites]))
+        cols = [F.col("m1").cast(i.members[0][1]).alias(ids[0])]
+        if len(ids) > 1:
+            cols.append(F.col("m2").cast(i.members[1][1]).alias(ids[1]))
+        result[name] = out.filter(F.col("dim") == name).select(
+            *cols, "member_seq", "event", "seq", "from_date", "end_date", "cut_start", *own)
+    return result
+
+
 def fold_versions(changes: DataFrame, member_cols: Sequence[tuple[str, T.DataType]],
                   spec: Spec) -> DataFrame:
-    """Build version histories from accepted changes, one fold per member group.
+    """Build one dimension's version histories from its accepted changes.
 
     ``changes`` has the member columns plus ``seq, action, change_time, key``
     (map) and ``vals`` (map), and ``parents`` when ``spec.parent`` is set.
     The result has one row per version (``event = 'version'``) and one per
-    applied DELETE or back-dated split; value columns are text, typed by the
-    caller. ``end_date`` of an open version is 2999-12-31.
+    applied change, DELETE or back-dated split.
     """
-    names = [n for n, _ in member_cols]
-    value_cols = list(dict.fromkeys([*spec.versioned, *spec.overwritten,
-                                     *spec.key_overwrites]))
-    cols = [*names, "seq", "action", "change_time",
-            F.map_keys("vals").alias("vk"), F.map_values("vals").alias("vv"),
-            F.map_keys("key").alias("kk"), F.map_values("key").alias("kv")]
-    if spec.parent is not None:
-        cols.append("parents")
-    schema = history_schema(member_cols, value_cols)
-    out = (changes.select(*cols)
-           .groupBy(*names)
-           .applyInPandas(_fold_function(names, spec, value_cols), schema))
-    return out.withColumn(
-        "end_date", F.when((F.col("event") == EVENT_VERSION) & F.col("end_date").isNull(),
-                           open_end()).otherwise(F.col("end_date")))
+    return fold_together({"history": FoldInput(changes, member_cols, spec)})["history"]

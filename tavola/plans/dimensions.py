@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from tavola.functions.columns import open_end, parse_date, stable_key, ts_literal
 from tavola.operators.versioning import (EVENT_APPLIED, EVENT_DELETE, EVENT_SPLICE,
-                                         EVENT_VERSION, Spec, fold_versions)
+                                         EVENT_VERSION, FoldInput, Spec, fold_together,
+                                         fold_versions)
 from tavola.plans.changes import load_change_files
 from tavola.sources.tables import Tables
 
@@ -74,22 +75,35 @@ MENU_SPEC = Spec(versioned=["menu_name", "menu_description", "mt_name"],
                  key_overwrites={"original_mt_id": "original_mt_id"})
 
 
-def menu_history(accepted: DataFrame) -> DataFrame:
-    """Menu versions; a change keyed by menu type alone reaches the type's live menus."""
+MENU_MEMBER = [("original_menu_id", LONG)]
+
+
+def _menu_changes(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     ch = _for(accepted, "PROD_MENUS")
     by_menu = ch.filter(_has_key("original_menu_id")).withColumn(
         "original_menu_id", _key_id("original_menu_id"))
     by_type = ch.filter(~_has_key("original_menu_id") & _has_key("original_mt_id"))
-    members = [("original_menu_id", LONG)]
-    first = _versions(fold_versions(by_menu, members, MENU_SPEC)).select(
+    return by_menu, by_type
+
+
+def _menus_reached(by_menu: DataFrame, by_type: DataFrame, first: DataFrame) -> DataFrame:
+    """Menu changes plus type-keyed changes expanded to the type's menus live at the time."""
+    live = _versions(first).select(
         "original_menu_id", "from_date", "end_date",
         F.col("original_mt_id").try_cast("bigint").alias("mt"))
     reached = (by_type.withColumn("mt_key", _key_id("original_mt_id"))
-               .join(first, (F.col("mt_key") == F.col("mt"))
+               .join(live, (F.col("mt_key") == F.col("mt"))
                      & (F.col("from_date") <= F.col("change_time"))
                      & (F.col("change_time") < F.col("end_date")))
                .select(*by_menu.columns))
-    return fold_versions(by_menu.unionByName(reached), members, MENU_SPEC)
+    return by_menu.unionByName(reached)
+
+
+def menu_history(accepted: DataFrame) -> DataFrame:
+    """Menu versions; a change keyed by menu type alone reaches the type's live menus."""
+    by_menu, by_type = _menu_changes(accepted)
+    first = fold_versions(by_menu, MENU_MEMBER, MENU_SPEC)
+    return fold_versions(_menus_reached(by_menu, by_type, first), MENU_MEMBER, MENU_SPEC)
 
 
 def scd4_menus(history: DataFrame) -> DataFrame:
@@ -115,13 +129,19 @@ def _with_parents(changes: DataFrame, member: str, parent_val: str,
     return changes.join(lives, member, "left")
 
 
-def category_history(accepted: DataFrame, menus: DataFrame) -> DataFrame:
-    """Category versions; a change whose menu is not in force at its time is ignored."""
+CATEGORY_MEMBER = [("original_cat_id", LONG)]
+
+
+def _category_changes(accepted: DataFrame, menus: DataFrame) -> DataFrame:
     ch = (_for(accepted, "PROD_CATEGORIES").filter(_has_key("original_cat_id"))
           .withColumn("original_cat_id", _key_id("original_cat_id")))
-    ch = _with_parents(ch, "original_cat_id", "original_menu_id",
-                       _lifetimes(menus, "original_menu_id"))
-    return fold_versions(ch, [("original_cat_id", LONG)], CATEGORY_SPEC)
+    return _with_parents(ch, "original_cat_id", "original_menu_id",
+                         _lifetimes(menus, "original_menu_id"))
+
+
+def category_history(accepted: DataFrame, menus: DataFrame) -> DataFrame:
+    """Category versions; a change whose menu is not in force at its time is ignored."""
+    return fold_versions(_category_changes(accepted, menus), CATEGORY_MEMBER, CATEGORY_SPEC)
 
 
 def scd4_categories(history: DataFrame) -> DataFrame:
@@ -186,10 +206,16 @@ CUSTOM_ITEM_SPEC = Spec(versioned=["name", "subtitle", "description", "allergene
                                    "original_cat_id", "original_menu_id"])
 
 
+ITEM_MEMBER = [("original_item_id", LONG)]
+
+
+def _item_changes(accepted: DataFrame, target: str) -> DataFrame:
+    return (_for(accepted, target).filter(_has_key("original_item_id"))
+            .withColumn("original_item_id", _key_id("original_item_id")))
+
+
 def item_history(accepted: DataFrame) -> DataFrame:
-    ch = (_for(accepted, "PROD_ITEMS").filter(_has_key("original_item_id"))
-          .withColumn("original_item_id", _key_id("original_item_id")))
-    return fold_versions(ch, [("original_item_id", LONG)], ITEM_SPEC)
+    return fold_versions(_item_changes(accepted, "PROD_ITEMS"), ITEM_MEMBER, ITEM_SPEC)
 
 
 def scd4_items(history: DataFrame) -> DataFrame:
@@ -203,9 +229,8 @@ def scd4_items(history: DataFrame) -> DataFrame:
 
 
 def custom_item_history(accepted: DataFrame) -> DataFrame:
-    ch = (_for(accepted, "PROD_CUSTOM_ITEMS").filter(_has_key("original_item_id"))
-          .withColumn("original_item_id", _key_id("original_item_id")))
-    return fold_versions(ch, [("original_item_id", LONG)], CUSTOM_ITEM_SPEC)
+    return fold_versions(_item_changes(accepted, "PROD_CUSTOM_ITEMS"), ITEM_MEMBER,
+                         CUSTOM_ITEM_SPEC)
 
 
 def scd2_custom_items(history: DataFrame) -> DataFrame:
@@ -233,10 +258,16 @@ def _selection_changes(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return full, partial
 
 
-def expand_partial_keys(accepted: DataFrame) -> DataFrame:
-    """Option changes keyed by one id, expanded to the pairs live at the change time."""
+def expand_partial_keys(accepted: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Option changes keyed by one id, expanded to the pairs live at the change time.
+
+    ``first`` is the history folded from the fully keyed changes alone; it is
+    built here when not given.
+    """
     full, partial = _selection_changes(accepted)
-    life = _versions(fold_versions(full, SELECTION_MEMBER, SELECTION_SPEC)).select(
+    if first is None:
+        first = fold_versions(full, SELECTION_MEMBER, SELECTION_SPEC)
+    life = _versions(first).select(
         F.col("original_selg_id").alias("m_selg"), F.col("original_sel_id").alias("m_sel"),
         "from_date", "end_date")
     cond = ((F.coalesce(F.col("original_selg_id") == F.col("m_selg"),
@@ -256,15 +287,18 @@ def expand_partial_keys(accepted: DataFrame) -> DataFrame:
     return whole.unionByName(hit).unionByName(miss)
 
 
-def selection_history(accepted: DataFrame) -> DataFrame:
+def _selection_inputs(accepted: DataFrame, first: DataFrame | None = None) -> DataFrame:
     full, _ = _selection_changes(accepted)
-    expanded = (expand_partial_keys(accepted).filter("matched")
+    return (expand_partial_keys(accepted, first).filter("matched")
                 .join(full.select("seq", "key"), "seq", "left")
                 .select(F.col("selg_id").alias("original_selg_id"),
                         F.col("sel_id").alias("original_sel_id"), "seq", "action",
                         "change_time", F.coalesce("key", F.create_map().cast(
                             "map<string,string>")).alias("key"), "vals"))
-    return fold_versions(expanded, SELECTION_MEMBER, SELECTION_SPEC)
+
+
+def selection_history(accepted: DataFrame) -> DataFrame:
+    return fold_versions(_selection_inputs(accepted), SELECTION_MEMBER, SELECTION_SPEC)
 
 
 def scd2_selections(history: DataFrame) -> DataFrame:
@@ -279,10 +313,16 @@ def scd2_selections(history: DataFrame) -> DataFrame:
 EXTRA_SPEC = Spec(versioned=["name", "price", "allergenes"])
 
 
+EXTRA_MEMBER = [("original_exitem_id", LONG)]
+
+
+def _extra_changes(accepted: DataFrame) -> DataFrame:
+    return (_for(accepted, "DIM_EXTRA_ITEMS").filter(_has_key("original_exitem_id"))
+            .withColumn("original_exitem_id", _key_id("original_exitem_id")))
+
+
 def extra_history(accepted: DataFrame) -> DataFrame:
-    ch = (_for(accepted, "DIM_EXTRA_ITEMS").filter(_has_key("original_exitem_id"))
-          .withColumn("original_exitem_id", _key_id("original_exitem_id")))
-    return fold_versions(ch, [("original_exitem_id", LONG)], EXTRA_SPEC)
+    return fold_versions(_extra_changes(accepted), EXTRA_MEMBER, EXTRA_SPEC)
 
 
 def scd2_extras(history: DataFrame) -> DataFrame:
@@ -300,10 +340,16 @@ EMPLOYEE_SPEC = Spec(versioned=["last_name", "first_name", "middle_names", "job_
                      needs_versioned=True)
 
 
+EMPLOYEE_MEMBER = [("original_emp_id", LONG)]
+
+
+def _employee_changes(accepted: DataFrame) -> DataFrame:
+    return (_for(accepted, "DIM_EMPLOYEES").filter(_has_key("original_emp_id"))
+            .withColumn("original_emp_id", _key_id("original_emp_id")))
+
+
 def employee_history(accepted: DataFrame) -> DataFrame:
-    ch = (_for(accepted, "DIM_EMPLOYEES").filter(_has_key("original_emp_id"))
-          .withColumn("original_emp_id", _key_id("original_emp_id")))
-    return fold_versions(ch, [("original_emp_id", LONG)], EMPLOYEE_SPEC)
+    return fold_versions(_employee_changes(accepted), EMPLOYEE_MEMBER, EMPLOYEE_SPEC)
 
 
 def scd4_employees(history: DataFrame) -> DataFrame:
@@ -316,39 +362,78 @@ def scd4_employees(history: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ the whole set
 
+ALL_DIMENSIONS = ("menus", "categories", "items", "custom_items", "selections", "extras",
+                  "employees")
+
+
 @dataclass
 class Histories:
-    """Raw fold outputs (versions and events) of the seven versioned dimensions."""
-
-    menus: DataFrame
-    categories: DataFrame
-    items: DataFrame
-    custom_items: DataFrame
-    selections: DataFrame
-    extras: DataFrame
-    employees: DataFrame
-    resolved: DataFrame
-    accepted: DataFrame | None = None
+    """Raw fold outputs (versions and events) of the versioned dimensions that were built."""
+
+    menus: DataFrame | None = None
+    categories: DataFrame | None = None
+    items: DataFrame | None = None
+    custom_items: DataFrame | None = None
+    selections: DataFrame | None = None
+    extras: DataFrame | None = None
+    employees: DataFrame | None = None
+    resolved: DataFrame | None = None
+    kept: tuple = ()
 
     def unpersist(self) -> None:
-        """Release the persisted histories (and the accepted changes they read)."""
-        for df in (self.menus, self.categories, self.items, self.custom_items,
-                   self.selections, self.extras, self.employees, self.accepted):
-            if df is not None:
-                df.unpersist()
+        """Release the persisted fold results and the accepted changes they read."""
+        for df in self.kept:
+            df.unpersist()
+
 
+def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
+                    ) -> Histories:
+    """The histories of ``dims`` (categories bring menus along) in up to three passes.
 
-def build_histories(accepted: DataFrame) -> Histories:
+    Pass 1 folds the independent dimensions together with the first passes of
+    menus and options (fully keyed changes only). Pass 2 refolds menus and
+    options with the partial-key changes expanded to the members live in pass 1.
+    Pass 3 folds categories, whose changes need the final menu lifetimes.
+    Dimensions that are not asked for are not folded at all.
+    """
+    want = set(dims) | ({"menus"} if "categories" in dims else set())
     accepted = keep(accepted)
-    menus = keep(menu_history(accepted))
-    categories = keep(category_history(accepted, menus))
-    resolved = resolve_parent_keys(accepted, menus, categories)
-    return Histories(
-        menus=menus, categories=categories,
-        items=keep(item_history(accepted)),
-        custom_items=keep(custom_item_history(accepted)),
-        selections=keep(selection_history(accepted)), extras=keep(extra_history(accepted)),
-        employees=keep(employee_history(accepted)), resolved=resolved, accepted=accepted)
+    by_menu, by_type = _menu_changes(accepted)
+    full, _ = _selection_changes(accepted)
+    builders = {
+        "menus": lambda: FoldInput(by_menu, MENU_MEMBER, MENU_SPEC),
+        "selections": lambda: FoldInput(full, SELECTION_MEMBER, SELECTION_SPEC),
+        "items": lambda: FoldInput(_item_changes(accepted, "PROD_ITEMS"), ITEM_MEMBER,
+                                   ITEM_SPEC),
+        "custom_items": lambda: FoldInput(_item_changes(accepted, "PROD_CUSTOM_ITEMS"),
+                                          ITEM_MEMBER, CUSTOM_ITEM_SPEC),
+        "extras": lambda: FoldInput(_extra_changes(accepted), EXTRA_MEMBER, EXTRA_SPEC),
+        "employees": lambda: FoldInput(_employee_changes(accepted), EMPLOYEE_MEMBER,
+                                       EMPLOYEE_SPEC),
+    }
+    first = fold_together({d: b() for d, b in builders.items() if d in want}, persist=True)
+    kept = [accepted, first["_all"]]
+    out = Histories(**{d: first[d] for d in ("items", "custom_items", "extras", "employees")
+                       if d in want})
+    second_inputs = {}
+    if "menus" in want:
+        second_inputs["menus"] = FoldInput(_menus_reached(by_menu, by_type, first["menus"]),
+                                           MENU_MEMBER, MENU_SPEC)
+    if "selections" in want:
+        second_inputs["selections"] = FoldInput(_selection_inputs(accepted, first["selections"]),
+                                                SELECTION_MEMBER, SELECTION_SPEC)
+    if second_inputs:
+        second = fold_together(second_inputs, persist=True)
+        kept.append(second["_all"])
+        out.menus = second.get("menus")
+        out.selections = second.get("selections")
+    if "categories" in want:
+        out.categories = keep(fold_versions(_category_changes(accepted, out.menus),
+                                            CATEGORY_MEMBER, CATEGORY_SPEC))
+        kept.append(out.categories)
+        out.resolved = resolve_parent_keys(accepted, out.menus, out.categories)
+    out.kept = tuple(kept)
+    return out
 
 
 def _price2(c: str) -> Column:

@@ -24,6 +24,8 @@ from tavola.plans.sessions import close_sessions, latest_session_snapshots, line
 from tavola.sources.tables import Tables
 
 LINE_KEY = ["session_guid", "order_time", "line_key"]
+# Histories the detail facts resolve against.
+DETAIL_DIMENSIONS = ("selections", "custom_items")
 PAYMENT_KEY = ["session_guid", "paid_time"]
 
 
@@ -204,9 +206,12 @@ class Loaded:
                                  dm.scd2_custom_items(self.histories.custom_items))
 
 
-def load_all(spark: SparkSession, data_dir: str) -> Loaded:
+def load_all(spark: SparkSession, data_dir: str,
+             dims: tuple[str, ...] = ("items", "selections", "custom_items")) -> Loaded:
+    """Facts of one data folder with the dimension histories ``dims`` (items always)."""
     t = Tables(spark, data_dir)
-    histories = dm.build_histories(load_change_files(t.change_feed))
+    histories = dm.build_histories(load_change_files(t.change_feed),
+                                   tuple(dict.fromkeys(("items", *dims))))
     items = dm.scd4_items(histories.items)
     lines = resolve_lines(line_deliveries(t.pos_order_lines), t.pos_sessions, items)
     snapshots = latest_session_snapshots(t.pos_sessions)
@@ -231,7 +236,7 @@ def quarantine_unresolved_sales_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def load_sale_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_all(spark, data_dir).details
+    return load_all(spark, data_dir, DETAIL_DIMENSIONS).details
 
 
 def load_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +266,7 @@ def write_facts(df: DataFrame, out_dir: str, date_col: str = "dim_date_id") -> N
 
 def repoint_detail_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail facts that back-dated option or component changes move to a new version."""
-    loaded = load_all(spark, data_dir)
+    loaded = load_all(spark, data_dir, DETAIL_DIMENSIONS)
     details = loaded.details.withColumn("sold_at",
                                         sale_minute("order_time"))
     return dm.repoint_detail_facts(details, loaded.histories)

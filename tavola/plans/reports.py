@@ -33,6 +33,33 @@ def _latest(versions: DataFrame, key: str, cols: list[str]) -> DataFrame:
             .select(key, "l.*"))
 
 
+def item_menu_paths(items: DataFrame, cats: DataFrame, menus: DataFrame) -> DataFrame:
+    """Per priced-item member, the menus its sales report under (zero, one or two).
+
+    Path 1 goes through the member's latest category to that category's latest
+    menu, kept for a-la-carte menus; path 2 takes the member's own latest menu,
+    kept for set menus. Category -1 (bundles) is the unknown category, whose
+    menu is the unknown menu. Everything here is dimension-sized.
+    """
+    links = _latest(items, "prod_items_id", ["original_cat_id", "original_menu_id"]).select(
+        "prod_items_id", F.col("original_cat_id").alias("link_cat"),
+        F.col("original_menu_id").alias("own_menu"))
+    cat_menu = _latest(cats, "original_cat_id", ["original_menu_id"]).select(
+        F.col("original_cat_id").alias("link_cat"), F.col("original_menu_id").alias("cat_menu"))
+    types = _latest(menus, "original_menu_id", ["original_mt_id"]).withColumnRenamed(
+        "original_menu_id", "menu")
+    with_cat = links.join(cat_menu, "link_cat", "left").withColumn(
+        "cat_menu", F.when(F.col("link_cat") == -1, F.lit(UNKNOWN).cast("bigint"))
+        .otherwise(F.col("cat_menu")))
+    path1 = (with_cat.join(types, F.col("cat_menu") == F.col("menu"))
+             .filter(F.col("original_mt_id") == A_LA_CARTE_TYPE)
+             .select("prod_items_id", "link_cat", F.col("menu").alias("original_menu_id")))
+    path2 = (with_cat.join(types, F.col("own_menu") == F.col("menu"))
+             .filter(F.col("original_mt_id") == SET_MENU_TYPE)
+             .select("prod_items_id", "link_cat", F.col("menu").alias("original_menu_id")))
+    return path1.unionByName(path2)
+
+
 def item_sales_report(loaded: Loaded) -> DataFrame:
     h = loaded.histories
     spark = loaded.sales.sparkSession
@@ -41,44 +68,23 @@ def item_sales_report(loaded: Loaded) -> DataFrame:
     menus = dm.scd4_menus(h.menus)
     sales = loaded.sales.withColumn("sold_at", sale_minute("order_time"))
 
-    # The sale's item version and its member's latest links.
     item_version = items.select(
         F.col("original_item_id"), F.col("price"), F.col("from_date").alias("item_version_from"),
         "prod_items_id", F.col("name").alias("item_name"))
-    member_links = _latest(items, "prod_items_id", ["original_cat_id", "original_menu_id"]) \
-        .select("prod_items_id", F.col("original_cat_id").alias("link_cat"),
-                F.col("original_menu_id").alias("own_menu"))
-
-    # Dimension-side path resolution: category → its latest menu, and menu types.
-    cat_menu = _latest(cats, "original_cat_id", ["original_menu_id"]).select(
-        F.col("original_cat_id").alias("link_cat"), F.col("original_menu_id").alias("cat_menu"))
-    menu_type = _latest(menus, "original_menu_id", ["original_mt_id"])
-
-    s = (sales.join(item_version, ["original_item_id", "price", "item_version_from"], "left")
-         .join(member_links, "prod_items_id", "left")
-         .join(cat_menu, "link_cat", "left"))
-    s = s.withColumn("cat_menu", F.when(F.col("link_cat") == -1, F.lit(UNKNOWN).cast("bigint"))
-                     .otherwise(F.col("cat_menu")))
-    path1 = (s.join(menu_type.withColumnRenamed("original_menu_id", "cat_menu"), "cat_menu")
-             .filter(F.col("original_mt_id") == A_LA_CARTE_TYPE)
-             .withColumn("original_menu_id", F.col("cat_menu")))
-    path2 = (s.join(menu_type.withColumnRenamed("original_menu_id", "own_menu"), "own_menu")
-             .filter(F.col("original_mt_id") == SET_MENU_TYPE)
-             .withColumn("original_menu_id", F.col("own_menu")))
-    both = path1.unionByName(path2)
-
-    cat_names = cats.select(F.col("original_cat_id").alias("link_cat"),
+    paths = item_menu_paths(items, cats, menus)
+    cat_names = cats.select(F.col("original_cat_id").alias("c_id"),
                             F.col("from_date").alias("c_from"), F.col("end_date").alias("c_end"),
                             F.col("name").alias("v_cat_name"))
-    menu_names = menus.select("original_menu_id", F.col("from_date").alias("m_from"),
-                              F.col("end_date").alias("m_end"),
+    menu_names = menus.select(F.col("original_menu_id").alias("m_id"),
+                              F.col("from_date").alias("m_from"), F.col("end_date").alias("m_end"),
                               F.col("menu_name").alias("v_menu_name"))
-    named = (both
-             .join(cat_names, (both["link_cat"] == cat_names["link_cat"])
+    # The fact side is read once: each join below is against a dimension-sized table.
+    named = (sales.join(item_version, ["original_item_id", "price", "item_version_from"], "left")
+             .join(paths, "prod_items_id")
+             .join(cat_names, (F.col("link_cat") == F.col("c_id"))
                    & (F.col("c_from") <= F.col("sold_at")) & (F.col("sold_at") < F.col("c_end")),
-                   "left").drop(cat_names["link_cat"])
-             .join(menu_names.withColumnRenamed("original_menu_id", "m_id"),
-                   (F.col("original_menu_id") == F.col("m_id"))
+                   "left")
+             .join(menu_names, (F.col("original_menu_id") == F.col("m_id"))
                    & (F.col("m_from") <= F.col("sold_at")) & (F.col("sold_at") < F.col("m_end")),
                    "left"))
     cat_name = F.when(F.col("link_cat") == -1, F.lit(_label("prod_categories", UNKNOWN))) \
@@ -214,8 +220,11 @@ def payments_report(loaded: Loaded) -> DataFrame:
                     full_name(F.lit(emp), F.lit(emp)).alias("emp_name")))
 
 
+REPORT_DIMENSIONS = ("menus", "categories")
+
+
 def item_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_sales_report(load_all(spark, data_dir))
+    return item_sales_report(load_all(spark, data_dir, REPORT_DIMENSIONS))
 
 
 def monthly_revenue_by_menu_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +236,7 @@ def hourly_sales_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_method_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payment_method_mix(load_payments(load_all(spark, data_dir).payments))
+    return payment_method_mix(load_payments(load_all(spark, data_dir, ()).payments))
 
 
 def option_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,13 +245,13 @@ def option_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    loaded = load_all(spark, data_dir)
+    loaded = load_all(spark, data_dir, ())
     return payment_reconciliation(loaded.closed, session_totals(loaded.sales),
                                   load_payments(loaded.payments))
 
 
 def top_items_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_items_by_month(load_all(spark, data_dir).sales)
+    return top_items_by_month(load_all(spark, data_dir, ()).sales)
 
 
 def detailed_item_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,4 +259,4 @@ def detailed_item_sales_report_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def payments_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payments_report(load_all(spark, data_dir))
+    return payments_report(load_all(spark, data_dir, ()))

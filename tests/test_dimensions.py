@@ -167,3 +167,21 @@ def test_late_change_repoints_only_details_inside_the_splice(spark):
         ("2024-02-15 12:00:00", dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1))]
     versions = dm.scd2_selections(h.selections).collect()
     assert len(versions) == 3
+
+
+def test_combined_folds_equal_single_folds(spark, sf001):
+    from tavola.sources.tables import Tables
+    acc = changes.load_change_files(Tables(spark, sf001).change_feed)
+    h = dm.build_histories(acc)
+    pairs = [
+        (dm.scd4_menus(h.menus), dm.scd4_menus(dm.menu_history(acc))),
+        (dm.scd4_items(h.items), dm.scd4_items(dm.item_history(acc))),
+        (dm.scd2_custom_items(h.custom_items), dm.scd2_custom_items(dm.custom_item_history(acc))),
+        (dm.scd2_selections(h.selections), dm.scd2_selections(dm.selection_history(acc))),
+        (dm.scd2_extras(h.extras), dm.scd2_extras(dm.extra_history(acc))),
+        (dm.scd4_employees(h.employees), dm.scd4_employees(dm.employee_history(acc))),
+    ]
+    for combined, single in pairs:
+        assert combined.count() == single.count() > 0
+        assert combined.exceptAll(single).count() == 0
+    h.unpersist()

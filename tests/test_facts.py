@@ -12,7 +12,7 @@ from tavola.sources.tables import SCHEMAS, Tables
 
 @pytest.fixture(scope="module")
 def loaded(spark, sf001):
-    return facts.load_all(spark, sf001)
+    return facts.load_all(spark, sf001, ("menus", "categories", "selections", "custom_items"))
 
 
 def test_loaded_and_quarantined_partition_lines(loaded):
