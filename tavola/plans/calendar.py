@@ -150,10 +150,11 @@ DATE_DIMENSION_SQL = """
 WITH d AS (SELECT CAST(g AS DATE) AS date FROM generate_series(DATE '2010-01-01', DATE '2030-12-31',
                                                                INTERVAL 1 DAY) t(g))
 SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS dim_date_id, date,
-       year(date) AS year, CAST((quarter(date) + 1) // 2 AS INTEGER) AS halfyear,
-       quarter(date) AS quarter, month(date) AS month, upper(monthname(date)) AS monthname,
-       day(date) AS day, weekofyear(date) AS week, isodow(date) AS weekday,
-       upper(dayname(date)) AS weekdayname, dayofyear(date) AS dayofyear
+       CAST(year(date) AS INTEGER) AS year, CAST((quarter(date) + 1) // 2 AS INTEGER) AS halfyear,
+       CAST(quarter(date) AS INTEGER) AS quarter, CAST(month(date) AS INTEGER) AS month,
+       upper(monthname(date)) AS monthname, CAST(day(date) AS INTEGER) AS day,
+       CAST(weekofyear(date) AS INTEGER) AS week, CAST(isodow(date) AS INTEGER) AS weekday,
+       upper(dayname(date)) AS weekdayname, CAST(dayofyear(date) AS INTEGER) AS dayofyear
 FROM d
 """
 
@@ -162,3 +163,21 @@ SELECT CAST(i AS INTEGER) AS dim_time_id, CAST(i // 60 AS INTEGER) AS hour,
        CAST(i % 60 AS INTEGER) AS minute
 FROM range(1440) t(i)
 """
+
+SPECIAL_MEMBERS_SQL = """
+SELECT dimension, CAST(member_id AS BIGINT) AS member_id, natural_key, label,
+       TIMESTAMP '1900-01-01 00:00:00' AS from_date, TIMESTAMP '2999-12-31 00:00:00' AS end_date
+FROM (VALUES
+  ('prod_menus', -404, '-1', 'Unknown Menu'), ('prod_menus', -2, '-2', 'Weighted Menu'),
+  ('prod_categories', -404, '-1', 'Unknown Category'), ('prod_categories', -2, '-2', 'Weighted Menu'),
+  ('prod_items', -404, '-1', 'Unknown Item'),
+  ('prod_custom_items', -404, '-1', 'Unknown Custom Item'),
+  ('prod_custom_items', -1, '-1', 'No Custom Item Selected'),
+  ('dim_selections', -404, '-1', 'Unknown Selection'), ('dim_selections', -1, '-1', 'No Selection'),
+  ('dim_extra_items', -404, '-1', 'Unknown Extra Item'),
+  ('dim_extra_items', -1, '-1', 'No Extra Item Selected'),
+  ('dim_employees', -404, '-1', 'Unknown Employee'), ('dim_employees', -10, '-2', 'Tablet PC'),
+  ('dim_customers', -404, '-1', 'N/A'), ('dim_sessions', -404, '-1', NULL),
+  ('dim_payment_methods', -404, NULL, 'Payment not recognized')
+) AS m(dimension, member_id, natural_key, label)
+"""

@@ -17,6 +17,7 @@ CASES = [
     (quality.check_references_job, quality.CHECK_REFERENCES_SQL),
     (calendar.date_dimension_job, calendar.DATE_DIMENSION_SQL),
     (calendar.time_dimension_job, calendar.TIME_DIMENSION_SQL),
+    (calendar.special_members_job, calendar.SPECIAL_MEMBERS_SQL),
     (sessions.load_pos_snapshots_job, sessions.LOAD_POS_SNAPSHOTS_SQL),
     (sessions.close_sessions_job, sessions.CLOSE_SESSIONS_SQL),
     (sessions.register_sessions_job, sessions.REGISTER_SESSIONS_SQL),
@@ -39,6 +40,7 @@ REQUEST_CASES = [
     (rq.route_item_changes_job, rq.ROUTE_ITEM_CHANGES_SQL),
     (rq.check_price_rules_job, rq.CHECK_PRICE_RULES_SQL),
     (rq.restrict_catalog_deletes_job, rq.RESTRICT_CATALOG_DELETES_SQL),
+    (rq.validate_employee_requests_job, rq.VALIDATE_EMPLOYEE_REQUESTS_SQL),
 ]
 
 
