@@ -304,3 +304,27 @@ QUARANTINE_BAD_CHANGES_SQL = f"""
 WITH {_PARSED_LINES_CTE}
 SELECT file_name, line_no, reason, body FROM r WHERE reason IS NOT NULL
 """
+
+DECODE_PERSON_CHANGES_SQL = f"""
+WITH {_PARSED_LINES_CTE},
+a AS (
+  SELECT seq, action, target, change_time, key,
+         CASE WHEN action <> 'DELETE' THEN map_from_entries(list_transform(map_entries(raw_vals),
+              lambda e: {{'key': e.key, 'value': nullif(e.value, '')}})) END AS vals
+  FROM r WHERE reason IS NULL AND target IN ('DIM_CUSTOMERS', 'DIM_EMPLOYEES')
+)
+SELECT seq, target, action, change_time,
+       CAST(coalesce(key['original_pers_id'], key['original_emp_id']) AS BIGINT) AS pers_id,
+       vals['last_name'] AS last_name, coalesce(contains(map_keys(vals), 'last_name'), false) AS set_last_name,
+       vals['first_name'] AS first_name, coalesce(contains(map_keys(vals), 'first_name'), false) AS set_first_name,
+       vals['middle_names'] AS middle_names,
+       coalesce(contains(map_keys(vals), 'middle_names'), false) AS set_middle_names,
+       vals['gender'] AS gender, coalesce(contains(map_keys(vals), 'gender'), false) AS set_gender,
+       vals['email'] AS email, coalesce(contains(map_keys(vals), 'email'), false) AS set_email,
+       CAST(try_strptime(vals['birthdate'], '%d.%m.%Y') AS DATE) AS birthdate,
+       coalesce(contains(map_keys(vals), 'birthdate'), false) AS set_birthdate,
+       CAST(vals['original_job_id'] AS BIGINT) AS job_id,
+       coalesce(contains(map_keys(vals), 'original_job_id'), false) AS set_job_id,
+       vals['job_title'] AS job_title, coalesce(contains(map_keys(vals), 'job_title'), false) AS set_job_title
+FROM a
+"""
