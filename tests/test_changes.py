@@ -106,3 +106,46 @@ def test_scd1_customers_overwrites_and_keeps_deleted(spark):
     r = rows[0]
     assert (r.original_pers_id, r.last_name, r.first_name, r.email, r.birthdate) == (
         7, "Lund", None, "a@b.example", dt.date(1995, 3, 4))
+
+
+def _net_by_hand(group):
+    """Straightforward sequential netting of one (file, target, key) group."""
+    out, pending, last = [], None, None
+    for seq, action, time, vals in sorted(group):
+        ok = (last is None or (action == "INSERT" and last == "DELETE")
+              or (action in ("UPDATE", "DELETE") and last in ("INSERT", "UPDATE")))
+        if not ok:
+            out.append((seq, action, vals, "rejected"))
+            continue
+        last = action
+        if pending is None:
+            pending = [seq, action, dict(vals or {}) if action != "DELETE" else None]
+        elif action == "UPDATE":
+            pending[0] = seq
+            pending[2].update(vals or {})
+        elif action == "DELETE":
+            if pending[1] == "INSERT":
+                pending = None
+            else:
+                pending = [seq, "DELETE", None]
+        else:
+            out.append((pending[0], pending[1], pending[2], "kept"))
+            pending = [seq, action, dict(vals or {})]
+    if pending is not None:
+        out.append((pending[0], pending[1], pending[2], "kept"))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compaction_matches_sequential_netting(spark, data_root, folder):
+    feed = spark.read.schema(SCHEMAS["change_feed"]).parquet(
+        os.path.join(data_root, folder, "change_feed.parquet"))
+    acc = changes.load_change_files(feed)
+    groups = {}
+    for r in acc.collect():
+        k = (r.file_name, r.target, tuple(sorted(r.key.items())))
+        groups.setdefault(k, []).append((r.seq, r.action, r.change_time, r.vals))
+    want = sorted((k[0], k[1], k[2], *row) for k, g in groups.items() for row in _net_by_hand(g))
+    got = sorted((r.file_name, r.target, tuple(sorted(r.key.items())), r.seq, r.action, r.vals,
+                  r.status) for r in changes.compact_changes(acc).collect())
+    assert got == want
