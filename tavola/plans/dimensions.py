@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -505,11 +505,13 @@ def backdate_history(h: Histories, start: str = DEFAULT_BACKDATE) -> DataFrame:
 def apply_backdate(versions: DataFrame, key_cols: list[str],
                    start: str = DEFAULT_BACKDATE) -> DataFrame:
     """Move each member's earliest version start back to ``start``; keys stay."""
-    first = F.min("from_date").over(Window.partitionBy(*key_cols))
+    first = versions.groupBy(*key_cols).agg(F.min("from_date").alias("_first"))
     at = ts_literal(start)
-    return versions.withColumn("from_date", F.when(
-        (F.col("from_date") == first) & (F.col("from_date") > at), at).otherwise(
-        F.col("from_date")))
+    return (versions.join(first, key_cols)
+            .withColumn("from_date", F.when((F.col("from_date") == F.col("_first"))
+                                            & (F.col("from_date") > at), at)
+                        .otherwise(F.col("from_date")))
+            .drop("_first"))
 
 
 def check_version_changes(accepted: DataFrame, h: Histories) -> DataFrame:
