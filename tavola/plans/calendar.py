@@ -123,6 +123,30 @@ def special_members(spark: SparkSession) -> DataFrame:
                 F.lit(OPEN_END).cast("timestamp_ntz").alias("end_date")))
 
 
+def with_special_members(dim: DataFrame, dimension: str, key_col: str,
+                         label_col: str | None = None) -> DataFrame:
+    """``dim`` plus the placeholder members of ``dimension``.
+
+    The placeholder's id goes to ``key_col`` and its label to ``label_col``;
+    validity columns, when ``dim`` has them, span 1900-01-01 to the open end.
+    Other columns are NULL. Placeholder ids are negative, so they never meet
+    the surrogate keys built from natural ids.
+    """
+    spark = dim.sparkSession
+    rows = special_members(spark).filter(F.col("dimension") == dimension)
+    cols = []
+    for f in dim.schema.fields:
+        if f.name == key_col:
+            cols.append(F.col("member_id").cast(f.dataType).alias(f.name))
+        elif f.name == label_col:
+            cols.append(F.col("label").cast(f.dataType).alias(f.name))
+        elif f.name in ("from_date", "end_date"):
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return dim.unionByName(rows.select(*cols))
+
+
 def payment_methods(spark: SparkSession) -> DataFrame:
     """The payment-method dimension: the recognised methods plus the unknown member."""
     rows = [(i + 1, m) for i, m in enumerate(PAYMENT_METHODS)] + [(UNKNOWN, "Payment not recognized")]

@@ -1,8 +1,8 @@
 """Spark session settings used by the warehouse jobs.
 
 On a cluster the session normally comes from the platform; ``configure``
-only fills in settings the jobs rely on (UTC session zone, adaptive
-execution) and never overrides a value the cluster already set.
+pins the UTC session zone the jobs rely on and fills in adaptive execution
+settings only where the cluster has not set them.
 """
 
 from __future__ import annotations
@@ -23,9 +23,15 @@ JOB_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs need to an existing session."""
+    """Apply the runtime settings the jobs need to an existing session.
+
+    Times are interpreted in UTC, always. Adaptive execution and Arrow are only
+    switched on where the session has not set them.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     for key, value in JOB_SETTINGS.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -115,3 +115,17 @@ def test_calendar_row(spark):
     assert (r.year, r.week, r.weekday, r.weekdayname, r.halfyear, r.monthname) == (
         2021, 53, 7, "SUNDAY", 1, "JANUARY")
     assert date_dimension(spark).count() == 7670
+
+
+def test_special_members_join_a_dimension(spark):
+    from tavola.plans.calendar import payment_methods, with_special_members
+    dim = spark.createDataFrame(
+        [(7, "Lund", dt.datetime(2024, 1, 1), dt.datetime(2999, 12, 31))],
+        "dim_employees_id bigint, last_name string, from_date timestamp_ntz, "
+        "end_date timestamp_ntz")
+    rows = {r.dim_employees_id: r for r in
+            with_special_members(dim, "dim_employees", "dim_employees_id", "last_name").collect()}
+    assert set(rows) == {7, -404, -10}
+    assert rows[-10].last_name == "Tablet PC" and rows[-10].from_date == dt.datetime(1900, 1, 1)
+    methods = {r.payment_method for r in payment_methods(spark).collect()}
+    assert {"Cash", "VISA", "Credit Card"} <= methods
