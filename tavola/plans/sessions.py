@@ -1,14 +1,15 @@
 """Point-of-sale sessions: latest snapshots, order lines, session lifecycle.
 
 The POS store delivers one row per node snapshot; a session, line or payment
-may arrive several times. Every reduction here is a keyed aggregation with
-``max_by``/``min``, which Spark combines partially before the shuffle, so a
-session or line delivered many times never piles up in one task.
+may arrive several times. Sessions and payments are reduced with keyed
+``max_by``/``min`` aggregations, which Spark combines partially before the
+shuffle; order lines, whose latest delivery carries nested lists, are ranked
+in a window over the line identity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.columns import (date_key, minute_key, open_end, parse_ts, sale_minute,
@@ -59,29 +60,35 @@ def load_pos_snapshots(sessions: DataFrame) -> DataFrame:
 
 
 def line_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per order line from the delivery with the greatest snapshot_at."""
-    s = lines.withColumn("session_guid", session_guid())
-    values = F.struct("session_key", "item_key", "price_key", "amount", "selections",
-                      "customizations")
+    """One row per order line from the delivery with the greatest snapshot_at.
+
+    The deliveries of a line are ranked in one window partitioned by the line
+    identity (a line is delivered a few times, so partitions stay small and
+    there is no hot key); the window also yields the acknowledgement flag,
+    the number of distinct deliveries and the first arrival, so the raw feed
+    is shuffled once.
+    """
+    s = lines.withColumn("session_guid", session_guid()).withColumn(
+        "is_transferred", _is("transferred", "True"))
     # Latest delivery first; ties prefer a transferred one, then the fuller row.
-    order = F.struct("snapshot_at", _is("transferred", "True"),
-                     F.coalesce("item_key", F.lit(-1)),
-                     F.coalesce("price_key", F.lit(-1).cast("decimal(10,2)")),
-                     F.coalesce("amount", F.lit(-1)))
-    agg = s.groupBy(*LINE_KEY).agg(
-        F.max_by(values, order).alias("v"),
-        F.max(_is("transferred", "True")).alias("acknowledged"),
-        F.count_distinct("snapshot_at").cast("int").alias("deliveries"),
-        F.min("snapshot_at").alias("first_seen"))
+    latest_first = Window.partitionBy(*LINE_KEY).orderBy(
+        F.desc("snapshot_at"), F.desc("is_transferred"),
+        F.desc(F.coalesce("item_key", F.lit(-1))),
+        F.desc(F.coalesce("price_key", F.lit(-1).cast("decimal(10,2)"))),
+        F.desc(F.coalesce("amount", F.lit(-1))))
+    whole = Window.partitionBy(*LINE_KEY)
+    ranked = (s.withColumn("rank", F.row_number().over(latest_first))
+              .withColumn("acknowledged", F.max("is_transferred").over(whole))
+              .withColumn("deliveries",
+                          F.size(F.collect_set("snapshot_at").over(whole)).cast("int"))
+              .withColumn("first_seen", F.min("snapshot_at").over(whole))
+              .filter(F.col("rank") == 1))
     sold_at = sale_minute("order_time")
-    return agg.select(
-        *LINE_KEY, F.col("v.session_key").alias("session_key"),
-        sold_at.alias("sold_at"), date_key(sold_at).alias("dim_date_id"),
-        minute_key(sold_at).alias("dim_time_id"),
-        F.col("v.item_key").alias("item_key"), F.col("v.price_key").alias("unit_price"),
-        F.col("v.amount").alias("quantity"), F.col("v.selections").alias("selections"),
-        F.col("v.customizations").alias("customizations"),
-        "acknowledged", "deliveries", "first_seen")
+    return ranked.select(
+        *LINE_KEY, "session_key", sold_at.alias("sold_at"), date_key(sold_at).alias("dim_date_id"),
+        minute_key(sold_at).alias("dim_time_id"), "item_key",
+        F.col("price_key").alias("unit_price"), F.col("amount").alias("quantity"),
+        "selections", "customizations", "acknowledged", "deliveries", "first_seen")
 
 
 def flatten_order_lines(lines: DataFrame) -> DataFrame:
