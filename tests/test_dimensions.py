@@ -185,3 +185,32 @@ def test_combined_folds_equal_single_folds(spark, sf001):
         assert combined.count() == single.count() > 0
         assert combined.exceptAll(single).count() == 0
     h.unpersist()
+
+
+def test_history_laws_on_sample_feed(spark, sf001):
+    """Versions never overlap, at most one is open, and every closure is visible."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tavola.sources.tables import Tables
+    acc = changes.load_change_files(Tables(spark, sf001).change_feed)
+    h = dm.build_histories(acc)
+    for target, hist, member, keys in dm._members(h):
+        v = hist.filter(F.col("event") == "version").withColumn("member", member)
+        w = Window.partitionBy(*keys).orderBy("from_date")
+        overlaps = (v.withColumn("next_from", F.lead("from_date").over(w))
+                    .filter(F.col("next_from").isNotNull()
+                            & (F.col("end_date") > F.col("next_from"))))
+        assert overlaps.count() == 0, target
+        assert v.filter(F.col("from_date") >= F.col("end_date")).count() == 0, target
+        open_ = v.filter(F.col("end_date") == OPEN).groupBy(*keys).count()
+        assert open_.filter("count > 1").count() == 0, target
+    closed = dm.close_deleted_versions(h)
+    ends = None
+    for target, hist, member, keys in dm._members(h):
+        part = hist.filter(F.col("event") == "version").select(
+            F.lit(target).alias("target"), member.alias("member"), "end_date")
+        ends = part if ends is None else ends.unionByName(part)
+    missing = closed.join(ends, ["target", "member", "end_date"], "left_anti")
+    assert missing.count() == 0
+    h.unpersist()
