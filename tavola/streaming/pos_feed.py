@@ -10,9 +10,10 @@ together, and applies the changes before that tick's facts. Each tick
 2. rebuilds the dimension histories from all accepted change lines;
 3. reloads the sessions that changed in this tick, together with every open
    session (the sweep), and resolves their lines and payments;
-4. appends only facts whose ids are not loaded yet, so a replayed tick or a
-   restart adds nothing, and a line that did not resolve is retried the next
-   time its session changes.
+4. appends only facts whose ids are not loaded yet (checked against the
+   months the tick touches; facts are partitioned by month), so a replayed
+   tick or a restart adds nothing, and a line that did not resolve is retried
+   the next time its session changes.
 
 Progress is kept in the checkpoint; the state folder holds plain Parquet
 tables. Nothing is collected to the driver.
@@ -117,6 +118,27 @@ class PosFeedLoader:
          .withColumn("load_timestamp", F.localtimestamp())
          .write.mode("append").parquet(self.paths.table(name)))
 
+    def _append_new_facts(self, df: DataFrame, name: str, key: list[str],
+                          batch_id: int) -> None:
+        """Append facts whose key is not stored yet, partitioned by month (yyyyMM).
+
+        Only the months this tick touches are read back for the check, so the
+        cost of a tick follows the tick, not the size of the fact table.
+        """
+        df = df.persist()
+        try:
+            candidates = df.withColumn("month", (F.col("dim_date_id") / 100).cast("int"))
+            months = [r.month for r in candidates.select("month").distinct().collect()]
+            existing = self._read(name)
+            if existing is not None and months:
+                stored = existing.filter(F.col("month").isin(months)).select("month", *key)
+                candidates = candidates.join(stored, ["month", *key], "left_anti")
+            (candidates.withColumn("load_batch", F.lit(batch_id))
+             .withColumn("load_timestamp", F.localtimestamp())
+             .write.mode("append").partitionBy("month").parquet(self.paths.table(name)))
+        finally:
+            df.unpersist()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -153,15 +175,17 @@ class PosFeedLoader:
                                 .join(work, "session_guid", "left_semi").drop("session_guid"))
         resolved = resolve_lines(lines, sessions, items).persist()
         try:
-            self._append_new(load_item_sales(resolved), "facts/item_sales", LINE_KEY, batch_id)
-            details = load_sale_details(resolved, dm.scd2_selections(histories.selections),
-                                        dm.scd2_custom_items(histories.custom_items))
-            self._append_new(details, "facts/sale_details", [*LINE_KEY, "kind", "position"],
-                             batch_id)
+            self._append_new_facts(load_item_sales(resolved), "facts/item_sales", LINE_KEY,
+                                   batch_id)
+            details = (load_sale_details(resolved, dm.scd2_selections(histories.selections),
+                                         dm.scd2_custom_items(histories.custom_items))
+                       .join(resolved.select(*LINE_KEY, "dim_date_id"), LINE_KEY))
+            self._append_new_facts(details, "facts/sale_details",
+                                   [*LINE_KEY, "kind", "position"], batch_id)
             pays = resolve_payments(pays_raw.withColumn("session_guid", session_guid())
                                     .join(work, "session_guid", "left_semi")
                                     .drop("session_guid"), closed)
-            self._append_new(load_payments(pays), "facts/payments", PAYMENT_KEY, batch_id)
+            self._append_new_facts(load_payments(pays), "facts/payments", PAYMENT_KEY, batch_id)
             (closed.withColumn("load_batch", F.lit(batch_id)).write.mode("overwrite")
              .parquet(self.paths.table(f"sessions/batch={batch_id}")))
         finally:
@@ -182,7 +206,7 @@ def start_pos_feed(spark: SparkSession, landing: dict[str, Landing], state_dir:
 
 
 def loaded_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(state_dir, "facts/item_sales"))
+    return spark.read.parquet(os.path.join(state_dir, "facts/item_sales")).drop("month")
 
 
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
