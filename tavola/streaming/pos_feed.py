@@ -7,7 +7,9 @@ together, and applies the changes before that tick's facts. Each tick
 (``foreachBatch``):
 
 1. appends the tick's raw change lines and deliveries to the state folder;
-2. rebuilds the dimension histories from all accepted change lines;
+2. refreshes the dimension histories: members named by the tick's changes are
+   refolded from all their changes, the others keep their stored rows
+   (catalog-sized menus, categories and options are refolded in full);
 3. reloads the sessions that changed in this tick, together with every open
    session (the sweep), and resolves their lines and payments;
 4. appends only facts whose ids are not loaded yet (checked against the
@@ -110,6 +112,26 @@ class PosFeedLoader:
             return self.spark.createDataFrame([], SCHEMAS[kind])
         return df.filter(F.col("batch") <= batch_id).select(*SCHEMAS[kind].fieldNames())
 
+    def _read_raw_tick(self, kind: str, batch_id: int) -> DataFrame:
+        """What arrived of ``kind`` in tick ``batch_id`` alone."""
+        df = self._read(f"raw/{kind}")
+        if df is None:
+            return self.spark.createDataFrame([], SCHEMAS[kind])
+        return df.filter(F.col("batch") == batch_id).select(*SCHEMAS[kind].fieldNames())
+
+    def _previous_histories(self, batch_id: int) -> dict[str, DataFrame] | None:
+        """The member-refreshed histories stored by the latest earlier tick."""
+        out = {}
+        for name in dm.MEMBER_REFRESHED:
+            df = self._read(f"dims/{name}")
+            if df is None:
+                return None
+            last = df.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+            if last is None:
+                return None
+            out[name] = df.filter(F.col("batch") == last).drop("batch")
+        return out
+
     def _append_new(self, df: DataFrame, name: str, key: list[str], batch_id: int) -> None:
         """Append rows whose key is not stored yet (idempotent under replays)."""
         existing = self._read(name)
@@ -161,7 +183,9 @@ class PosFeedLoader:
         lines_raw = self._read_raw("pos_order_lines", batch_id)
         pays_raw = self._read_raw("pos_payments", batch_id)
         accepted = load_change_files(self._read_raw("change_feed", batch_id))
-        histories = dm.build_histories(accepted)
+        new_lines = self._read_raw_tick("change_feed", batch_id)
+        histories = dm.refresh_histories(accepted, load_change_files(new_lines),
+                                         self._previous_histories(batch_id))
         self._append_new(dm.apply_change_batch(accepted, histories), "applied_changes",
                          ["file_name", "line_no"], batch_id)
         items = dm.scd4_items(histories.items)
@@ -188,6 +212,9 @@ class PosFeedLoader:
             self._append_new_facts(load_payments(pays), "facts/payments", PAYMENT_KEY, batch_id)
             (closed.withColumn("load_batch", F.lit(batch_id)).write.mode("overwrite")
              .parquet(self.paths.table(f"sessions/batch={batch_id}")))
+            for name in dm.MEMBER_REFRESHED:
+                (getattr(histories, name).write.mode("overwrite")
+                 .parquet(self.paths.table(f"dims/{name}/batch={batch_id}")))
         finally:
             resolved.unpersist()
             histories.unpersist()
