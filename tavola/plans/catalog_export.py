@@ -32,10 +32,16 @@ SECTION_TYPES = [
 ]
 
 
-def catalog_meta(spark: SparkSession, at: str = DEFAULT_AT, sequence: int = 1) -> DataFrame:
-    """The META-INFO header: version ``<year>.<sequence>``, languages, creation time."""
+def catalog_meta(spark: SparkSession, at: str = DEFAULT_AT, sequence: int = 1,
+                 menus: DataFrame | None = None) -> DataFrame:
+    """The META-INFO header: version ``<year>.<sequence>``, languages, creation time.
+
+    Given the menus of the catalog, the header is derived from them: a global
+    aggregate yields exactly one row, also for an empty catalog.
+    """
     stamp = dt.datetime.strptime(at, "%Y-%m-%d %H:%M:%S")
-    return spark.range(1).select(
+    base = spark.range(1) if menus is None else menus.agg(F.count(F.lit(1)).alias("menus"))
+    return base.select(
         F.lit("META-INFO").alias("type"),
         F.lit(f"{stamp.year}.{sequence}").alias("version"),
         F.array(F.lit("en")).alias("acceptedLanguages"),
@@ -163,7 +169,7 @@ def catalog_sections(spark: SparkSession, t: Tables, at: str = DEFAULT_AT,
                     F.coalesce("json", F.concat(
                         F.lit('{"type":"'), F.element_at(F.lit(SECTION_TYPES), F.col("position")),
                         F.lit('","contents":[]}'))).alias("json")))
-    meta = catalog_meta(spark, at, sequence)
+    meta = catalog_meta(spark, at, sequence, t.menus)
     head = meta.select(F.lit(1).alias("position"), F.col("type"), F.lit(0).alias("entries"),
                        F.to_json(F.struct(*meta.columns)).alias("json"))
     return head.unionByName(body).select(
@@ -179,7 +185,7 @@ def write_catalog(sections: DataFrame, out_dir: str) -> None:
 
 
 def catalog_meta_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_meta(spark)
+    return catalog_meta(spark, menus=Tables(spark, data_dir).menus)
 
 
 def catalog_selection_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
