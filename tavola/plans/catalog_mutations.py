@@ -42,113 +42,129 @@ def accepted_catalog_requests(requests: DataFrame, t: Tables) -> DataFrame:
             .join(priced, "request_id", "left_anti"))
 
 
+ENVELOPE_TYPE = ("array<struct<action:string,target_dimension:string,"
+                 "primary_key:map<string,string>,vals:map<string,string>>>")
+
+
+def _envelope(action: Column | str, target: Column | str, key: Column,
+              vals: Column | None) -> Column:
+    return F.struct(
+        (F.lit(action) if isinstance(action, str) else action).alias("action"),
+        (F.lit(target) if isinstance(target, str) else target).alias("target_dimension"),
+        key.alias("primary_key"),
+        (vals if vals is not None else F.lit(None).cast("map<string,string>")).alias("vals"))
+
+
 def emitted_catalog_changes(requests: DataFrame, t: Tables) -> DataFrame:
-    """The change envelope(s) each accepted catalog call emits."""
-    # Every call kind reads the accepted calls: validate them once.
-    acc = keep(accepted_catalog_requests(requests, t)
-               .join(route_item_changes(requests, t).select("request_id", "target"),
-                     "request_id", "left"))
+    """The change envelope(s) each accepted catalog call emits, in one pass.
+
+    Every lookup a call may need (its item, the item's prices and bundle menu,
+    the category's menu, the menu type's name, the group's and option's names)
+    is a left join against a catalog-sized table; one expression then builds
+    the envelopes of each call, and a regular item added to a category fans
+    out to one INSERT per price.
+    """
+    acc = (accepted_catalog_requests(requests, t)
+           .join(route_item_changes(requests, t).select("request_id", "target"),
+                 "request_id", "left"))
     items = t.catalog_items.select(
-        F.col("item_id").alias("i_id"), F.col("cat_id").alias("i_cat"),
+        F.col("item_id").alias("item"), F.col("cat_id").alias("i_cat"),
         F.col("name").alias("i_name"), F.col("subtitle").alias("i_subtitle"),
         F.col("description").alias("i_description"), F.col("allergenes").alias("i_allergenes"))
-    cat_menu = t.nested_categories.select(F.col("cat_id").alias("c_id"),
-                                          F.col("menu_id").alias("c_menu"))
-    prices = t.item_prices.select(F.col("item_id").alias("p_item"), F.col("price").alias("p_price"),
-                                  F.col("price_name").alias("p_name")).distinct()
+    cat_menu = t.nested_categories.select("cat_id", "menu_id")
+    prices = (t.item_prices.select("item_id", "price", "price_name").distinct()
+              .groupBy(F.col("item_id").alias("item"))
+              .agg(F.sort_array(F.collect_list(F.struct("price", "price_name"))).alias("ps")))
+    bundles = (t.menus.select("menu_id", F.explode("bundles").alias("b"))
+               .groupBy(F.col("b.item_id").alias("item")).agg(F.min("menu_id").alias("b_menu")))
     types = (t.menus.filter(F.col("mt_id").isNotNull())
-             .groupBy(F.col("mt_id").alias("t_id")).agg(F.min("mt_name").alias("t_name")))
-    groups = (t.selection_options.groupBy(F.col("selg_id").alias("g_id"))
+             .groupBy(F.col("mt_id").alias("arg_mt")).agg(F.min("mt_name").alias("t_name")))
+    groups = (t.selection_options.groupBy(F.col("selg_id").alias("arg_selg"))
               .agg(F.min("selg_name").alias("g_name")))
     options = (t.selection_options.filter(F.col("sel_id").isNotNull())
-               .groupBy(F.col("sel_id").alias("o_id"))
+               .groupBy(F.col("sel_id").alias("arg_sel"))
                .agg(F.min_by(F.struct("sel_name", "sel_description"), "selg_id").alias("o")))
-    proc = F.col("procedure")
-    r = (acc.withColumn("item", arg_id("item_id"))
-         .join(items, F.col("item") == F.col("i_id"), "left"))
+    r = (acc.withColumn("item", arg_id("item_id")).withColumn("arg_mt", arg_id("mt_id"))
+         .withColumn("arg_cat", arg_id("cat_id")).withColumn("arg_selg", arg_id("selg_id"))
+         .withColumn("arg_sel", arg_id("sel_id"))
+         .join(items, "item", "left").join(prices, "item", "left")
+         .join(bundles, "item", "left").join(types, "arg_mt", "left")
+         .join(cat_menu.select(F.col("cat_id").alias("arg_cat"),
+                               F.col("menu_id").alias("add_menu")), "arg_cat", "left")
+         .join(cat_menu.select(F.col("cat_id").alias("i_cat"),
+                               F.col("menu_id").alias("item_menu")), "i_cat", "left")
+         .join(groups, "arg_selg", "left").join(options, "arg_sel", "left"))
+    proc, target = F.col("procedure"), F.col("target")
     item_vals = dict(name=F.col("i_name"), subtitle=F.col("i_subtitle"),
                      description=F.col("i_description"), allergenes=F.col("i_allergenes"))
+    placed = dict(item_vals, original_cat_id=arg("cat_id"), original_menu_id=F.col("add_menu"))
+    item_key = _map(original_item_id=arg("item_id"))
+
+    def per_price(vals: dict, menu: Column) -> Column:
+        return F.transform(F.coalesce("ps", F.array().cast(
+            "array<struct<price:decimal(6,2),price_name:string>>")), lambda p: _envelope(
+            "INSERT", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=p["price"]),
+            _map(**vals, price=p["price"], price_name=p["price_name"],
+                 original_menu_id=menu)))
 
-    def env(df: DataFrame, action: Column | str, target: Column | str, key: Column,
-            vals: Column | None) -> DataFrame:
-        a = F.lit(action) if isinstance(action, str) else action
-        tg = F.lit(target) if isinstance(target, str) else target
-        v = vals if vals is not None else F.lit(None).cast("map<string,string>")
-        return df.select("request_id", "requested_at", a.alias("action"),
-                         tg.alias("target_dimension"), key.alias("primary_key"), v.alias("vals"))
-
-    out = []
-    m = r.filter(proc == "update_menu").join(types, arg_id("mt_id") == F.col("t_id"), "left")
-    out.append(env(m, "UPDATE", "PROD_MENUS", _map(original_menu_id=arg("menu_id")),
-                   _map(menu_name=arg("name"), menu_description=arg("description"),
-                        original_mt_id=arg("mt_id"), mt_name=F.col("t_name"))))
-    out.append(env(r.filter(proc == "delete_menu_type"), "DELETE", "PROD_MENUS",
-                   _map(original_mt_id=arg("mt_id")), None))
-    out.append(env(r.filter(proc == "update_nested_category"), "UPDATE", "PROD_CATEGORIES",
-                   _map(original_cat_id=arg("cat_id")),
-                   _map(name=arg("name"), description=arg("description"), lft=arg("lft"),
-                        rgt=arg("rgt"), original_menu_id=arg("menu_id"))))
-    out.append(env(r.filter(proc == "delete_nested_category"), "DELETE", "PROD_CATEGORIES",
-                   _map(original_cat_id=arg("cat_id")), None))
-    out.append(env(r.filter(proc == "update_item"), F.lit("UPDATE"), F.col("target"),
-                   _map(original_item_id=arg("item_id")),
-                   _map(name=arg("name"), subtitle=arg("subtitle"),
-                        description=arg("description"), allergenes=arg("allergenes"))))
-    # Adding to a category: one INSERT per price for a regular item, one for a component.
-    add = (r.filter(proc == "add_item_to_category")
-           .join(cat_menu, arg_id("cat_id") == F.col("c_id"), "left"))
-    placed = dict(item_vals, original_cat_id=arg("cat_id"), original_menu_id=F.col("c_menu"))
-    out.append(env(add.filter(F.col("target") == "PROD_CUSTOM_ITEMS"), "INSERT",
-                   "PROD_CUSTOM_ITEMS", _map(original_item_id=arg("item_id")), _map(**placed)))
-    add_priced = add.filter(F.col("target") == "PROD_ITEMS").join(
-        prices, F.col("item") == F.col("p_item"))
-    out.append(env(add_priced, "INSERT", "PROD_ITEMS",
-                   _map(original_item_id=arg("item_id"), price=F.col("p_price")),
-                   _map(**placed, price=F.col("p_price"), price_name=F.col("p_name"))))
-    out.append(env(r.filter(proc == "remove_item_from_category"), F.lit("DELETE"),
-                   F.col("target"), _map(original_item_id=arg("item_id")), None))
-    # Prices of regular items and bundles (bundles carry category -1).
-    bundles = t.menus.select("menu_id", F.explode("bundles").alias("b")).select(
-        F.col("b.item_id").alias("b_item"), F.col("menu_id").alias("b_menu")).distinct()
-    ins_price = (r.filter((proc == "insert_item_price") & (F.col("target") == "PROD_ITEMS"))
-                 .join(bundles, F.col("item") == F.col("b_item"), "left")
-                 .join(cat_menu, F.col("i_cat") == F.col("c_id"), "left")
-                 .filter(F.col("i_cat").isNotNull() | F.col("b_item").isNotNull()))
-    out.append(env(ins_price, "INSERT", "PROD_ITEMS",
-                   _map(original_item_id=arg("item_id"), price=arg("price")),
-                   _map(**item_vals, price=arg("price"), price_name=arg("price_name"),
-                        original_cat_id=F.coalesce(F.col("i_cat"), F.lit(-1)),
-                        original_menu_id=F.coalesce(F.col("c_menu"), F.col("b_menu")))))
-    out.append(env(r.filter(proc == "update_item_price"), "UPDATE", "PROD_ITEMS",
-                   _map(original_item_id=arg("item_id"), price=arg("old_price")),
-                   _map(price=arg("price"), price_name=arg("price_name"))))
-    out.append(env(r.filter(proc == "delete_item_price"), "DELETE", "PROD_ITEMS",
-                   _map(original_item_id=arg("item_id"), price=arg("price")), None))
-    wm = r.filter(proc == "insert_weighted_menu").join(prices, F.col("item") == F.col("p_item"))
-    out.append(env(wm, "INSERT", "PROD_ITEMS",
-                   _map(original_item_id=arg("item_id"), price=F.col("p_price")),
-                   _map(**item_vals, price=F.col("p_price"), price_name=F.col("p_name"),
-                        original_cat_id=F.lit(-1), original_menu_id=arg("menu_id"))))
-    for p, action in (("insert_extra_item", "INSERT"), ("update_extra_item", "UPDATE")):
-        out.append(env(r.filter(proc == p), action, "DIM_EXTRA_ITEMS",
-                       _map(original_exitem_id=arg("exitem_id")),
-                       _map(name=arg("name"), price=arg("price"), allergenes=arg("allergenes"))))
-    out.append(env(r.filter(proc == "update_selection_group"), "UPDATE", "DIM_SELECTIONS",
-                   _map(original_selg_id=arg("selg_id")), _map(selg_name=arg("name"))))
-    out.append(env(r.filter(proc == "update_selection"), "UPDATE", "DIM_SELECTIONS",
-                   _map(original_sel_id=arg("sel_id")),
-                   _map(sel_name=arg("name"), sel_description=arg("description"))))
-    link = (r.filter(proc == "add_selection_to_selectiongroup")
-            .join(groups, arg_id("selg_id") == F.col("g_id"), "left")
-            .join(options, arg_id("sel_id") == F.col("o_id"), "left"))
-    out.append(env(link, "INSERT", "DIM_SELECTIONS",
-                   _map(original_selg_id=arg("selg_id"), original_sel_id=arg("sel_id")),
-                   _map(selg_name=F.col("g_name"), sel_name=F.col("o.sel_name"),
-                        sel_description=F.col("o.sel_description"))))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+    one = F.array
+    none = F.array().cast(ENVELOPE_TYPE)
+    envelopes = (
+        F.when(proc == "update_menu", one(_envelope(
+            "UPDATE", "PROD_MENUS", _map(original_menu_id=arg("menu_id")),
+            _map(menu_name=arg("name"), menu_description=arg("description"),
+                 original_mt_id=arg("mt_id"), mt_name=F.col("t_name")))))
+        .when(proc == "delete_menu_type", one(_envelope(
+            "DELETE", "PROD_MENUS", _map(original_mt_id=arg("mt_id")), None)))
+        .when(proc == "update_nested_category", one(_envelope(
+            "UPDATE", "PROD_CATEGORIES", _map(original_cat_id=arg("cat_id")),
+            _map(name=arg("name"), description=arg("description"), lft=arg("lft"),
+                 rgt=arg("rgt"), original_menu_id=arg("menu_id")))))
+        .when(proc == "delete_nested_category", one(_envelope(
+            "DELETE", "PROD_CATEGORIES", _map(original_cat_id=arg("cat_id")), None)))
+        .when(proc == "update_item", one(_envelope(
+            "UPDATE", target, item_key,
+            _map(name=arg("name"), subtitle=arg("subtitle"), description=arg("description"),
+                 allergenes=arg("allergenes")))))
+        .when((proc == "add_item_to_category") & (target == "PROD_CUSTOM_ITEMS"), one(_envelope(
+            "INSERT", "PROD_CUSTOM_ITEMS", item_key, _map(**placed))))
+        .when(proc == "add_item_to_category",
+              per_price(dict(item_vals, original_cat_id=arg("cat_id")), F.col("add_menu")))
+        .when(proc == "remove_item_from_category", one(_envelope("DELETE", target, item_key,
+                                                                 None)))
+        .when((proc == "insert_item_price") & (target == "PROD_ITEMS")
+              & (F.col("i_cat").isNotNull() | F.col("b_menu").isNotNull()), one(_envelope(
+                  "INSERT", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=arg("price")),
+                  _map(**item_vals, price=arg("price"), price_name=arg("price_name"),
+                       original_cat_id=F.coalesce(F.col("i_cat"), F.lit(-1)),
+                       original_menu_id=F.coalesce(F.col("item_menu"), F.col("b_menu"))))))
+        .when(proc == "update_item_price", one(_envelope(
+            "UPDATE", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=arg("old_price")),
+            _map(price=arg("price"), price_name=arg("price_name")))))
+        .when(proc == "delete_item_price", one(_envelope(
+            "DELETE", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=arg("price")),
+            None)))
+        # A bundle carries category -1 and the menu it is linked to.
+        .when(proc == "insert_weighted_menu",
+              per_price(dict(item_vals, original_cat_id=F.lit(-1)), arg("menu_id")))
+        .when(proc.isin("insert_extra_item", "update_extra_item"), one(_envelope(
+            F.when(proc == "insert_extra_item", "INSERT").otherwise("UPDATE"), "DIM_EXTRA_ITEMS",
+            _map(original_exitem_id=arg("exitem_id")),
+            _map(name=arg("name"), price=arg("price"), allergenes=arg("allergenes")))))
+        .when(proc == "update_selection_group", one(_envelope(
+            "UPDATE", "DIM_SELECTIONS", _map(original_selg_id=arg("selg_id")),
+            _map(selg_name=arg("name")))))
+        .when(proc == "update_selection", one(_envelope(
+            "UPDATE", "DIM_SELECTIONS", _map(original_sel_id=arg("sel_id")),
+            _map(sel_name=arg("name"), sel_description=arg("description")))))
+        .when(proc == "add_selection_to_selectiongroup", one(_envelope(
+            "INSERT", "DIM_SELECTIONS",
+            _map(original_selg_id=arg("selg_id"), original_sel_id=arg("sel_id")),
+            _map(selg_name=F.col("g_name"), sel_name=F.col("o.sel_name"),
+                 sel_description=F.col("o.sel_description")))))
+        .otherwise(none))
+    return (r.select("request_id", "requested_at", F.explode(envelopes).alias("e"))
+            .select("request_id", "requested_at", "e.*"))
 
 
 def _latest(acc: DataFrame, procs: list[str], key: Column, fields: dict[str, Column]) -> DataFrame:
