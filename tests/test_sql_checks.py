@@ -41,6 +41,7 @@ REQUEST_CASES = [
     (rq.check_price_rules_job, rq.CHECK_PRICE_RULES_SQL),
     (rq.restrict_catalog_deletes_job, rq.RESTRICT_CATALOG_DELETES_SQL),
     (rq.validate_employee_requests_job, rq.VALIDATE_EMPLOYEE_REQUESTS_SQL),
+    (rq.validate_catalog_requests_job, rq.VALIDATE_CATALOG_REQUESTS_SQL),
 ]
 
 
