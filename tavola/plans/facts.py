@@ -24,8 +24,6 @@ from tavola.plans.sessions import close_sessions, latest_session_snapshots, line
 from tavola.sources.tables import Tables
 
 LINE_KEY = ["session_guid", "order_time", "line_key"]
-# Histories the detail facts resolve against.
-DETAIL_DIMENSIONS = ("selections", "custom_items")
 PAYMENT_KEY = ["session_guid", "paid_time"]
 
 
@@ -77,36 +75,39 @@ def quarantine_unresolved_sales(resolved: DataFrame) -> DataFrame:
 
 def load_sale_details(resolved: DataFrame, selections: DataFrame,
                       custom_items: DataFrame) -> DataFrame:
-    """One detail per chosen option and per set-menu component, valid at the sale minute."""
+    """One detail per chosen option and per set-menu component, valid at the sale minute.
+
+    Both lists of a line are turned into one list of (kind, position, ids) and
+    exploded once; a single join against the option and component versions
+    (keyed by kind and ids, validity as the residual) resolves them, so the
+    loaded lines are read once.
+    """
     loaded = resolved.filter(F.col("reason").isNull())
-    chosen = (loaded.select(*LINE_KEY, "sold_at",
-                            F.posexplode("selections").alias("pos", "s"))
-              .select(*LINE_KEY, "sold_at", (F.col("pos") + 1).alias("position"),
-                      F.col("s.group_key").alias("selg_id"),
-                      F.col("s.selection_key").alias("sel_id"))
-              .filter(F.col("selg_id").isNotNull() & F.col("sel_id").isNotNull()))
-    sel_versions = selections.select(
-        F.col("original_selg_id").alias("selg_id"), F.col("original_sel_id").alias("sel_id"),
-        "from_date", "end_date")
-    options = (chosen.join(sel_versions, ["selg_id", "sel_id"]).filter(_valid_at("sold_at"))
-               .select(*LINE_KEY, F.lit("selection").alias("kind"), "position", "selg_id",
-                       "sel_id", F.lit(None).cast("bigint").alias("custom_item_id"),
-                       F.col("from_date").alias("version_from")))
-    parts = (loaded.select(*LINE_KEY, "sold_at",
-                           F.posexplode("customizations").alias("pos", "c"))
-             .select(*LINE_KEY, "sold_at", (F.col("pos") + 1).alias("position"),
-                     F.col("c.custom_item_key").alias("custom_item_id"))
-             .filter(F.col("custom_item_id").isNotNull()))
-    comp_versions = custom_items.select(F.col("original_item_id").alias("custom_item_id"),
-                                        "from_date", "end_date")
-    components = (parts.join(comp_versions, "custom_item_id").filter(_valid_at("sold_at"))
-                  .select(*LINE_KEY, F.lit("component").alias("kind"), "position",
-                          F.lit(None).cast("bigint").alias("selg_id"),
-                          F.lit(None).cast("bigint").alias("sel_id"), "custom_item_id",
-                          F.col("from_date").alias("version_from")))
-    return options.unionByName(components).select(
-        *LINE_KEY, "kind", F.col("position").cast("int"), "selg_id", "sel_id", "custom_item_id",
-        "version_from")
+    chosen = F.transform(F.coalesce("selections", F.array().cast(
+        "array<struct<group_key:bigint,selection_key:bigint>>")), lambda x, i: F.struct(
+        F.lit("selection").alias("kind"), (i + 1).alias("position"),
+        x["group_key"].alias("k1"), x["selection_key"].alias("k2")))
+    parts = F.transform(F.coalesce("customizations", F.array().cast(
+        "array<struct<custom_item_key:bigint>>")), lambda x, i: F.struct(
+        F.lit("component").alias("kind"), (i + 1).alias("position"),
+        x["custom_item_key"].alias("k1"), F.lit(0).cast("bigint").alias("k2")))
+    candidates = (loaded.select(*LINE_KEY, "sold_at",
+                                F.explode(F.concat(chosen, parts)).alias("d"))
+                  .select(*LINE_KEY, "sold_at", "d.*")
+                  .filter(F.col("k1").isNotNull() & F.col("k2").isNotNull()))
+    versions = (selections.select(F.lit("selection").alias("kind"),
+                                  F.col("original_selg_id").alias("k1"),
+                                  F.col("original_sel_id").alias("k2"), "from_date", "end_date")
+                .unionByName(custom_items.select(
+                    F.lit("component").alias("kind"), F.col("original_item_id").alias("k1"),
+                    F.lit(0).cast("bigint").alias("k2"), "from_date", "end_date")))
+    is_sel = F.col("kind") == "selection"
+    return (candidates.join(versions, ["kind", "k1", "k2"]).filter(_valid_at("sold_at"))
+            .select(*LINE_KEY, "kind", F.col("position").cast("int"),
+                    F.when(is_sel, F.col("k1")).alias("selg_id"),
+                    F.when(is_sel, F.col("k2")).alias("sel_id"),
+                    F.when(~is_sel, F.col("k1")).alias("custom_item_id"),
+                    F.col("from_date").alias("version_from")))
 
 
 def payment_deliveries(payments: DataFrame) -> DataFrame:
@@ -206,12 +207,10 @@ class Loaded:
                                  dm.scd2_custom_items(self.histories.custom_items))
 
 
-def load_all(spark: SparkSession, data_dir: str,
-             dims: tuple[str, ...] = ("items", "selections", "custom_items")) -> Loaded:
-    """Facts of one data folder with the dimension histories ``dims`` (items always)."""
+def load_all(spark: SparkSession, data_dir: str) -> Loaded:
+    """Facts of one data folder with the dimension histories they resolve against."""
     t = Tables(spark, data_dir)
-    histories = dm.build_histories(load_change_files(t.change_feed),
-                                   tuple(dict.fromkeys(("items", *dims))))
+    histories = dm.build_histories(load_change_files(t.change_feed))
     items = dm.scd4_items(histories.items)
     lines = resolve_lines(line_deliveries(t.pos_order_lines), t.pos_sessions, items)
     snapshots = latest_session_snapshots(t.pos_sessions)
@@ -223,7 +222,7 @@ def load_all(spark: SparkSession, data_dir: str,
 
 def _items_only(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, data_dir)
-    items = dm.keep(dm.scd4_items(dm.item_history(load_change_files(t.change_feed))))
+    items = dm.scd4_items(dm.build_histories(load_change_files(t.change_feed)).items)
     return t, resolve_lines(line_deliveries(t.pos_order_lines), t.pos_sessions, items)
 
 
@@ -236,7 +235,7 @@ def quarantine_unresolved_sales_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def load_sale_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_all(spark, data_dir, DETAIL_DIMENSIONS).details
+    return load_all(spark, data_dir).details
 
 
 def load_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +265,7 @@ def write_facts(df: DataFrame, out_dir: str, date_col: str = "dim_date_id") -> N
 
 def repoint_detail_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail facts that back-dated option or component changes move to a new version."""
-    loaded = load_all(spark, data_dir, DETAIL_DIMENSIONS)
+    loaded = load_all(spark, data_dir)
     details = loaded.details.withColumn("sold_at",
                                         sale_minute("order_time"))
     return dm.repoint_detail_facts(details, loaded.histories)

@@ -224,10 +224,10 @@ def test_member_refresh_equals_full_rebuild(spark, sf001):
     cut = acc.approxQuantile("seq", [0.6], 0.0)[0]
     old = acc.filter(F.col("seq") <= cut)
     new = acc.filter(F.col("seq") > cut)
-    before = dm.build_histories(old, tuple(dm.MEMBER_REFRESHED))
+    before = dm.build_histories(old)
     previous = {name: getattr(before, name) for name in dm.MEMBER_REFRESHED}
     refreshed = dm.refresh_histories(acc, new, previous)
-    rebuilt = dm.build_histories(acc, tuple(dm.MEMBER_REFRESHED))
+    rebuilt = dm.build_histories(acc)
     for name in dm.MEMBER_REFRESHED:
         a, b = getattr(refreshed, name), getattr(rebuilt, name)
         assert a.count() == b.count()
