@@ -362,6 +362,10 @@ def scd4_employees(history: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ the whole set
 
+ALL_DIMENSIONS = ("menus", "categories", "items", "custom_items", "selections", "extras",
+                  "employees")
+
+
 @dataclass
 class Histories:
     """Raw fold outputs (versions and events) of the versioned dimensions that were built."""
@@ -382,50 +386,54 @@ class Histories:
             df.unpersist()
 
 
-def build_histories(accepted: DataFrame, independent: bool = True) -> Histories:
-    """All seven histories in three fold passes, each persisted once.
+def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
+                    ) -> Histories:
+    """The histories of ``dims`` (categories bring menus along) in up to three passes.
 
     Pass 1 folds the independent dimensions together with the first passes of
     menus and options (fully keyed changes only). Pass 2 refolds menus and
     options with the partial-key changes expanded to the members live in pass 1.
     Pass 3 folds categories, whose changes need the final menu lifetimes.
-    Everything is lazy: a pass runs when a job first reads one of its
-    dimensions, and because the passes are the same for every job, later jobs
-    of the session read the persisted results instead of folding again.
-    With ``independent=False`` only menus, categories and options are built
-    (the others are left to ``refresh_histories``).
+    Dimensions that are not asked for are not folded at all.
     """
+    want = set(dims) | ({"menus"} if "categories" in dims else set())
     accepted = keep(accepted)
     by_menu, by_type = _menu_changes(accepted)
     full, _ = _selection_changes(accepted)
-    inputs = {
-        "menus": FoldInput(by_menu, MENU_MEMBER, MENU_SPEC),
-        "selections": FoldInput(full, SELECTION_MEMBER, SELECTION_SPEC),
+    builders = {
+        "menus": lambda: FoldInput(by_menu, MENU_MEMBER, MENU_SPEC),
+        "selections": lambda: FoldInput(full, SELECTION_MEMBER, SELECTION_SPEC),
+        "items": lambda: FoldInput(_item_changes(accepted, "PROD_ITEMS"), ITEM_MEMBER,
+                                   ITEM_SPEC),
+        "custom_items": lambda: FoldInput(_item_changes(accepted, "PROD_CUSTOM_ITEMS"),
+                                          ITEM_MEMBER, CUSTOM_ITEM_SPEC),
+        "extras": lambda: FoldInput(_extra_changes(accepted), EXTRA_MEMBER, EXTRA_SPEC),
+        "employees": lambda: FoldInput(_employee_changes(accepted), EMPLOYEE_MEMBER,
+                                       EMPLOYEE_SPEC),
     }
-    if independent:
-        inputs.update({
-            "items": FoldInput(_item_changes(accepted, "PROD_ITEMS"), ITEM_MEMBER, ITEM_SPEC),
-            "custom_items": FoldInput(_item_changes(accepted, "PROD_CUSTOM_ITEMS"), ITEM_MEMBER,
-                                      CUSTOM_ITEM_SPEC),
-            "extras": FoldInput(_extra_changes(accepted), EXTRA_MEMBER, EXTRA_SPEC),
-            "employees": FoldInput(_employee_changes(accepted), EMPLOYEE_MEMBER, EMPLOYEE_SPEC),
-        })
-    first = fold_together(inputs, persist=True)
-    second = fold_together({
-        "menus": FoldInput(_menus_reached(by_menu, by_type, first["menus"]), MENU_MEMBER,
-                           MENU_SPEC),
-        "selections": FoldInput(_selection_inputs(accepted, first["selections"]),
-                                SELECTION_MEMBER, SELECTION_SPEC),
-    }, persist=True)
-    menus = second["menus"]
-    categories = keep(fold_versions(_category_changes(accepted, menus), CATEGORY_MEMBER,
-                                    CATEGORY_SPEC))
-    return Histories(
-        menus=menus, categories=categories, items=first.get("items"),
-        custom_items=first.get("custom_items"), selections=second["selections"],
-        extras=first.get("extras"), employees=first.get("employees"),
-        resolved=resolve_parent_keys(accepted, menus, categories),
-        kept=(accepted, first["_all"], second["_all"], categories))
+    first = fold_together({d: b() for d, b in builders.items() if d in want}, persist=True)
+    kept = [accepted, first["_all"]]
+    out = Histories(**{d: first[d] for d in ("items", "custom_items", "extras", "employees")
+                       if d in want})
+    second_inputs = {}
+    if "menus" in want:
+        second_inputs["menus"] = FoldInput(_menus_reached(by_menu, by_type, first["menus"]),
+                                           MENU_MEMBER, MENU_SPEC)
+    if "selections" in want:
+        second_inputs["selections"] = FoldInput(_selection_inputs(accepted, first["selections"]),
+                                                SELECTION_MEMBER, SELECTION_SPEC)
+    if second_inputs:
+        second = fold_together(second_inputs, persist=True)
+        kept.append(second["_all"])
+        out.menus = second.get("menus")
+        out.selections = second.get("selections")
+    if "categories" in want:
+        out.categories = keep(fold_versions(_category_changes(accepted, out.menus),
+                                            CATEGORY_MEMBER, CATEGORY_SPEC))
+        kept.append(out.categories)
+        out.resolved = resolve_parent_keys(accepted, out.menus, out.categories)
+    out.kept = tuple(kept)
+    return out
 
 
 def _price2(c: str) -> Column:
@@ -625,31 +633,32 @@ def _histories(spark: SparkSession, data_dir: str) -> Histories:
 
 
 def scd4_menus_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd4_menus(_histories(spark, data_dir).menus)
+    return scd4_menus(menu_history(_accepted(spark, data_dir)))
 
 
 def scd4_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd4_categories(_histories(spark, data_dir).categories)
+    acc = _accepted(spark, data_dir)
+    return scd4_categories(category_history(acc, menu_history(acc)))
 
 
 def scd4_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd4_items(_histories(spark, data_dir).items)
+    return scd4_items(item_history(_accepted(spark, data_dir)))
 
 
 def scd2_custom_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2_custom_items(_histories(spark, data_dir).custom_items)
+    return scd2_custom_items(custom_item_history(_accepted(spark, data_dir)))
 
 
 def scd2_selections_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2_selections(_histories(spark, data_dir).selections)
+    return scd2_selections(selection_history(_accepted(spark, data_dir)))
 
 
 def scd2_extras_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2_extras(_histories(spark, data_dir).extras)
+    return scd2_extras(extra_history(_accepted(spark, data_dir)))
 
 
 def scd4_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd4_employees(_histories(spark, data_dir).employees)
+    return scd4_employees(employee_history(_accepted(spark, data_dir)))
 
 
 def expand_partial_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -719,6 +728,10 @@ MEMBER_REFRESHED = {
     "extras": (_extra_changes, EXTRA_MEMBER, EXTRA_SPEC),
     "employees": (_employee_changes, EMPLOYEE_MEMBER, EMPLOYEE_SPEC),
 }
+# Catalog-sized dimensions with partial keys or parents: refolded in full.
+REFOLDED = ("menus", "categories", "selections")
+
+
 def refresh_histories(accepted: DataFrame, new: DataFrame,
                       previous: dict[str, DataFrame] | None) -> Histories:
     """Histories after a batch of ``new`` accepted changes (``accepted`` holds all).
@@ -729,7 +742,7 @@ def refresh_histories(accepted: DataFrame, new: DataFrame,
     options are catalog-sized and depend on each other through partial keys
     and parents, so they are refolded in full.
     """
-    full = build_histories(accepted, independent=False)
+    full = build_histories(accepted, REFOLDED)
     inputs, touched = {}, {}
     for name, (select, members, spec) in MEMBER_REFRESHED.items():
         ids = [n for n, _ in members]
