@@ -11,6 +11,7 @@ filters) is plain DataFrame work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -377,9 +378,14 @@ class Histories:
     selections: DataFrame | None = None
     extras: DataFrame | None = None
     employees: DataFrame | None = None
-    resolved: DataFrame | None = None
+    resolve: Callable[[], DataFrame] | None = None
     kept: tuple = ()
 
+    @property
+    def resolved(self) -> DataFrame:
+        """Parent resolution of catalog changes (built on first use)."""
+        return self.resolve()
+
     def unpersist(self) -> None:
         """Release the persisted fold results and the accepted changes they read."""
         for df in self.kept:
@@ -431,7 +437,8 @@ def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
         out.categories = keep(fold_versions(_category_changes(accepted, out.menus),
                                             CATEGORY_MEMBER, CATEGORY_SPEC))
         kept.append(out.categories)
-        out.resolved = resolve_parent_keys(accepted, out.menus, out.categories)
+        menus, categories = out.menus, out.categories
+        out.resolve = lambda: resolve_parent_keys(accepted, menus, categories)
     out.kept = tuple(kept)
     return out
 
