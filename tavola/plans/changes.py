@@ -328,3 +328,29 @@ SELECT seq, target, action, change_time,
        vals['job_title'] AS job_title, coalesce(contains(map_keys(vals), 'job_title'), false) AS set_job_title
 FROM a
 """
+
+SCD1_CUSTOMERS_SQL = f"""
+WITH {_PARSED_LINES_CTE},
+c AS (
+  SELECT seq, action, TRY_CAST(key['original_pers_id'] AS BIGINT) AS pers_id,
+         map_from_entries(list_transform(map_entries(raw_vals),
+              lambda e: {{'key': e.key, 'value': nullif(e.value, '')}})) AS vals
+  FROM r WHERE reason IS NULL AND target = 'DIM_CUSTOMERS'
+), first_inserts AS (
+  SELECT pers_id, min(seq) AS first_insert FROM c WHERE action = 'INSERT' GROUP BY pers_id
+), live AS (
+  SELECT c.* FROM c JOIN first_inserts fi ON fi.pers_id = c.pers_id
+  WHERE c.seq >= fi.first_insert AND c.action IN ('INSERT', 'UPDATE') AND c.pers_id IS NOT NULL
+)
+SELECT pers_id AS dim_customers_id, pers_id AS original_pers_id,
+       arg_max(vals['last_name'], seq) FILTER (WHERE contains(map_keys(vals), 'last_name')) AS last_name,
+       arg_max(vals['first_name'], seq) FILTER (WHERE contains(map_keys(vals), 'first_name')) AS first_name,
+       arg_max(vals['middle_names'], seq) FILTER (WHERE contains(map_keys(vals), 'middle_names'))
+         AS middle_names,
+       arg_max(vals['gender'], seq) FILTER (WHERE contains(map_keys(vals), 'gender')) AS gender,
+       CAST(try_strptime(arg_max(vals['birthdate'], seq)
+                         FILTER (WHERE contains(map_keys(vals), 'birthdate')), '%d.%m.%Y') AS DATE)
+         AS birthdate,
+       arg_max(vals['email'], seq) FILTER (WHERE contains(map_keys(vals), 'email')) AS email
+FROM live GROUP BY pers_id
+"""

@@ -14,7 +14,8 @@ from tests.compare import assert_same
     (changes.load_change_files_job, changes.LOAD_CHANGE_FILES_SQL),
     (changes.quarantine_bad_changes_job, changes.QUARANTINE_BAD_CHANGES_SQL),
     (changes.decode_person_changes_job, changes.DECODE_PERSON_CHANGES_SQL),
-], ids=["load", "quarantine", "decode_persons"])
+    (changes.scd1_customers_job, changes.SCD1_CUSTOMERS_SQL),
+], ids=["load", "quarantine", "decode_persons", "customers"])
 def test_parse_matches_sql(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same(job(spark, d), d, sql)
