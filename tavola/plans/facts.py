@@ -273,3 +273,60 @@ def repoint_detail_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     details = loaded.details.withColumn("sold_at",
                                         sale_minute("order_time"))
     return dm.repoint_detail_facts(details, loaded.histories)
+
+
+_LOADED_PAYMENTS_CTE = """
+s AS (SELECT *, upper(trim(session_key)) AS session_guid FROM pos_sessions),
+latest AS (
+  SELECT session_guid,
+         arg_max(struct_pack(active, expires, closed, closing_transmitted),
+                 struct_pack(snapshot_at, t := coalesce(closing_transmitted = 'True', false),
+                             f := coalesce(active = 'False', false), c1 := coalesce(closed, ''),
+                             c2 := coalesce(expires, ''), c3 := coalesce(created, ''))) AS v
+  FROM s GROUP BY session_guid
+),
+closed AS (
+  SELECT session_guid,
+         CASE WHEN coalesce(v.closing_transmitted = 'True', false) THEN 'closed'
+              WHEN NOT coalesce(CASE trim(v.active) WHEN 'True' THEN true WHEN 'False' THEN false END,
+                                true) THEN 'closed'
+              WHEN try_strptime(v.expires, '%Y-%m-%d %H:%M:%S') < TIMESTAMP '2025-01-01 00:00:00'
+                THEN 'closed'
+              ELSE 'open' END AS state
+  FROM latest
+),
+p AS (
+  SELECT upper(trim(session_key)) AS session_guid, paid_time,
+         arg_max(struct_pack(payment_method, total_amount, discount),
+                 struct_pack(snapshot_at, g := payment_guid IS NOT NULL,
+                             m := coalesce(payment_method, ''),
+                             a := coalesce(total_amount, CAST(0 AS DECIMAL(18,2))))) AS v
+  FROM pos_payments GROUP BY 1, 2
+),
+loaded AS (
+  SELECT p.session_guid, p.paid_time, p.v.payment_method AS payment_method,
+         p.v.total_amount AS price_paid, p.v.discount AS discount,
+         CAST(p.v.total_amount * CAST(0.05 AS DECIMAL(3,2)) AS DECIMAL(18,4)) AS bonus_points,
+         date_trunc('minute', try_strptime(p.paid_time, '%Y-%m-%d %H:%M:%S')) AS paid_at
+  FROM p JOIN closed c ON c.session_guid = p.session_guid AND c.state = 'closed'
+  WHERE try_strptime(p.paid_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND p.v.payment_method IN ('Cash', 'VISA', 'Credit Card')
+)"""
+
+LOAD_PAYMENTS_SQL = f"""
+WITH {_LOADED_PAYMENTS_CTE}
+SELECT session_guid, paid_time, payment_method, price_paid, discount, bonus_points,
+       CAST(strftime(paid_at, '%Y%m%d') AS INTEGER) AS dim_date_id,
+       CAST(hour(paid_at) * 60 + minute(paid_at) AS INTEGER) AS dim_time_id,
+       CAST(-10 AS BIGINT) AS dim_employees_id, CAST(-404 AS BIGINT) AS dim_customers_id
+FROM loaded
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH {_LOADED_PAYMENTS_CTE}
+SELECT CAST(year(paid_at) AS INTEGER) AS year, CAST(month(paid_at) AS INTEGER) AS month,
+       payment_method, count(*) AS payments, CAST(sum(price_paid) AS DECIMAL(38,2)) AS paid,
+       CAST(sum(discount) AS DECIMAL(38,2)) AS discounts,
+       CAST(sum(bonus_points) AS DECIMAL(38,4)) AS bonus
+FROM loaded GROUP BY 1, 2, 3
+"""

@@ -113,3 +113,13 @@ def test_receipts_cover_loaded_lines(loaded, spark, sf001):
     transferred = receipts.filter(F.col("field") == "Transferred").count()
     assert transferred == n_lines
     assert receipts.groupBy("source_path", "field").count().filter("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payments_match_sql(spark, data_root, folder):
+    import os
+
+    from tests.compare import assert_same
+    d = os.path.join(data_root, folder)
+    assert_same(facts.load_payments_job(spark, d), d, facts.LOAD_PAYMENTS_SQL)
+    assert_same(reports.payment_method_mix_job(spark, d), d, facts.PAYMENT_METHOD_MIX_SQL)
