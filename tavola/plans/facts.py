@@ -287,12 +287,14 @@ latest AS (
 ),
 closed AS (
   SELECT session_guid,
-         CASE WHEN coalesce(v.closing_transmitted = 'True', false) THEN 'closed'
+         CASE WHEN coalesce(v.closing_transmitted = 'True', false) THEN
+                CASE WHEN try_strptime(v.closed, '%Y-%m-%d %H:%M:%S')
+                          > try_strptime(v.expires, '%Y-%m-%d %H:%M:%S') THEN 'E' ELSE 'P' END
               WHEN NOT coalesce(CASE trim(v.active) WHEN 'True' THEN true WHEN 'False' THEN false END,
-                                true) THEN 'closed'
+                                true) THEN 'P'
               WHEN try_strptime(v.expires, '%Y-%m-%d %H:%M:%S') < TIMESTAMP '2025-01-01 00:00:00'
-                THEN 'closed'
-              ELSE 'open' END AS state
+                THEN 'E'
+              ELSE 'O' END AS status
   FROM latest
 ),
 p AS (
@@ -304,11 +306,12 @@ p AS (
   FROM pos_payments GROUP BY 1, 2
 ),
 loaded AS (
-  SELECT p.session_guid, p.paid_time, p.v.payment_method AS payment_method,
+  SELECT p.session_guid, p.paid_time, c.status AS session_status,
+         p.v.payment_method AS payment_method,
          p.v.total_amount AS price_paid, p.v.discount AS discount,
          CAST(p.v.total_amount * CAST(0.05 AS DECIMAL(3,2)) AS DECIMAL(18,4)) AS bonus_points,
          date_trunc('minute', try_strptime(p.paid_time, '%Y-%m-%d %H:%M:%S')) AS paid_at
-  FROM p JOIN closed c ON c.session_guid = p.session_guid AND c.state = 'closed'
+  FROM p JOIN closed c ON c.session_guid = p.session_guid AND c.status IN ('P', 'E')
   WHERE try_strptime(p.paid_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
     AND p.v.payment_method IN ('Cash', 'VISA', 'Credit Card')
 )"""
@@ -330,3 +333,14 @@ SELECT CAST(year(paid_at) AS INTEGER) AS year, CAST(month(paid_at) AS INTEGER) A
        CAST(sum(bonus_points) AS DECIMAL(38,4)) AS bonus
 FROM loaded GROUP BY 1, 2, 3
 """
+
+PAYMENTS_REPORT_SQL = f"""
+WITH {_LOADED_PAYMENTS_CTE}
+SELECT session_guid, paid_time, CAST(strftime(paid_at, '%Y%m%d') AS INTEGER) AS dim_date_id,
+       CAST(year(paid_at) AS INTEGER) AS year, CAST(month(paid_at) AS INTEGER) AS month,
+       CAST(day(paid_at) AS INTEGER) AS day, CAST(hour(paid_at) AS INTEGER) AS hour,
+       CAST(minute(paid_at) AS INTEGER) AS minute, session_status, payment_method, price_paid,
+       discount, bonus_points, 'N/A N/A' AS cust_name, 'Tablet PC Tablet PC' AS emp_name
+FROM loaded
+ORDER BY dim_date_id, session_status, payment_method
+"""

@@ -123,3 +123,4 @@ def test_payments_match_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     assert_same(facts.load_payments_job(spark, d), d, facts.LOAD_PAYMENTS_SQL)
     assert_same(reports.payment_method_mix_job(spark, d), d, facts.PAYMENT_METHOD_MIX_SQL)
+    assert_same(reports.payments_report_job(spark, d), d, facts.PAYMENTS_REPORT_SQL)
