@@ -129,3 +129,21 @@ def test_special_members_join_a_dimension(spark):
     assert rows[-10].last_name == "Tablet PC" and rows[-10].from_date == dt.datetime(1900, 1, 1)
     methods = {r.payment_method for r in payment_methods(spark).collect()}
     assert {"Cash", "VISA", "Credit Card"} <= methods
+
+
+def test_sample_one_per_group_is_repeatable_and_fair(spark):
+    from collections import Counter
+
+    from tavola.plans.quality import sample_one_per_group
+    rows = [(i, 1 if i < 4 else 2, f"item {i}", None, None, 0, []) for i in range(6)]
+    rows.append((9, None, "no category", None, None, 0, []))
+    items = spark.createDataFrame(rows, SCHEMAS["catalog_items"])
+    shuffled = items.orderBy("name", ascending=False).repartition(3)
+    a = {r.cat_id: r.item_id for r in sample_one_per_group(items, 7).collect()}
+    b = {r.cat_id: r.item_id for r in sample_one_per_group(shuffled, 7).collect()}
+    assert a == b and set(a) == {1, 2}
+    assert a[1] in range(4) and a[2] in (4, 5)
+    picks = Counter()
+    for seed in range(200):
+        picks[{r.cat_id: r.item_id for r in sample_one_per_group(items, seed).collect()}[1]] += 1
+    assert set(picks) == {0, 1, 2, 3} and min(picks.values()) > 25
