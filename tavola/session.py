@@ -54,17 +54,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a scratch one only when unset.
+    """Return the shared folder for checkpoints and intermediate tables.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; that value
-    always wins. Only a local development session without it gets a fresh
-    scratch folder.
+    A cluster names it in ``spark.checkpoint.dir``. Only a session whose
+    executors run on this machine may do without and gets a scratch folder;
+    elsewhere a machine-local folder would lose data, so this raises.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tavola-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
