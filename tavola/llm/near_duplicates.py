@@ -141,6 +141,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits
     return prints.join(named, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of each near-duplicate group: the one that names it. All columns stay as they came.
+
+    Of repeated rows with that id, one remains. Rows without a doc_id are kept only where their
+    whole group has none.
+    """
+    groups = near_duplicate_groups(documents, shingle_words, max_bits)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.struct("doc_id").alias("id")).distinct()
+    names = documents.columns
+    rows = (documents.select(F.struct("doc_id").alias("id"), F.struct(*(F.col(f"`{name}`") for name in names)).alias("row"))
+            .join(first, "id", "left_semi"))
+    return rows.dropDuplicates(["id"]).select(*(F.col(f"row.`{name}`") for name in names))
+
+
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate group of every document."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
