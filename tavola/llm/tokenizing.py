@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Every token lies within one of these pieces, whatever stands beside it.
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Latin letters at the start of a piece, and what follows them if that is certain to start a new token.
+_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-@\[-`{-~].*)?", re.DOTALL)
 # Pieces whose ids are kept per Python worker, about 100 MB.
 _KEPT_PIECES = 400_000
 
@@ -22,6 +24,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter by which byte-level vocabularies write each byte.
+
+    Printable characters of Latin-1 stand for themselves; all other bytes, in order, for characters from 256 on.
+    """
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in plain)
+    return {byte: 256 + i for i, byte in enumerate(others)}
+
+
 class TextEncoder(dict):
     """Encodes texts with a byte-level BPE vocabulary, remembering the ids of frequent pieces.
 
@@ -33,9 +45,18 @@ class TextEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._letters = _byte_letters()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        word = _WORD.fullmatch(piece)
+        if word and word[2]:
+            ids = self[word[1]] + self[word[2]]
+        elif word:
+            # One word needs no splitting, so the vocabulary's model can take it as it is.
+            letters = piece.encode().decode("latin-1").translate(self._letters)
+            ids = array("I", [token.id for token in self._tokenizer.model.tokenize(letters)]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(self) < _KEPT_PIECES:
             self[piece] = ids
         return ids
