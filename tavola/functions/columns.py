@@ -99,12 +99,13 @@ def full_name(last: Column | str, first: Column | str) -> Column:
 def stable_key(*parts: Column | str) -> Column:
     """A non-negative 63-bit key derived from the given identity columns only.
 
-    The first 15 hex digits of the SHA-256 of the identity give 60 bits, so
-    the key is the same in every run, for any input order and any batch split.
+    The first 63 bits of the SHA-256 of the identity are taken, so the key is the same in every run, for any input order and any batch split.
     """
     ident = F.concat_ws("\u0001", *[F.coalesce(col_or(p).cast("string"), F.lit("\u0000"))
                                     for p in parts])
-    return F.conv(F.substring(F.sha2(ident, 256), 1, 15), 16, 10).cast("long")
+    digest = F.sha2(ident, 256)
+    last_bits = F.conv(F.substring(digest, 16, 1), 16, 10).cast("long") % 8
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") * 8 + last_bits
 
 
 def hex_guid(*parts: Column | str) -> Column:

@@ -13,14 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.session import ensure_checkpoint_dir
+
 
 def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
                    partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..N following ``order`` (ties broken by the order columns only)."""
+    """Add ``name`` = 1..N following ``order`` (ties broken by the order columns only).
+
+    The ranges are drawn from a sample, so the dealt-out rows are written once;
+    rows and counts then speak of the same partitions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))

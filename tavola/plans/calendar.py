@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import EARLIEST, OPEN_END, POS_TIME_FORMAT, parse_ts
+from tavola.functions.columns import EARLIEST, OPEN_END, POS_TIME_FORMAT, date_key, parse_ts
 from tavola.sources.tables import Tables
 
 DEFAULT_START = "2010-01-01"
@@ -28,39 +28,38 @@ def date_dimension(spark: SparkSession, start: str = DEFAULT_START,
     return calendar_parts(d)
 
 
-def calendar_parts(days: DataFrame) -> DataFrame:
-    """Calendar columns for a DataFrame with a ``date`` column."""
-    d = F.col("date")
-    return days.select(
-        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int").alias("dim_date_id"),
-        d,
-        F.year(d).alias("year"),
+def calendar_columns(date: Column) -> dict[str, Column]:
+    """The calendar parts of a date, by column name."""
+    return {
+        "year": F.year(date),
         # Half-year is quarter / 2 rounded half up: Q1-Q2 → 1, Q3-Q4 → 2.
-        ((F.quarter(d) + 1) / 2).cast("int").alias("halfyear"),
-        F.quarter(d).alias("quarter"),
-        F.month(d).alias("month"),
-        F.upper(F.date_format(d, "MMMM")).alias("monthname"),
-        F.dayofmonth(d).alias("day"),
+        "halfyear": ((F.quarter(date) + 1) / 2).cast("int"),
+        "quarter": F.quarter(date),
+        "month": F.month(date),
+        "monthname": F.upper(F.date_format(date, "MMMM")),
+        "day": F.dayofmonth(date),
         # ISO-8601 week number, shown beside the calendar year.
-        F.weekofyear(d).alias("week"),
-        (F.weekday(d) + 1).alias("weekday"),
-        F.upper(F.date_format(d, "EEEE")).alias("weekdayname"),
-        F.dayofyear(d).alias("dayofyear"),
-    )
-
-
-def covering_date_dimension(spark: SparkSession, t: Tables, start: str = DEFAULT_START,
-                            end: str = DEFAULT_END) -> DataFrame:
-    """The calendar over ``start..end``, widened to every sale and payment date."""
-    lines = t.pos_order_lines.select(parse_ts("order_time").alias("ts"))
-    pays = t.pos_payments.select(parse_ts("paid_time").alias("ts"))
-    bounds = (lines.unionByName(pays).select(F.to_date("ts").alias("d"))
-              .agg(F.least(F.min("d"), F.lit(start).cast("date")).alias("lo"),
-                   F.greatest(F.max("d"), F.lit(end).cast("date")).alias("hi")))
-    lo = F.coalesce(F.col("lo"), F.lit(start).cast("date"))
-    hi = F.coalesce(F.col("hi"), F.lit(end).cast("date"))
-    days = bounds.select(F.explode(F.sequence(lo, hi)).alias("date"))
-    return calendar_parts(days)
+        "week": F.weekofyear(date),
+        "weekday": F.weekday(date) + 1,
+        "weekdayname": F.upper(F.date_format(date, "EEEE")),
+        "dayofyear": F.dayofyear(date),
+    }
+
+
+def calendar_parts(days: DataFrame) -> DataFrame:
+    """Calendar columns for a DataFrame with a ``date`` column."""
+    return days.select(date_key("date").alias("dim_date_id"), "date",
+                       *(part.alias(name) for name, part in calendar_columns(F.col("date")).items()))
+
+
+def with_calendar(facts: DataFrame) -> DataFrame:
+    """Add the calendar parts, hour and minute of facts with ``dim_date_id`` and ``dim_time_id``.
+
+    They follow from the keys themselves, so no date lies outside the calendar.
+    """
+    date = F.to_date(F.col("dim_date_id").cast("string"), "yyyyMMdd")
+    return facts.withColumns(calendar_columns(date) | {
+        "hour": (F.col("dim_time_id") / 60).cast("int"), "minute": (F.col("dim_time_id") % 60).cast("int")})
 
 
 def time_dimension(spark: SparkSession) -> DataFrame:
@@ -154,7 +153,7 @@ def payment_methods(spark: SparkSession) -> DataFrame:
 
 
 def date_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return covering_date_dimension(spark, Tables(spark, data_dir))
+    return date_dimension(spark)
 
 
 def time_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:

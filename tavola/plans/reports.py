@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.columns import full_name, sale_minute, stable_key
 from tavola.plans import dimensions as dm
-from tavola.plans.calendar import SPECIAL_MEMBERS, UNKNOWN, date_dimension, time_dimension
+from tavola.plans.calendar import SPECIAL_MEMBERS, UNKNOWN, with_calendar
 from tavola.plans.facts import LINE_KEY, Loaded, load_all, load_payments, session_totals
 
 A_LA_CARTE_TYPE = 1
@@ -62,7 +62,6 @@ def item_menu_paths(items: DataFrame, cats: DataFrame, menus: DataFrame) -> Data
 
 def item_sales_report(loaded: Loaded) -> DataFrame:
     h = loaded.histories
-    spark = loaded.sales.sparkSession
     items = dm.scd4_items(h.items)
     cats = dm.scd4_categories(h.categories)
     menus = dm.scd4_menus(h.menus)
@@ -90,13 +89,10 @@ def item_sales_report(loaded: Loaded) -> DataFrame:
     cat_name = F.when(F.col("link_cat") == -1, F.lit(_label("prod_categories", UNKNOWN))) \
         .otherwise(F.col("v_cat_name"))
 
-    dates = date_dimension(spark).drop("date")
-    times = time_dimension(spark)
     status = loaded.closed.select("session_guid", "session_status")
     cust = _label("dim_customers", UNKNOWN)
     emp = _label("dim_employees", -10)
-    out = (named.join(dates, "dim_date_id", "left").join(times, "dim_time_id", "left")
-           .join(status, "session_guid", "left"))
+    out = with_calendar(named).join(status, "session_guid", "left")
     return out.select(
         "isf_guid", *LINE_KEY, "year", "halfyear", "quarter", "month", "day", "week", "weekday",
         "weekdayname", "hour", "minute",
@@ -206,12 +202,9 @@ def detailed_item_sales_report(loaded: Loaded) -> DataFrame:
 def payments_report(loaded: Loaded) -> DataFrame:
     """Payments with calendar parts, session status and method, ordered by date."""
     pays = load_payments(loaded.payments)
-    spark = pays.sparkSession
-    dates = date_dimension(spark).select("dim_date_id", "year", "month", "day")
-    times = time_dimension(spark)
     cust = _label("dim_customers", UNKNOWN)
     emp = _label("dim_employees", -10)
-    return (pays.join(dates, "dim_date_id", "left").join(times, "dim_time_id", "left")
+    return (with_calendar(pays)
             .join(loaded.closed.select("session_guid", "session_status"), "session_guid", "left")
             .orderBy("dim_date_id", "session_status", "payment_method")
             .select("session_guid", "paid_time", "dim_date_id", "year", "month", "day", "hour",
