@@ -38,7 +38,7 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127
 def word_buckets(texts: Iterable[str | None]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     """Yields (word buckets of several texts, where each text starts).
 
-    Before each text stand enough zeros to keep filters from reaching across.
+    Before each text and at the end stand enough zeros to keep filters from reaching across.
     """
     pad = max(WIDTHS)
     for data, starts in batches(texts, b"\n"):
@@ -46,7 +46,8 @@ def word_buckets(texts: Iterable[str | None]) -> Iterable[tuple[np.ndarray, np.n
         first, last = word_spans(data > 0)
         words = 1 + HashedBytes(data).buckets(first, last, N_BUCKETS)
         before = np.searchsorted(first, starts)
-        yield np.insert(words, np.repeat(before, pad), 0), before + pad * np.arange(len(starts))
+        gaps = np.repeat(np.append(before, len(words)), pad)
+        yield np.insert(words, gaps, 0), before + pad * np.arange(len(starts))
 
 
 class ToxicityModel:
