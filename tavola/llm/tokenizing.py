@@ -13,6 +13,9 @@ from tokenizers import Tokenizer
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Every token lies within one of these pieces, whatever stands beside it.
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Without these, single spaces and line feeds are all that parts the pieces.
+_RARE_SPACES = ("  ", " \n", "\n ", "\n\n", "\0", *"\t\x0b\x0c\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000",
+                *map(chr, range(0x2000, 0x200B)))
 # Latin letters at the start of a piece, and what follows them if that is certain to start a new token.
 _WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-@\[-`{-~].*)?", re.DOTALL)
 # Pieces whose ids are kept per Python worker, about 100 MB.
@@ -63,7 +66,13 @@ class TextEncoder(dict):
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as 32-bit integers in native byte order; none for a null or empty text."""
-        return b"".join([self[piece] for piece in _PIECES.findall(text or "")])
+        if not text:
+            return b""
+        if any(space in text for space in _RARE_SPACES):
+            pieces = _PIECES.findall(text)
+        else:
+            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        return b"".join([self[piece] for piece in pieces])
 
 
 @cache
