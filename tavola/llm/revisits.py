@@ -87,10 +87,13 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     found = _latest_earlier(known.where((full | (F.col("status") == 304)) & F.col("page").isNotNull() & F.col("at").isNotNull())
                             .select("page", "at", F.when(full, F.col("record_id")).alias("response_id")))
     responses = known.where(full & F.col("record_id").isNotNull()).select(
-        F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("payload").alias("content"))
+        F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("payload").alias("content"),
+        F.lit(0).cast("long").alias("spread"))
     revisits = known.where("status = 304").drop("payload")
-    joined = (revisits.join(found, ["page", "at"], "left")
-              .join(responses.dropDuplicates(["response_id"]), "response_id", "left"))
+    # Revisits without a response match nothing; the second key keeps them from meeting in one task.
+    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id")).otherwise(0)
+    joined = (revisits.join(found, ["page", "at"], "left").withColumn("spread", spread)
+              .join(responses.dropDuplicates(["response_id"]), ["response_id", "spread"], "left"))
     same = _same_validator(F.col("headers"), F.col("stored"))
     outcome = (F.when(F.col("stored").isNull(), "no_response").when(same, "resolved")
                .when(~same, "changed").otherwise("unchecked"))
