@@ -21,17 +21,19 @@ from dataclasses import dataclass, field
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.columns import open_end
+from tavola.session import written
 
 EVENT_VERSION = "version"
 EVENT_DELETE = "delete"
 EVENT_SPLICE = "splice"
 EVENT_APPLIED = "applied"
+# A change without a full key found this member in force.
+EVENT_REACHED = "reached"
 
 
 @dataclass
@@ -99,8 +101,21 @@ def _parent_ok(spec: Spec, vals: dict, parents, t: dt.datetime) -> bool:
     return False
 
 
+def _with_visible_deletes(events: list[tuple], ends: set[tuple]) -> list[tuple]:
+    """Deletions whose end no remaining version shows count as applied changes only.
+
+    ``ends`` holds (member, end, price) of the remaining versions.
+    """
+    return [(EVENT_APPLIED, *e[1:]) if e[0] == EVENT_DELETE and (e[5], e[3], e[6]) not in ends else e
+            for e in events]
+
+
 def fold_member(changes: list[dict], spec: Spec) -> tuple[list[Version], dict, list[tuple]]:
-    """Apply one member's changes in seq order; return versions, overwrites, events."""
+    """Apply one member's changes in seq order; return versions, overwrites, events.
+
+    A change with an empty ``key`` was expanded from a partial key; an event
+    records where it found the member in force.
+    """
     versions: list[Version] = []
     latest: dict = {}
     events: list[tuple] = []
@@ -108,6 +123,8 @@ def fold_member(changes: list[dict], spec: Spec) -> tuple[list[Version], dict, l
         t, action, vals = c["time"], c["action"], c["vals"]
         cur = _in_force(versions, t)
         newest = max((v.start for v in versions), default=None)
+        if cur is not None and not c["key"]:
+            events.append((EVENT_REACHED, c["seq"], t, None, None, 0, None))
         if action == "INSERT":
             if cur is not None:
                 continue
@@ -126,8 +143,11 @@ def fold_member(changes: list[dict], spec: Spec) -> tuple[list[Version], dict, l
             row = {**cur.vals, **patch}
             if not _parent_ok(spec, row, c.get("parents"), t):
                 continue
-            latest.update({k: vals[k] for k in spec.overwritten if k in vals})
+            overwrites = {k: vals[k] for k in spec.overwritten if k in vals}
+            latest.update(overwrites)
             if spec.needs_versioned and not patch:
+                if overwrites:
+                    events.append((EVENT_APPLIED, c["seq"], t, None, None, 0, None))
                 continue
             if spec.skip_unchanged and row == cur.vals:
                 continue
@@ -148,14 +168,14 @@ def fold_member(changes: list[dict], spec: Spec) -> tuple[list[Version], dict, l
             else:
                 cur.end = t
             events.append((EVENT_DELETE, c["seq"], None, t, None, 0, None))
-    return versions, latest, events
+    return versions, latest, _with_visible_deletes(events, {(0, v.end, None) for v in versions})
 
 
 def fold_priced_item(changes: list[dict], spec: Spec) -> tuple[list[Version], list[tuple]]:
     """Apply one item's changes to its price variants; each variant is a member.
 
-    INSERT (item, price) opens a variant unless a live one has that price. A
-    change keyed with a price targets the live variant whose current price
+    INSERT (item, price) opens a variant unless a live one has that price; a
+    back-dated one ends where the next version at that price starts. A change keyed with a price targets the live variant whose current price
     equals it; keyed by the item alone, every live variant. An UPDATE opens a
     version only where a column then differs; a price in ``vals`` moves the
     variant unless another live variant has that price.
@@ -173,7 +193,9 @@ def fold_priced_item(changes: list[dict], spec: Spec) -> tuple[list[Version], li
                 continue
             row = {k: vals.get(k) for k in spec.versioned}
             row["price"] = str(key_price)
-            members[c["seq"]] = [Version(t, None, row, c["seq"], c["seq"])]
+            same_price = [v for vs in members.values() for v in vs
+                          if _price(v.vals.get("price")) == key_price]
+            members[c["seq"]] = [Version(t, _next_start(same_price, t), row, c["seq"], c["seq"])]
             events.append((EVENT_APPLIED, c["seq"], t, None, None, c["seq"], None))
             continue
         if "price" in key:
@@ -213,7 +235,7 @@ def fold_priced_item(changes: list[dict], spec: Spec) -> tuple[list[Version], li
                 cur.end = t
                 versions.append(new)
     out = [v for vs in members.values() for v in vs]
-    return out, events
+    return out, _with_visible_deletes(events, {(v.member, v.end, v.vals.get("price")) for v in out})
 
 
 def history_schema(member_cols: Sequence[tuple[str, T.DataType]], value_cols: Sequence[str]
@@ -330,8 +352,7 @@ def _fold_partitions(specs: dict[str, Spec], value_cols: Sequence[str]):
     return run
 
 
-def fold_together(inputs: dict[str, FoldInput], persist: bool = False
-                  ) -> dict[str, DataFrame]:
+def fold_together(inputs: dict[str, FoldInput], write: bool = False) -> dict[str, DataFrame]:
     """Fold the changes of one or more dimensions into version histories.
 
     Changes are hash-partitioned by (dimension, member) and sorted by member
@@ -340,7 +361,7 @@ def fold_together(inputs: dict[str, FoldInput], persist: bool = False
     and the Python stage. Each dimension's result has its member columns plus
     ``member_seq, event, seq, from_date, end_date, cut_start`` and its value
     columns as text (typed by the caller); an open version ends 2999-12-31.
-    When persisted, the shared result is also returned under ``"_all"``.
+    With ``write``, the folds run once, now, and the results are read from a written table.
     """
     value_cols = list(dict.fromkeys(
         c for i in inputs.values()
@@ -369,9 +390,8 @@ def fold_together(inputs: dict[str, FoldInput], persist: bool = False
                        F.when((F.col("event") == EVENT_VERSION) & F.col("end_date").isNull(),
                               open_end()).otherwise(F.col("end_date"))))
     result = {}
-    if persist:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-        result["_all"] = out
+    if write:
+        out = written(out, "version-histories")
     for name, i in inputs.items():
         ids = [n for n, _ in i.members]
         own = list(dict.fromkeys([*i.spec.versioned, *i.spec.overwritten,

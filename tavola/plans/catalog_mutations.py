@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.plans.dimensions import keep
 from tavola.plans.requests import (CUSTOMER_PROCEDURES, EMPLOYEE_PROCEDURES, arg, arg_id,
                                    apply_customer_mutations, check_price_rules,
                                    encode_customer_changes, publish_changes,
                                    restrict_catalog_deletes, route_item_changes,
                                    validate_catalog_requests, validate_employee_requests)
+from tavola.session import written
 from tavola.sources.tables import Tables
 
 ENVELOPE = ["request_id", "requested_at", "action", "target_dimension", "primary_key", "vals"]
@@ -178,7 +178,7 @@ def _latest(acc: DataFrame, procs: list[str], key: Column, fields: dict[str, Col
 
 def catalog_after(requests: DataFrame, t: Tables) -> dict[str, DataFrame]:
     """The catalog tables after the accepted calls of the batch."""
-    acc = keep(accepted_catalog_requests(requests, t))
+    acc = written(accepted_catalog_requests(requests, t), "accepted-calls")
     # Items: inserted, updated, moved between categories, option groups added.
     new_items = acc.filter(F.col("procedure") == "insert_item").select(
         arg_id("item_id").alias("item_id"), F.lit(None).cast("bigint").alias("cat_id"),

@@ -14,16 +14,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.columns import open_end, parse_date, stable_key, ts_literal
-from tavola.operators.versioning import (EVENT_APPLIED, EVENT_DELETE, EVENT_SPLICE,
+from tavola.operators.versioning import (EVENT_APPLIED, EVENT_DELETE, EVENT_REACHED, EVENT_SPLICE,
                                          EVENT_VERSION, FoldInput, Spec, fold_together,
                                          fold_versions)
 from tavola.plans.changes import load_change_files
+from tavola.session import written
 from tavola.sources.tables import Tables
 
 DEFAULT_AT = "2024-12-31 23:59:00"
@@ -48,16 +48,6 @@ def _for(accepted: DataFrame, target: str) -> DataFrame:
     return accepted.filter(F.col("target") == target)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Persist a dimension-sized result that one plan reads several times.
-
-    Histories feed the fact resolution, the name lookups and the path
-    resolution of the same report; persisting runs each per-member fold once.
-    The lineage stays intact, so a lost executor's blocks are recomputed.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("event") == EVENT_VERSION)
 
@@ -246,7 +236,8 @@ def scd2_custom_items(history: DataFrame) -> DataFrame:
 # ------------------------------------------------------ option pairs
 
 SELECTION_SPEC = Spec(versioned=["selg_name", "sel_name", "sel_description"])
-SELECTION_MEMBER = [("original_selg_id", LONG), ("original_sel_id", LONG)]
+SELECTION_IDS = ["original_selg_id", "original_sel_id"]
+SELECTION_MEMBER = [(name, LONG) for name in SELECTION_IDS]
 
 
 def _selection_changes(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -259,11 +250,12 @@ def _selection_changes(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return full, partial
 
 
-def expand_partial_keys(accepted: DataFrame, first: DataFrame | None = None) -> DataFrame:
-    """Option changes keyed by one id, expanded to the pairs live at the change time.
+def _selection_inputs(accepted: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Fully keyed option changes, and each other one once per pair it may reach, with an empty key.
 
-    ``first`` is the history folded from the fully keyed changes alone; it is
-    built here when not given.
+    ``first`` is the history of the fully keyed changes alone; it is built here
+    when not given. Pairs that a partly keyed deletion closed before are still among
+    them; the fold finds them not in force.
     """
     full, partial = _selection_changes(accepted)
     if first is None:
@@ -271,31 +263,34 @@ def expand_partial_keys(accepted: DataFrame, first: DataFrame | None = None) ->
     life = _versions(first).select(
         F.col("original_selg_id").alias("m_selg"), F.col("original_sel_id").alias("m_sel"),
         "from_date", "end_date")
-    cond = ((F.coalesce(F.col("original_selg_id") == F.col("m_selg"),
-                        F.col("original_sel_id") == F.col("m_sel")))
-            & (F.col("from_date") <= F.col("change_time"))
-            & (F.col("change_time") < F.col("end_date")))
-    hit = partial.join(life, cond).select(
-        "seq", F.col("m_selg").alias("selg_id"), F.col("m_sel").alias("sel_id"), "action",
-        "change_time", "vals", F.lit(True).alias("matched"))
-    miss = partial.join(life, cond, "left_anti").select(
-        "seq", F.lit(None).cast("bigint").alias("selg_id"),
-        F.lit(None).cast("bigint").alias("sel_id"), "action", "change_time", "vals",
-        F.lit(False).alias("matched"))
-    whole = full.select("seq", F.col("original_selg_id").alias("selg_id"),
-                        F.col("original_sel_id").alias("sel_id"), "action", "change_time",
-                        "vals", F.lit(True).alias("matched"))
-    return whole.unionByName(hit).unionByName(miss)
-
-
-def _selection_inputs(accepted: DataFrame, first: DataFrame | None = None) -> DataFrame:
-    full, _ = _selection_changes(accepted)
-    return (expand_partial_keys(accepted, first).filter("matched")
-                .join(full.select("seq", "key"), "seq", "left")
-                .select(F.col("selg_id").alias("original_selg_id"),
-                        F.col("sel_id").alias("original_sel_id"), "seq", "action",
-                        "change_time", F.coalesce("key", F.create_map().cast(
-                            "map<string,string>")).alias("key"), "vals"))
+    live = (F.col("from_date") <= F.col("change_time")) & (F.col("change_time") < F.col("end_date"))
+    columns = [*SELECTION_IDS, "seq", "action", "change_time", "key", "vals"]
+    inputs = full.select(*columns)
+    for given, member in zip(SELECTION_IDS, ("m_selg", "m_sel")):
+        inputs = inputs.unionByName(
+            partial.join(life, (F.col(given) == F.col(member)) & live)
+            .withColumns({"original_selg_id": F.col("m_selg"), "original_sel_id": F.col("m_sel"),
+                          "key": F.create_map().cast("map<string,string>")})
+            .select(*columns))
+    return inputs
+
+
+def expand_partial_keys(accepted: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Option changes keyed by one id, expanded to the pairs in force when they apply.
+
+    ``history`` is the option history, which records what each change reached;
+    it is built here when not given.
+    """
+    full, partial = _selection_changes(accepted)
+    if history is None:
+        history = selection_history(accepted)
+    pair = [F.col(name).alias(short) for name, short in zip(SELECTION_IDS, ("selg_id", "sel_id"))]
+    reached = history.filter(F.col("event") == EVENT_REACHED).select("seq", *pair)
+    expanded = partial.drop(*SELECTION_IDS).join(reached, "seq", "left").select(
+        "seq", "selg_id", "sel_id", "action", "change_time", "vals",
+        F.col("selg_id").isNotNull().alias("matched"))
+    return full.select("seq", *pair, "action", "change_time", "vals",
+                       F.lit(True).alias("matched")).unionByName(expanded)
 
 
 def selection_history(accepted: DataFrame) -> DataFrame:
@@ -379,18 +374,12 @@ class Histories:
     extras: DataFrame | None = None
     employees: DataFrame | None = None
     resolve: Callable[[], DataFrame] | None = None
-    kept: tuple = ()
 
     @property
     def resolved(self) -> DataFrame:
         """Parent resolution of catalog changes (built on first use)."""
         return self.resolve()
 
-    def unpersist(self) -> None:
-        """Release the persisted fold results and the accepted changes they read."""
-        for df in self.kept:
-            df.unpersist()
-
 
 def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
                     ) -> Histories:
@@ -400,10 +389,11 @@ def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
     menus and options (fully keyed changes only). Pass 2 refolds menus and
     options with the partial-key changes expanded to the members live in pass 1.
     Pass 3 folds categories, whose changes need the final menu lifetimes.
-    Dimensions that are not asked for are not folded at all.
+    Dimensions that are not asked for are not folded at all. Each pass is written
+    to the shared folder, as one report reads the histories several times.
     """
     want = set(dims) | ({"menus"} if "categories" in dims else set())
-    accepted = keep(accepted)
+    accepted = written(accepted, "accepted-changes")
     by_menu, by_type = _menu_changes(accepted)
     full, _ = _selection_changes(accepted)
     builders = {
@@ -417,8 +407,7 @@ def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
         "employees": lambda: FoldInput(_employee_changes(accepted), EMPLOYEE_MEMBER,
                                        EMPLOYEE_SPEC),
     }
-    first = fold_together({d: b() for d, b in builders.items() if d in want}, persist=True)
-    kept = [accepted, first["_all"]]
+    first = fold_together({d: b() for d, b in builders.items() if d in want}, write=True)
     out = Histories(**{d: first[d] for d in ("items", "custom_items", "extras", "employees")
                        if d in want})
     second_inputs = {}
@@ -429,17 +418,13 @@ def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
         second_inputs["selections"] = FoldInput(_selection_inputs(accepted, first["selections"]),
                                                 SELECTION_MEMBER, SELECTION_SPEC)
     if second_inputs:
-        second = fold_together(second_inputs, persist=True)
-        kept.append(second["_all"])
+        second = fold_together(second_inputs, write=True)
         out.menus = second.get("menus")
         out.selections = second.get("selections")
     if "categories" in want:
-        out.categories = keep(fold_versions(_category_changes(accepted, out.menus),
-                                            CATEGORY_MEMBER, CATEGORY_SPEC))
-        kept.append(out.categories)
+        out.categories = written(category_history(accepted, out.menus), "category-history")
         menus, categories = out.menus, out.categories
         out.resolve = lambda: resolve_parent_keys(accepted, menus, categories)
-    out.kept = tuple(kept)
     return out
 
 
@@ -522,17 +507,21 @@ def apply_backdate(versions: DataFrame, key_cols: list[str],
 
 
 def check_version_changes(accepted: DataFrame, h: Histories) -> DataFrame:
-    """UPDATEs that alter a key column (-20000) or reuse a version start (-20011)."""
+    """UPDATEs that alter an id of their key (-20000) or reuse a version start (-20011).
+
+    An item may change its price and a menu its type, so these are no alterations.
+    """
     updates = accepted.filter(F.col("action") == "UPDATE")
     key_change = F.exists(
         F.map_entries("key"),
-        lambda e: F.map_contains_key("vals", e["key"]) & ~F.coalesce(
+        lambda e: e["key"].startswith("original_") & (e["key"] != "original_mt_id")
+        & F.map_contains_key("vals", e["key"]) & ~F.coalesce(
             F.element_at("vals", e["key"]).try_cast("decimal(38,10)")
             == e["value"].try_cast("decimal(38,10)"), F.lit(False)))
     k20000 = updates.filter(key_change).select("seq", "target", F.lit(-20000).alias("code"))
     sel = h.selections.filter(F.col("event") == EVENT_APPLIED)
     cus = h.custom_items.filter(F.col("event") == EVENT_APPLIED)
-    expanded = expand_partial_keys(accepted).filter("matched").select(
+    expanded = expand_partial_keys(accepted, h.selections).filter("matched").select(
         "seq", F.col("selg_id").alias("original_selg_id"),
         F.col("sel_id").alias("original_sel_id"), "change_time")
 
@@ -758,12 +747,11 @@ def refresh_histories(accepted: DataFrame, new: DataFrame,
             touched[name] = select(new).select(*ids).distinct()
             changes = changes.join(touched[name], ids, "left_semi")
         inputs[name] = FoldInput(changes, members, spec)
-    folded = fold_together(inputs, persist=True)
+    folded = fold_together(inputs, write=True)
     for name, (_, members, _) in MEMBER_REFRESHED.items():
         ids = [n for n, _ in members]
         rows = folded[name]
         if name in touched:
             rows = previous[name].join(touched[name], ids, "left_anti").unionByName(rows)
         setattr(full, name, rows)
-    full.kept = (*full.kept, folded["_all"])
     return full

@@ -21,6 +21,7 @@ from tavola.plans import dimensions as dm
 from tavola.plans.calendar import PAYMENT_METHODS, SELF_SERVICE_EMPLOYEE, UNKNOWN
 from tavola.plans.changes import load_change_files
 from tavola.plans.sessions import close_sessions, latest_session_snapshots, line_deliveries
+from tavola.session import written
 from tavola.sources.tables import Tables
 
 LINE_KEY = ["session_guid", "order_time", "line_key"]
@@ -226,7 +227,7 @@ def load_all(spark: SparkSession, data_dir: str,
 
 def _items_only(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, data_dir)
-    items = dm.keep(dm.scd4_items(dm.item_history(load_change_files(t.change_feed))))
+    items = written(dm.scd4_items(dm.item_history(load_change_files(t.change_feed))), "item-versions")
     return t, resolve_lines(line_deliveries(t.pos_order_lines), t.pos_sessions, items)
 
 

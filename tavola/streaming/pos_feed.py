@@ -217,7 +217,6 @@ class PosFeedLoader:
                  .parquet(self.paths.table(f"dims/{name}/batch={batch_id}")))
         finally:
             resolved.unpersist()
-            histories.unpersist()
 
 
 def start_pos_feed(spark: SparkSession, landing: dict[str, Landing], state_dir: str,

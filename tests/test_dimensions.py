@@ -184,7 +184,6 @@ def test_combined_folds_equal_single_folds(spark, sf001):
     for combined, single in pairs:
         assert combined.count() == single.count() > 0
         assert combined.exceptAll(single).count() == 0
-    h.unpersist()
 
 
 def test_history_laws_on_sample_feed(spark, sf001):
@@ -213,7 +212,6 @@ def test_history_laws_on_sample_feed(spark, sf001):
         ends = part if ends is None else ends.unionByName(part)
     missing = closed.join(ends, ["target", "member", "end_date"], "left_anti")
     assert missing.count() == 0
-    h.unpersist()
 
 
 def test_member_refresh_equals_full_rebuild(spark, sf001):
@@ -232,3 +230,82 @@ def test_member_refresh_equals_full_rebuild(spark, sf001):
         a, b = getattr(refreshed, name), getattr(rebuilt, name)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0, name
+
+
+def test_back_dated_price_variant_ends_where_the_next_one_at_its_price_starts(spark):
+    def insert(price, ts, seq):
+        return _env("INSERT", "PROD_ITEMS", {"original_item_id": "7", "price": price},
+                    {"name": f"Soup {seq}", "price": price}, ts, seq)
+    acc = _accepted(spark, [insert("10", "2024.03.01 00:00:00", 1),
+                            insert("10", "2024.01.01 00:00:00", 2),
+                            insert("12", "2024.02.01 00:00:00", 3)])
+    rows = sorted(dm.scd4_items(dm.item_history(acc)).collect(), key=lambda r: r.from_date)
+    assert [(r.name, r.from_date, r.end_date) for r in rows] == [
+        ("Soup 2", dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)),
+        ("Soup 3", dt.datetime(2024, 2, 1), OPEN),
+        ("Soup 1", dt.datetime(2024, 3, 1), OPEN)]
+    assert len({r.prod_items_id for r in rows}) == 3
+
+
+def test_deletion_at_the_start_of_the_only_version_closes_nothing(spark):
+    gone, ended = {"original_exitem_id": "1"}, {"original_exitem_id": "2"}
+    acc = _accepted(spark, [
+        _env("INSERT", "DIM_EXTRA_ITEMS", gone, {"name": "a"}, "2024.01.01 00:00:00", 1),
+        _env("DELETE", "DIM_EXTRA_ITEMS", gone, None, "2024.01.01 00:00:00", 2),
+        _env("INSERT", "DIM_EXTRA_ITEMS", ended, {"name": "b"}, "2024.01.01 00:00:00", 3),
+        _env("UPDATE", "DIM_EXTRA_ITEMS", ended, {"name": "c"}, "2024.02.01 00:00:00", 4),
+        _env("DELETE", "DIM_EXTRA_ITEMS", ended, None, "2024.02.01 00:00:00", 5),
+    ])
+    h = dm.build_histories(acc)
+    assert [(r.member, r.seq) for r in dm.close_deleted_versions(h).collect()] == [("2", 5)]
+    assert [r.name for r in dm.scd2_extras(h.extras).collect()] == ["b"]
+    outcomes = {r.seq: r.outcome for r in dm.apply_change_batch(acc, h).collect()}
+    assert outcomes == dict.fromkeys(range(1, 6), "applied")
+
+
+def test_partly_keyed_changes_reach_no_pair_that_one_of_them_closed(spark):
+    def pair(sel, seq):
+        return _env("INSERT", "DIM_SELECTIONS",
+                    {"original_selg_id": "4", "original_sel_id": str(sel)},
+                    {"selg_name": "Sauce", "sel_name": f"S{sel}"}, "2024.01.01 00:00:00", seq)
+    acc = _accepted(spark, [
+        pair(1, 1), pair(2, 2),
+        _env("DELETE", "DIM_SELECTIONS", {"original_sel_id": "1"}, None, "2024.02.01 00:00:00", 3),
+        _env("UPDATE", "DIM_SELECTIONS", {"original_selg_id": "4"}, {"selg_name": "Dip"},
+             "2024.03.01 00:00:00", 4),
+        _env("UPDATE", "DIM_SELECTIONS", {"original_sel_id": "1"}, {"sel_name": "x"},
+             "2024.04.01 00:00:00", 5),
+    ])
+    rows = dm.expand_partial_keys(acc).filter("seq > 2").collect()
+    assert sorted((r.seq, r.selg_id, r.sel_id, r.matched) for r in rows) == [
+        (3, 4, 1, True), (4, 4, 2, True), (5, None, None, False)]
+
+
+def test_employee_details_without_a_version_count_as_applied(spark):
+    key = {"original_emp_id": "1"}
+    acc = _accepted(spark, [
+        _env("INSERT", "DIM_EMPLOYEES", key, {"last_name": "Lund", "job_title": "Cook"},
+             "2024.01.01 00:00:00", 1),
+        _env("UPDATE", "DIM_EMPLOYEES", key, {"gender": "F"}, "2024.02.01 00:00:00", 2),
+        _env("UPDATE", "DIM_EMPLOYEES", {"original_emp_id": "2"}, {"gender": "F"},
+             "2024.02.01 00:00:00", 3),
+    ])
+    h = dm.build_histories(acc)
+    assert [(r.last_name, r.gender) for r in dm.scd4_employees(h.employees).collect()] == [("Lund", "F")]
+    outcomes = {r.seq: r.outcome for r in dm.apply_change_batch(acc, h).collect()}
+    assert outcomes == {1: "applied", 2: "applied", 3: "ignored"}
+
+
+def test_only_changed_ids_and_reused_starts_are_flagged(spark):
+    item, part = {"original_item_id": "7", "price": "10"}, {"original_item_id": "8"}
+    acc = _accepted(spark, [
+        _env("INSERT", "PROD_ITEMS", item, {"name": "Soup", "price": "10"}, "2024.01.01 00:00:00", 1),
+        _env("UPDATE", "PROD_ITEMS", item, {"price": "12"}, "2024.02.01 00:00:00", 2),
+        _env("UPDATE", "PROD_ITEMS", item, {"original_item_id": "9"}, "2024.03.01 00:00:00", 3),
+        _env("INSERT", "PROD_CUSTOM_ITEMS", part, {"name": "Rice"}, "2024.01.01 00:00:00", 4),
+        _env("UPDATE", "PROD_CUSTOM_ITEMS", part, {"name": "Bread"}, "2024.01.01 00:00:00", 5),
+        _env("UPDATE", "PROD_CUSTOM_ITEMS", part, {"name": "Fries"}, "2024.02.01 00:00:00", 6),
+    ])
+    flagged = dm.check_version_changes(acc, dm.build_histories(acc)).collect()
+    assert sorted((r.seq, r.target, r.code) for r in flagged) == [
+        (3, "PROD_ITEMS", -20000), (5, "PROD_CUSTOM_ITEMS", -20011)]

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +125,17 @@ def test_payments_match_sql(spark, data_root, folder):
     assert_same(facts.load_payments_job(spark, d), d, facts.LOAD_PAYMENTS_SQL)
     assert_same(reports.payment_method_mix_job(spark, d), d, facts.PAYMENT_METHOD_MIX_SQL)
     assert_same(reports.payments_report_job(spark, d), d, facts.PAYMENTS_REPORT_SQL)
+
+
+def test_change_files_that_arrive_later_show_in_the_next_load(spark, sf0001, tmp_path):
+    for name in ("pos_sessions", "pos_order_lines", "pos_payments"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    feed = pq.read_table(f"{sf0001}/change_feed.parquet")
+    (tmp_path / "change_feed.parquet").mkdir()
+    half = feed.num_rows // 2
+    pq.write_table(feed.slice(0, half), tmp_path / "change_feed.parquet" / "1.parquet")
+    for job in (facts.load_item_sales_job, facts.load_sale_details_job):
+        assert job(spark, str(tmp_path)).count() < job(spark, sf0001).count()
+    pq.write_table(feed.slice(half), tmp_path / "change_feed.parquet" / "2.parquet")
+    for job in (facts.load_item_sales_job, facts.load_sale_details_job):
+        assert job(spark, str(tmp_path)).count() == job(spark, sf0001).count()
