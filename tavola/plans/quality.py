@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.operators.validation import dangling, duplicate_keys
@@ -36,10 +36,44 @@ def check_unique_keys(t: Tables) -> DataFrame:
     return out
 
 
+LINE_ITEM = "pos_order_lines.item_key"
+LINE_COMPONENT = "pos_order_lines.customizations.custom_item_key"
+LINE_OPTION = "pos_order_lines.selections"
+
+
+def _reference(ref: str, k1: Column, k2: Column | None = None) -> Column:
+    return F.struct(F.lit(ref).alias("ref"), k1.cast("bigint").alias("k1"),
+                    (F.lit(0) if k2 is None else k2).cast("bigint").alias("k2"))
+
+
+def dangling_line_references(t: Tables) -> DataFrame:
+    """Items, components and options that order lines name but the catalog lacks.
+
+    The lines are by far the largest table, so one scan feeds all three checks.
+    References are counted per value before they meet the catalog.
+    """
+    none = F.array().cast("array<struct<ref:string,k1:bigint,k2:bigint>>")
+    refs = F.concat(
+        F.array(_reference(LINE_ITEM, F.col("item_key"))),
+        F.coalesce(F.transform("customizations", lambda c: _reference(
+            LINE_COMPONENT, c["custom_item_key"])), none),
+        F.coalesce(F.transform("selections", lambda s: _reference(
+            LINE_OPTION, s["group_key"], s["selection_key"])), none))
+    counted = (t.pos_order_lines.select(F.explode(refs).alias("r")).select("r.*").dropna()
+               .groupBy("ref", "k1", "k2").count())
+    known = t.catalog_items.select(
+        F.explode(F.array(F.lit(LINE_ITEM), F.lit(LINE_COMPONENT))).alias("ref"),
+        F.col("item_id").alias("k1"), F.lit(0).cast("bigint").alias("k2")).unionByName(
+        t.selection_options.select(F.lit(LINE_OPTION).alias("ref"), F.col("selg_id").alias("k1"),
+                                   F.col("sel_id").alias("k2")))
+    option = F.when(F.col("ref") == LINE_OPTION, F.col("k2").cast("string"))
+    return (counted.join(known, ["ref", "k1", "k2"], "left_anti")
+            .select("ref", F.concat_ws("|", F.col("k1").cast("string"), option).alias("missing"),
+                    F.col("count").alias("rows")))
+
+
 def check_references(t: Tables) -> DataFrame:
     """References that point to nothing, per check and distinct missing value."""
-    lines = t.pos_order_lines
-    pairs = lines.select(F.explode("selections").alias("s"))
     parts = [
         dangling(t.employee_details, "employee_details.emp_id", [F.col("emp_id")],
                  t.persons, ["pers_id"]),
@@ -53,16 +87,9 @@ def check_references(t: Tables) -> DataFrame:
                  t.catalog_items, ["item_id"]),
         dangling(t.menus.select(F.explode("bundles").alias("b")), "menus.bundles.item_id",
                  [F.col("b.item_id")], t.catalog_items, ["item_id"]),
-        dangling(lines, "pos_order_lines.item_key", [F.col("item_key")],
-                 t.catalog_items, ["item_id"]),
-        dangling(lines.select(F.explode("customizations").alias("c")),
-                 "pos_order_lines.customizations.custom_item_key",
-                 [F.col("c.custom_item_key")], t.catalog_items, ["item_id"]),
         dangling(t.catalog_items.select(F.explode("selg_ids").alias("g")),
                  "catalog_items.selg_ids", [F.col("g")], t.selection_options, ["selg_id"]),
-        dangling(pairs, "pos_order_lines.selections",
-                 [F.col("s.group_key"), F.col("s.selection_key")],
-                 t.selection_options, ["selg_id", "sel_id"]),
+        dangling_line_references(t),
     ]
     out = parts[0]
     for p in parts[1:]:
