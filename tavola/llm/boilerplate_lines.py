@@ -13,18 +13,17 @@ LOG_REGISTERS = 10
 STANDARD_ERROR = 0.033
 
 
-def _lines(documents: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """One row per line long enough to be told apart: its row's key, position, site and hash."""
+def _lines(documents: DataFrame, site: str) -> DataFrame:
+    """One row per line that holds a letter or digit: its row's key, position, site and hash."""
     line = F.trim(F.lower("line"))
     return (documents.select(row_key().alias("key"),
                              F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site"),
                              F.posexplode(F.split("text", "\n")).alias("position", "line"))
-            .where(F.length(line) >= min_chars)
+            .where(line.rlike(r"[\p{L}\p{N}]"))
             .select("key", "site", "position", F.xxhash64(line).alias("line_hash")))
 
 
-def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int = 10,
-                      min_chars: int = 20) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """Hashes of the lines that occur on at least ``min_sites`` distinct sites.
 
     Returns ``line_hash`` and ``first``, the line's first place in the corpus by
@@ -33,7 +32,7 @@ def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int
     threshold are counted exactly before the decision.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    lines = _lines(documents, site, min_chars)
+    lines = _lines(documents, site)
     margin = 3 * STANDARD_ERROR * min_sites
     spread = (lines.groupBy("line_hash")
               .agg(F.hll_sketch_agg("site", LOG_REGISTERS).alias("sketch"),
@@ -48,19 +47,18 @@ def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int
     return clear.unionByName(close.join(counted, "line_hash", "left_semi")).select("line_hash", "first")
 
 
-def remove_boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int = 10,
-                             min_chars: int = 20) -> DataFrame:
+def remove_boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """Drop lines found on at least ``min_sites`` sites, except at their first place.
 
     ``documents`` needs ``doc_id``, ``text`` and the ``site`` column. All rows
     and columns come back; only ``text`` changes. Lines are compared without case
-    and outer white space; those under ``min_chars`` characters stay, since a few
-    words recur by chance. Because the first place keeps its line, a text that many
+    and outer white space, however short they are; lines without a letter or digit,
+    such as empty ones and rules, are layout and stay. Because the first place keeps its line, a text that many
     sites copied survives once. A null site counts as one site; null and empty
     texts stay as they are; repeated rows are treated alike.
     """
-    frequent = boilerplate_lines(documents, site, min_sites, min_chars)
-    drops = (_lines(documents, site, min_chars).join(frequent, "line_hash")
+    frequent = boilerplate_lines(documents, site, min_sites)
+    drops = (_lines(documents, site).join(frequent, "line_hash")
              .where(F.struct("key", "position") != F.col("first"))
              .groupBy("key").agg(F.collect_set("position").alias("dropped")))
     names = documents.columns

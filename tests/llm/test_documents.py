@@ -89,6 +89,12 @@ def test_boilerplate_goes_but_for_its_first_place(spark):
     assert remove_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_short_boilerplate_goes_and_layout_stays(spark):
+    docs = documents(spark, [(i, f"{words(i, 9)}\n\n---\nMenu\n{'7' if i < 9 else 'x'}", f"s{i}") for i in range(10)])
+    result = {row.doc_id: row.text for row in remove_boilerplate_lines(docs).collect()}
+    assert result == {i: f"{words(i, 9)}\n\n---\n{'' if i else 'Menu' + chr(10)}{'7' if i < 9 else 'x'}" for i in range(10)}
+
+
 def test_benchmark_passages_are_found_whole_and_slightly_changed(spark):
     item, short = words(50, 60), "just three words"
     changed = item.split()
