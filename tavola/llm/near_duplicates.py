@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.components import connected_components
-from tavola.llm.inputs import read_corpus_table
+from tavola.llm.inputs import read_corpus_table, row_key
 from tavola.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -120,6 +120,22 @@ def linked_fingerprints(prints: DataFrame, n_fingerprints: int, max_bits: int) -
     return pairs.unionByName(tied)
 
 
+def _components(documents: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Key and ``fp`` of every row, ``component`` of every fingerprint, ``first`` key of every component.
+
+    Keys with a doc_id come before those without.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    prints = documents.select(row_key().alias("key"), fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
+    order = F.struct(F.isnull("key.doc_id").alias("unnamed"), F.col("key"))
+    distinct = prints.groupBy("fp").agg(F.min(order).alias("first")).checkpoint()
+    links = linked_fingerprints(distinct.select("fp"), distinct.count(), max_bits)
+    groups = (distinct.join(connected_components(links).withColumnRenamed("node", "fp"), "fp", "left")
+              .withColumn("component", F.coalesce("component", "fp")).checkpoint())
+    firsts = groups.groupBy("component").agg(F.min("first").alias("first")).select("component", F.col("first.key").alias("first"))
+    return prints, groups.select("fp", "component"), firsts
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -130,30 +146,22 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits
     but name a group only if it has no other id (then null). An empty table
     gives an empty result.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    prints = documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    links = linked_fingerprints(distinct.select("fp"), distinct.count(), max_bits)
-    groups = (distinct.join(connected_components(links).withColumnRenamed("node", "fp"), "fp", "left")
-              .withColumn("component", F.coalesce("component", "fp")).checkpoint())
-    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+    prints, groups, firsts = _components(documents, shingle_words, max_bits)
+    named = groups.join(firsts, "component").select("fp", F.col("first.doc_id").alias("component_id"))
+    return prints.join(named, "fp").select("key.doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each near-duplicate group: the one that names it. All columns stay as they came.
 
-    Of repeated rows with that id, one remains. Rows without a doc_id are kept only where their
-    whole group has none.
+    Every group keeps one, also where ids repeat or are missing: documents are told apart by id
+    and text. A row without a doc_id is kept only where its whole group has none.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.struct("doc_id").alias("id")).distinct()
+    _, _, firsts = _components(documents, shingle_words, max_bits)
     names = documents.columns
-    rows = (documents.select(F.struct("doc_id").alias("id"), F.struct(*(F.col(f"`{name}`") for name in names)).alias("row"))
-            .join(first, "id", "left_semi"))
-    return rows.dropDuplicates(["id"]).select(*(F.col(f"row.`{name}`") for name in names))
+    rows = (documents.select(row_key().alias("key"), F.struct(*(F.col(f"`{name}`") for name in names)).alias("row"))
+            .join(firsts.select(F.col("first").alias("key")), "key", "left_semi"))
+    return rows.dropDuplicates(["key"]).select(*(F.col(f"row.`{name}`") for name in names))
 
 
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,14 @@ def test_near_duplicates_with_nulls_and_repeats(spark):
     assert text_fingerprint("only three words", 4) == text_fingerprint(" ONLY three\twords\n", 4) != 0
 
 
+def test_near_duplicates_keep_every_text_whose_id_is_missing_or_repeated(spark):
+    texts = [words(seed, 60) for seed in range(10, 14)]
+    docs = documents(spark, [(None, texts[0], "a"), (None, texts[1], "a"), (4, texts[2], "a"), (4, texts[3], "a"),
+                             (4, texts[3], "a"), (None, texts[3], "a")])
+    kept = without_near_duplicates(docs).collect()
+    assert sorted((row.doc_id or 0, row.text) for row in kept) == sorted(zip([0, 0, 4, 4], texts))
+
+
 def test_boilerplate_goes_but_for_its_first_place(spark):
     notice, local = "This notice stands on every site.", "This line stands on few sites only."
     rows = [(i, f"{words(i, 9)}\n{notice}\n{local if i < 4 else 'short'}", f"s{i}") for i in range(12)]
