@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.llm.inputs import read_corpus_table, row_key
@@ -10,10 +10,6 @@ from tavola.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Windows that similar differ in about 5 of the 64 bits of a word fingerprint; 15 is five deviations more.
-MAX_BITS = 15
-# Of eight blocks of eight bits, one differs in at most one bit if all 64 differ in at most MAX_BITS.
-BLOCK_BITS = 8
 # Up to so many benchmark shingles (about 100 MB) go to every executor; more are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
 
@@ -34,29 +30,6 @@ def _with_shingles(table: DataFrame) -> DataFrame:
             .withColumn("shingle", F.xxhash64(*words)))
 
 
-def _simhash(words: Column) -> Column:
-    """64-bit SimHash of the words, each weighted by how often it occurs."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-
-    def bit_value(bit: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-        return F.when(2 * ones > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(
-            F.lit(0).cast("long"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"),
-                       lambda value, bit: value.bitwiseOR(bit_value(bit)))
-
-
-def _blocks(fingerprint: Column, flips: int) -> Column:
-    """Each block of a fingerprint, as (block, bits), with up to ``flips`` (0 or 1) of its bits turned."""
-    turned = [0] + [1 << bit for bit in range(BLOCK_BITS)] * flips
-    return F.explode(F.array(*(
-        F.struct(F.lit(block).alias("block"),
-                 F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND(F.lit(2 ** BLOCK_BITS - 1))
-                 .bitwiseXOR(F.lit(turn)).alias("bits"))
-        for block in range(64 // BLOCK_BITS) for turn in turned)))
-
-
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
     return (benchmark.select("item_id", _words(F.col("text")).alias("words"))
             .withColumn("size", F.size("words")).where("size > 0"))
@@ -82,20 +55,30 @@ def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
                     F.slice("words", F.col("span.start") + 1, F.col("span.size")).alias("words")))
 
 
-def _similar(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of distinct windows and items alike by fingerprint and then by weighted shingles."""
-    prints = windows.select("size", "words").distinct().withColumn("fp", _simhash(F.col("words")))
-    item_prints = items.withColumn("item_fp", _simhash(F.col("words")))
-    left = prints.select("*", _blocks(F.col("fp"), flips=0).alias("block"))
-    right = item_prints.select("item_id", "size", "item_fp", _blocks(F.col("item_fp"), flips=1).alias("block"))
-    candidates = (left.join(right, ["size", "block"])
-                  .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= MAX_BITS)
-                  .select("item_id", "words").distinct())
+def _rarest(item_weights: DataFrame, totals: DataFrame) -> DataFrame:
+    """The shingles of each item that the fewest items have, just more of them than a similar window can lack.
 
-    weights = _with_shingles(candidates).groupBy("item_id", "words", "shingle").agg(F.count("*").alias("n"))
+    A window without any of these cannot reach ``MIN_SIMILARITY``. Wording that many
+    items share is thus looked up only for items that consist of little else.
+    """
+    common = item_weights.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    rarer = Window.partitionBy("item_id").orderBy("n_items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    return (item_weights.join(common, "shingle").join(totals, "item_id")
+            .withColumn("before", F.coalesce(F.sum("item_n").over(rarer), F.lit(0)))
+            .where((F.col("item_total") - F.col("before")) / F.col("item_total") >= MIN_SIMILARITY)
+            .select("item_id", "shingle"))
+
+
+def _similar(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of distinct windows and items of their size alike by weighted shingles."""
     item_weights = _with_shingles(items).groupBy("item_id", "shingle").agg(F.count("*").alias("item_n"))
     total = F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))
     totals = items.groupBy("item_id").agg(F.sum(total).alias("item_total"))
+    rarest = _rarest(item_weights, totals).join(items.select("item_id", "size").distinct(), "item_id")
+    candidates = (_with_shingles(windows.select("size", "words").distinct()).join(rarest, ["size", "shingle"])
+                  .select("item_id", "words").distinct())
+
+    weights = _with_shingles(candidates).groupBy("item_id", "words", "shingle").agg(F.count("*").alias("n"))
     shared = (weights.join(item_weights, ["item_id", "shingle"])
               .groupBy("item_id", "words").agg(F.sum(F.least("n", "item_n")).alias("shared")))
     return (shared.join(totals, "item_id")
@@ -120,9 +103,8 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     five-word shingles, 0.8 or more. Words are compared in lower case without
     punctuation.
 
-    Windows of an item's length get a SimHash fingerprint of their words. Block
-    by block, every item fingerprint within ``MAX_BITS`` is found, and the shingles
-    decide. Null or blank texts match nothing; an item of fewer than five words
+    Windows of an item's length are compared with every item of which they hold one of
+    the rarest shingles; a similar window always does. Null or blank texts match nothing; an item of fewer than five words
     matches only a text of just these words. Repeated rows give one row.
     """
     closest = F.struct("similarity", -F.col("start"), F.size("words").alias("n"))

@@ -118,6 +118,13 @@ def test_benchmark_passages_are_found_whole_and_slightly_changed(spark):
     assert leaked_passages(docs, bench.limit(0)).count() == leaked_passages(docs.limit(0), bench).count() == 0
 
 
+def test_benchmark_passages_are_found_without_their_last_words(spark):
+    text = words(3746, 44).split()
+    docs = documents(spark, [(1, " ".join(text[:36] + text[40:]), "a"), (2, " ".join(text[:35] + text[39:]), "a")])
+    bench = spark.createDataFrame([(1, " ".join(text[:40]))], "item_id long, text string")
+    assert [(row.doc_id, row.similarity) for row in leaked_passages(docs, bench).collect()] == [(1, 0.8)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     captures = spark.createDataFrame([
         (1, "http://www.Site.org/a/?y=1&x=2", 10, 200, {"ETag": '"v1"', "Content-Length": "9", "Age": "1"}, "one"),
