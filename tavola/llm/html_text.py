@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tavola.llm.inputs import read_corpus_table
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
+# Elements that may stand in a head; any other ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements whose content browsers do not show.
 UNSEEN = frozenset("audio canvas datalist head iframe noembed noframes noscript object script style template "
                    "title video".split())
@@ -99,7 +101,7 @@ class _Page(HTMLParser):
             self._end_open(frozenset(["p"]), _P_SCOPE)
         if tag in IMPLIED_ENDS:
             self._end_open(*IMPLIED_ENDS[tag])
-        if tag == "body":
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._end_open(frozenset(["head"]), frozenset())
         self._end_down_to(MAX_DEPTH)
         parent = self.open[-1]
@@ -206,6 +208,8 @@ class _Page(HTMLParser):
             flow.new_line(tag in SPACED and not (tag in _LIST and self.lists))
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._end_open(frozenset(["head"]), frozenset())
         if not (self.open[-1].shown and self.open[-1].visible):
             return
         flow = self.flows[-1]

@@ -160,6 +160,14 @@ def test_page_layout():
     assert (visible_text(None), visible_text(""), visible_text("<div>" * 3000 + "x")) == (None, "", "x")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>x</title><p>text", "text"), ("<html><head>\n<title>x</title>\n plain <b>text</b>", "plain text"),
+    ("<head><basefont size=3><script>no</script><noscript><p>no</noscript><meta name=a><img src=a>text", "text"),
+    ("<head><title>x</title>\n<style>no</style>\n</head>\n<body>text", "text"), ("<head><head><title>x</title>&amp;", "&")])
+def test_a_head_ends_where_the_page_begins(page, text):
+    assert visible_text(page) == text
+
+
 def test_classifiers_learn_made_up_labels_and_score_odd_texts():
     texts = [words(i, 80) + (" vile" if i % 4 == 0 else "") + (" $$$" * 20 if i % 3 == 0 else "") for i in range(400)]
     toxic, good = [int(i % 4 == 0) for i in range(400)], [int(i % 3 != 0) for i in range(400)]
