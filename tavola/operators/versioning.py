@@ -19,6 +19,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal, InvalidOperation
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,6 +35,20 @@ EVENT_SPLICE = "splice"
 EVENT_APPLIED = "applied"
 # A change without a full key found this member in force.
 EVENT_REACHED = "reached"
+# Changes with seq < change <= until_seq find the member with an open version, or with any version.
+EVENT_OPEN = "open"
+EVENT_KNOWN = "known"
+
+
+class Event(NamedTuple):
+    kind: str
+    seq: int
+    start: dt.datetime | None = None
+    end: dt.datetime | None = None
+    cut: dt.datetime | None = None
+    member: int = 0
+    price: str | None = None
+    until: int | None = None
 
 
 @dataclass
@@ -53,9 +68,11 @@ class Spec:
     ``overwritten``: member-level columns; every version shows the latest value.
     ``needs_versioned``: an UPDATE naming no versioned column adds no version.
     ``skip_unchanged``: an UPDATE that changes nothing adds no version.
-    ``parent``: name of a value column whose id must have a parent interval in
-    force at the change time (the ``parents`` input column), else the change
-    is ignored.
+    ``parent``: name of a value column whose id must have an open version among the
+    parents when the change is applied (the ``parents`` input column), else the
+    change is ignored. Only ``seq`` decides that, not the change time.
+    ``spans``: also report from which change to which the member has versions, for
+    dimensions that others name as parents.
     """
 
     versioned: Sequence[str]
@@ -63,6 +80,7 @@ class Spec:
     needs_versioned: bool = False
     skip_unchanged: bool = False
     parent: str | None = None
+    spans: bool = False
     priced: bool = False
     key_overwrites: dict = field(default_factory=dict)
 
@@ -88,29 +106,70 @@ def _price(text):
         return None
 
 
-def _parent_ok(spec: Spec, vals: dict, parents, t: dt.datetime) -> bool:
+def _parent_ok(spec: Spec, vals: dict, parents, seq: int) -> bool:
     if spec.parent is None:
         return True
     pid = vals.get(spec.parent)
     if pid is None:
         return True
-    for p in parents or ():
-        if str(p["pid"]) == str(pid).strip() and p["start"] <= t and (
-                p["end"] is None or t < p["end"]):
-            return True
-    return False
+    return any(str(p["pid"]) == str(pid).strip() and p["after"] < seq
+               and (p["until"] is None or seq <= p["until"]) for p in parents or ())
 
 
-def _with_visible_deletes(events: list[tuple], ends: set[tuple]) -> list[tuple]:
+def _with_visible_deletes(events: list[Event], ends: set[tuple]) -> list[Event]:
     """Deletions whose end no remaining version shows count as applied changes only.
 
     ``ends`` holds (member, end, price) of the remaining versions.
     """
-    return [(EVENT_APPLIED, *e[1:]) if e[0] == EVENT_DELETE and (e[5], e[3], e[6]) not in ends else e
+    return [e._replace(kind=EVENT_APPLIED)
+            if e.kind == EVENT_DELETE and (e.member, e.end, e.price) not in ends else e
             for e in events]
 
 
-def fold_member(changes: list[dict], spec: Spec) -> tuple[list[Version], dict, list[tuple]]:
+def _apply_change(c: dict, spec: Spec, versions: list[Version], latest: dict) -> list[Event]:
+    """Apply one change to a member's versions and overwritten values; return what it did."""
+    t, action, vals, seq = c["time"], c["action"], c["vals"], c["seq"]
+    cur = _in_force(versions, t)
+    events = [Event(EVENT_REACHED, seq, t)] if cur is not None and not c["key"] else []
+    if (cur is None) != (action == "INSERT"):
+        return events
+    if action == "DELETE":
+        if cur.start == t:
+            versions.remove(cur)
+        else:
+            cur.end = t
+        return [*events, Event(EVENT_DELETE, seq, end=t)]
+    if action == "INSERT":
+        row = {k: vals.get(k) for k in spec.versioned}
+        if not _parent_ok(spec, row, c.get("parents"), seq):
+            return events
+        versions.append(Version(t, _next_start(versions, t), row, seq))
+        latest.update({k: vals[k] for k in spec.overwritten if k in vals})
+        latest.update({k: c["key"][v] for k, v in spec.key_overwrites.items()
+                       if c["key"].get(v) is not None})
+        return [*events, Event(EVENT_APPLIED, seq, t)]
+    patch = {k: vals[k] for k in spec.versioned if k in vals}
+    row = {**cur.vals, **patch}
+    if not _parent_ok(spec, row, c.get("parents"), seq):
+        return events
+    overwrites = {k: vals[k] for k in spec.overwritten if k in vals}
+    latest.update(overwrites)
+    if spec.needs_versioned and not patch:
+        return [*events, Event(EVENT_APPLIED, seq, t)] if overwrites else events
+    if spec.skip_unchanged and row == cur.vals:
+        return events
+    events.append(Event(EVENT_APPLIED, seq, t))
+    if cur.start == t:
+        cur.vals, cur.seq = row, seq
+        return events
+    if t < max(v.start for v in versions):
+        events.append(Event(EVENT_SPLICE, seq, t, cur.end, cur.start))
+    versions.append(Version(t, cur.end, row, seq))
+    cur.end = t
+    return events
+
+
+def fold_member(changes: list[dict], spec: Spec) -> tuple[list[Version], dict, list[Event]]:
     """Apply one member's changes in seq order; return versions, overwrites, events.
 
     A change with an empty ``key`` was expanded from a partial key; an event
@@ -118,122 +177,90 @@ def fold_member(changes: list[dict], spec: Spec) -> tuple[list[Version], dict, l
     """
     versions: list[Version] = []
     latest: dict = {}
-    events: list[tuple] = []
+    events: list[Event] = []
+    since: dict[str, int] = {}
     for c in changes:
-        t, action, vals = c["time"], c["action"], c["vals"]
-        cur = _in_force(versions, t)
-        newest = max((v.start for v in versions), default=None)
-        if cur is not None and not c["key"]:
-            events.append((EVENT_REACHED, c["seq"], t, None, None, 0, None))
-        if action == "INSERT":
-            if cur is not None:
-                continue
-            row = {k: vals.get(k) for k in spec.versioned}
-            if not _parent_ok(spec, row, c.get("parents"), t):
-                continue
-            versions.append(Version(t, _next_start(versions, t), row, c["seq"]))
-            events.append((EVENT_APPLIED, c["seq"], t, None, None, 0, None))
-            latest.update({k: vals[k] for k in spec.overwritten if k in vals})
-            latest.update({k: c["key"][v] for k, v in spec.key_overwrites.items()
-                           if c["key"].get(v) is not None})
-        elif action == "UPDATE":
-            if cur is None:
-                continue
-            patch = {k: vals[k] for k in spec.versioned if k in vals}
-            row = {**cur.vals, **patch}
-            if not _parent_ok(spec, row, c.get("parents"), t):
-                continue
-            overwrites = {k: vals[k] for k in spec.overwritten if k in vals}
-            latest.update(overwrites)
-            if spec.needs_versioned and not patch:
-                if overwrites:
-                    events.append((EVENT_APPLIED, c["seq"], t, None, None, 0, None))
-                continue
-            if spec.skip_unchanged and row == cur.vals:
-                continue
-            events.append((EVENT_APPLIED, c["seq"], t, None, None, 0, None))
-            if cur.start == t:
-                cur.vals, cur.seq = row, c["seq"]
-            else:
-                new = Version(t, cur.end, row, c["seq"])
-                if newest is not None and t < newest:
-                    events.append((EVENT_SPLICE, c["seq"], t, new.end, cur.start, 0, None))
-                cur.end = t
-                versions.append(new)
-        elif action == "DELETE":
-            if cur is None:
-                continue
-            if cur.start == t:
-                versions.remove(cur)
-            else:
-                cur.end = t
-            events.append((EVENT_DELETE, c["seq"], None, t, None, 0, None))
+        events.extend(_apply_change(c, spec, versions, latest))
+        if not spec.spans:
+            continue
+        for kind, holds in ((EVENT_OPEN, any(v.end is None for v in versions)),
+                            (EVENT_KNOWN, bool(versions))):
+            if holds:
+                since.setdefault(kind, c["seq"])
+            elif kind in since:
+                events.append(Event(kind, since.pop(kind), until=c["seq"]))
+    events.extend(Event(kind, seq) for kind, seq in since.items())
     return versions, latest, _with_visible_deletes(events, {(0, v.end, None) for v in versions})
 
 
-def fold_priced_item(changes: list[dict], spec: Spec) -> tuple[list[Version], list[tuple]]:
+def _others_at_price(members: dict[int, list[Version]], price, but: int | None = None) -> list[Version]:
+    """Versions at ``price`` of all variants but ``but``."""
+    return [v for m, vs in members.items() if m != but for v in vs
+            if _price(v.vals.get("price")) == price]
+
+
+def _earliest(*times: dt.datetime | None) -> dt.datetime | None:
+    return min((t for t in times if t is not None), default=None)
+
+
+def fold_priced_item(changes: list[dict], spec: Spec) -> tuple[list[Version], list[Event]]:
     """Apply one item's changes to its price variants; each variant is a member.
 
-    INSERT (item, price) opens a variant unless a live one has that price; a
-    back-dated one ends where the next version at that price starts. A change keyed with a price targets the live variant whose current price
-    equals it; keyed by the item alone, every live variant. An UPDATE opens a
-    version only where a column then differs; a price in ``vals`` moves the
-    variant unless another live variant has that price.
+    INSERT (item, price) opens a variant unless a live one has that price. A change
+    keyed with a price targets the live variant whose current price equals it; keyed
+    by the item alone, every live variant. An UPDATE opens a version only where a
+    column then differs; a price in ``vals`` moves the variant unless another live
+    variant has that price, be it since the same change. A back-dated version ends
+    where another variant has a later version at its price, so that no two variants
+    hold one price at one time.
     """
     members: dict[int, list[Version]] = {}
-    events: list[tuple] = []
+    events: list[Event] = []
     for c in changes:
-        t, action, vals, key = c["time"], c["action"], c["vals"], c["key"]
+        t, action, vals, key, seq = c["time"], c["action"], c["vals"], c["key"], c["seq"]
         live = {m: v for m, vs in members.items() if (v := _in_force(vs, t)) is not None}
         key_price = _price(key.get("price")) if "price" in key else None
         if action == "INSERT":
-            if key_price is None:
-                continue
-            if any(_price(v.vals.get("price")) == key_price for v in live.values()):
+            same_price = _others_at_price(members, key_price)
+            if key_price is None or _in_force(same_price, t) is not None:
                 continue
             row = {k: vals.get(k) for k in spec.versioned}
             row["price"] = str(key_price)
-            same_price = [v for vs in members.values() for v in vs
-                          if _price(v.vals.get("price")) == key_price]
-            members[c["seq"]] = [Version(t, _next_start(same_price, t), row, c["seq"], c["seq"])]
-            events.append((EVENT_APPLIED, c["seq"], t, None, None, c["seq"], None))
+            members[seq] = [Version(t, _next_start(same_price, t), row, seq, seq)]
+            events.append(Event(EVENT_APPLIED, seq, t, member=seq))
             continue
         if "price" in key:
             targets = {m: v for m, v in live.items() if _price(v.vals.get("price")) == key_price}
         else:
             targets = live
         for m, cur in targets.items():
-            versions = members[m]
-            newest = max(v.start for v in versions)
+            versions, old_price = members[m], cur.vals.get("price")
             if action == "DELETE":
                 if cur.start == t:
                     versions.remove(cur)
                 else:
                     cur.end = t
-                events.append((EVENT_DELETE, c["seq"], None, t, None, m, cur.vals.get("price")))
+                events.append(Event(EVENT_DELETE, seq, end=t, member=m, price=old_price))
                 continue
             patch = {k: vals[k] for k in spec.versioned if k in vals}
+            end = cur.end
             if "price" in patch:
-                new_price = _price(patch["price"])
-                taken = any(_price(v.vals.get("price")) == new_price
-                            for o, v in live.items() if o != m)
-                if new_price is None or taken:
-                    patch.pop("price")
-                else:
+                new_price = _price(patch.pop("price"))
+                same_price = _others_at_price(members, new_price, m)
+                if new_price is not None and _in_force(same_price, t) is None:
                     patch["price"] = str(new_price)
+                    end = _earliest(end, _next_start(same_price, t))
             row = {**cur.vals, **patch}
             if row == cur.vals:
                 continue
-            events.append((EVENT_APPLIED, c["seq"], t, None, None, m, None))
+            events.append(Event(EVENT_APPLIED, seq, t, member=m))
             if cur.start == t:
-                cur.vals, cur.seq = row, c["seq"]
-            else:
-                new = Version(t, cur.end, row, c["seq"], m)
-                if t < newest:
-                    events.append((EVENT_SPLICE, c["seq"], t, new.end, cur.start, m,
-                                   cur.vals.get("price")))
-                cur.end = t
-                versions.append(new)
+                cur.vals, cur.seq, cur.end = row, seq, end
+                continue
+            if t < max(v.start for v in versions):
+                events.append(Event(EVENT_SPLICE, seq, t, end, cur.start, m, old_price))
+            cur.end = t
+            versions.append(Version(t, end, row, seq, m))
     out = [v for vs in members.values() for v in vs]
     return out, _with_visible_deletes(events, {(v.member, v.end, v.vals.get("price")) for v in out})
 
@@ -248,12 +275,13 @@ def history_schema(member_cols: Sequence[tuple[str, T.DataType]], value_cols: Se
         T.StructField("from_date", T.TimestampNTZType()),
         T.StructField("end_date", T.TimestampNTZType()),
         T.StructField("cut_start", T.TimestampNTZType()),
+        T.StructField("until_seq", T.LongType()),
     ]
     fields += [T.StructField(c, T.StringType()) for c in value_cols]
     return T.StructType(fields)
 
 
-PARENTS_TYPE = "array<struct<pid:bigint,start:timestamp_ntz,end:timestamp_ntz>>"
+PARENTS_TYPE = "array<struct<pid:bigint,after:bigint,until:bigint>>"
 GROUP = ["dim", "m1", "m2"]
 OUT_BATCH = 10_000
 
@@ -283,8 +311,7 @@ def _change(r, with_parents: bool) -> dict:
         parents = r.parents
         if parents is None or (isinstance(parents, float) and pd.isna(parents)):
             parents = ()
-        item["parents"] = [{"pid": p["pid"], "start": _when(p["start"]), "end": _when(p["end"])}
-                           for p in parents]
+        item["parents"] = list(parents)
     return item
 
 
@@ -301,17 +328,17 @@ def _member_rows(dim: str, m1: int, m2: int, changes: list[dict], spec: Spec,
     rows = []
     for v in versions:
         row = {**ident, "member_seq": v.member, "event": EVENT_VERSION, "seq": v.seq,
-               "from_date": v.start, "end_date": v.end, "cut_start": None}
+               "from_date": v.start, "end_date": v.end, "cut_start": None, "until_seq": None}
         row.update({c: v.vals.get(c, latest.get(c)) for c in value_cols})
         for c in (*spec.overwritten, *spec.key_overwrites):
             row[c] = latest.get(c)
         rows.append(row)
-    for kind, seq, start, end, cut, member, price in events:
-        row = {**ident, "member_seq": member, "event": kind, "seq": seq,
-               "from_date": start, "end_date": end, "cut_start": cut}
+    for e in events:
+        row = {**ident, "member_seq": e.member, "event": e.kind, "seq": e.seq,
+               "from_date": e.start, "end_date": e.end, "cut_start": e.cut, "until_seq": e.until}
         row.update({c: None for c in value_cols})
-        if price is not None:
-            row["price"] = price
+        if e.price is not None:
+            row["price"] = e.price
         rows.append(row)
     return rows
 
@@ -323,12 +350,13 @@ def _fold_partitions(specs: dict[str, Spec], value_cols: Sequence[str]):
     is bounded by one member's history plus one output batch.
     """
     columns = [*GROUP, "member_seq", "event", "seq", "from_date", "end_date", "cut_start",
-               *value_cols]
+               "until_seq", *value_cols]
 
     def frame(rows: list[dict]) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=columns)
         for c in ("from_date", "end_date", "cut_start"):
             out[c] = pd.to_datetime(out[c])
+        out["until_seq"] = out["until_seq"].astype("Int64")
         return out
 
     def run(batches):
@@ -359,7 +387,7 @@ def fold_together(inputs: dict[str, FoldInput], write: bool = False) -> dict[str
     and seq within each partition; ``mapInPandas`` then walks each partition
     once, folding one member at a time. Several dimensions share the shuffle
     and the Python stage. Each dimension's result has its member columns plus
-    ``member_seq, event, seq, from_date, end_date, cut_start`` and its value
+    ``member_seq, event, seq, from_date, end_date, cut_start, until_seq`` and its value
     columns as text (typed by the caller); an open version ends 2999-12-31.
     With ``write``, the folds run once, now, and the results are read from a written table.
     """
@@ -400,7 +428,8 @@ def fold_together(inputs: dict[str, FoldInput], write: bool = False) -> dict[str
         if len(ids) > 1:
             cols.append(F.col("m2").cast(i.members[1][1]).alias(ids[1]))
         result[name] = out.filter(F.col("dim") == name).select(
-            *cols, "member_seq", "event", "seq", "from_date", "end_date", "cut_start", *own)
+            *cols, "member_seq", "event", "seq", "from_date", "end_date", "cut_start", "until_seq",
+            *own)
     return result
 
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.columns import open_end, parse_date, stable_key, ts_literal
-from tavola.operators.versioning import (EVENT_APPLIED, EVENT_DELETE, EVENT_REACHED, EVENT_SPLICE,
-                                         EVENT_VERSION, FoldInput, Spec, fold_together,
-                                         fold_versions)
+from tavola.operators.versioning import (EVENT_APPLIED, EVENT_DELETE, EVENT_KNOWN, EVENT_OPEN,
+                                         EVENT_REACHED, EVENT_SPLICE, EVENT_VERSION, FoldInput, Spec,
+                                         fold_together, fold_versions)
 from tavola.plans.changes import load_change_files
 from tavola.session import written
 from tavola.sources.tables import Tables
@@ -52,18 +52,17 @@ def _versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("event") == EVENT_VERSION)
 
 
-def _lifetimes(history: DataFrame, id_col: str) -> DataFrame:
-    """(pid, start, end) intervals of a history; the open end travels as NULL."""
-    return _versions(history).select(
-        F.col(id_col).alias("pid"), F.col("from_date").alias("start"),
-        F.when(F.col("end_date") < open_end(), F.col("end_date")).alias("end"))
+def _spans(history: DataFrame, id_col: str, kind: str) -> DataFrame:
+    """(pid, after, until): changes with after < seq <= until find the member in that state."""
+    return history.filter(F.col("event") == kind).select(
+        F.col(id_col).alias("pid"), F.col("seq").alias("after"), F.col("until_seq").alias("until"))
 
 
 # ---------------------------------------------------------------- menus
 
 MENU_SPEC = Spec(versioned=["menu_name", "menu_description", "mt_name"],
                  overwritten=["original_mt_id"],
-                 key_overwrites={"original_mt_id": "original_mt_id"})
+                 key_overwrites={"original_mt_id": "original_mt_id"}, spans=True)
 
 
 MENU_MEMBER = [("original_menu_id", LONG)]
@@ -107,16 +106,16 @@ def scd4_menus(history: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- categories
 
 CATEGORY_SPEC = Spec(versioned=["name", "description", "lft", "rgt", "original_menu_id"],
-                     parent="original_menu_id")
+                     parent="original_menu_id", spans=True)
 
 
 def _with_parents(changes: DataFrame, member: str, parent_val: str,
-                  parent_life: DataFrame) -> DataFrame:
-    """Attach the lifetimes of every parent a member's changes name."""
+                  parent_spans: DataFrame) -> DataFrame:
+    """Attach the seq ranges in which each parent that a member's changes name is open."""
     refs = (changes.select(member, _val(parent_val).try_cast("bigint").alias("pid"))
             .filter(F.col("pid").isNotNull()).distinct())
-    lives = (refs.join(parent_life, "pid")
-             .groupBy(member).agg(F.collect_list(F.struct("pid", "start", "end")).alias("parents")))
+    lives = (refs.join(parent_spans, "pid")
+             .groupBy(member).agg(F.collect_list(F.struct("pid", "after", "until")).alias("parents")))
     return changes.join(lives, member, "left")
 
 
@@ -127,11 +126,11 @@ def _category_changes(accepted: DataFrame, menus: DataFrame) -> DataFrame:
     ch = (_for(accepted, "PROD_CATEGORIES").filter(_has_key("original_cat_id"))
           .withColumn("original_cat_id", _key_id("original_cat_id")))
     return _with_parents(ch, "original_cat_id", "original_menu_id",
-                         _lifetimes(menus, "original_menu_id"))
+                         _spans(menus, "original_menu_id", EVENT_OPEN))
 
 
 def category_history(accepted: DataFrame, menus: DataFrame) -> DataFrame:
-    """Category versions; a change whose menu is not in force at its time is ignored."""
+    """Category versions; a change whose menu has no open version when its turn comes is ignored."""
     return fold_versions(_category_changes(accepted, menus), CATEGORY_MEMBER, CATEGORY_SPEC)
 
 
@@ -147,42 +146,37 @@ def scd4_categories(history: DataFrame) -> DataFrame:
 
 def resolve_parent_keys(accepted: DataFrame, menus: DataFrame,
                         categories: DataFrame) -> DataFrame:
-    """Whether the category and menu a catalog change names are in force at its time.
+    """Whether the category and menu a catalog change names are known when it is applied.
 
-    No parent named, or the bundle category -1, counts as resolved; otherwise
-    exactly one version of the parent must be in force (half-open).
+    Known means that changes with a smaller seq left a version of it, open or ended; a
+    category's menu must have an open one. No parent named, or the bundle category -1,
+    counts as resolved.
     """
     ch = (accepted.filter(F.col("target").isin("PROD_CATEGORIES", "PROD_ITEMS",
                                                "PROD_CUSTOM_ITEMS"))
           .filter(F.map_contains_key("vals", "original_menu_id")
                   | F.map_contains_key("vals", "original_cat_id"))
-          .select("seq", "change_time",
+          .select("seq", (F.col("target") == "PROD_CATEGORIES").alias("of_category"),
                   _val("original_cat_id").try_cast("bigint").alias("original_cat_id"),
                   _val("original_menu_id").try_cast("bigint").alias("original_menu_id")))
-
-    def matches(ids: str, life: DataFrame, flag: str) -> DataFrame:
-        hits = (ch.filter(F.col(ids).isNotNull() & (F.col(ids) != -1))
-                .join(life.withColumnRenamed("pid", ids), ids)
-                .filter((F.col("start") <= F.col("change_time"))
-                        & (F.col("end").isNull() | (F.col("change_time") < F.col("end"))))
-                .groupBy("seq").count().withColumnRenamed("count", flag))
-        return hits
-
-    cats = matches("original_cat_id", _lifetimes(categories, "original_cat_id"), "cat_hits")
-    mens = matches("original_menu_id", _lifetimes(menus, "original_menu_id"), "menu_hits")
-    out = ch.join(cats, "seq", "left").join(mens, "seq", "left")
-
-    def ok(ids: str, hits: str) -> Column:
-        return (F.col(ids).isNull() | (F.col(ids) == -1)
-                | F.coalesce(F.col(hits) == 1, F.lit(False)))
-
-    return out.select("seq", "original_cat_id", ok("original_cat_id", "cat_hits").alias(
-        "cat_resolved"), "original_menu_id", ok("original_menu_id", "menu_hits").alias(
-        "menu_resolved"))
+    cats = _spans(categories, "original_cat_id", EVENT_KNOWN)
+    menu_spans = (_spans(menus, "original_menu_id", EVENT_OPEN).withColumn("for_category", F.lit(True))
+                  .unionByName(_spans(menus, "original_menu_id", EVENT_KNOWN)
+                               .withColumn("for_category", F.lit(False))))
+    in_span = (F.col("after") < F.col("seq")) & (F.col("until").isNull() | (F.col("seq") <= F.col("until")))
+    # The spans of one member and state never overlap, so no join repeats a change.
+    by_cat = ch.join(cats, (F.col("original_cat_id") == F.col("pid")) & in_span, "left").select(
+        *ch.columns, (F.col("original_cat_id").isNull() | (F.col("original_cat_id") == -1)
+                      | F.col("pid").isNotNull()).alias("cat_resolved"))
+    return by_cat.join(menu_spans, (F.col("original_menu_id") == F.col("pid"))
+                       & (F.col("of_category") == F.col("for_category")) & in_span, "left").select(
+        "seq", "original_cat_id", "cat_resolved", "original_menu_id",
+        (F.col("original_menu_id").isNull() | F.col("pid").isNotNull()
+         | (~F.col("of_category") & (F.col("original_menu_id") == -1))).alias("menu_resolved"))
 
 
 def unresolved_changes(accepted: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Catalog changes whose named parent is not in force: the parent quarantine."""
+    """Catalog changes whose named parent is not known: the parent quarantine."""
     bad = resolved.filter(~F.col("cat_resolved") | ~F.col("menu_resolved")).select("seq")
     return accepted.join(bad, "seq", "left_semi")
 
@@ -388,7 +382,7 @@ def build_histories(accepted: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS
     Pass 1 folds the independent dimensions together with the first passes of
     menus and options (fully keyed changes only). Pass 2 refolds menus and
     options with the partial-key changes expanded to the members live in pass 1.
-    Pass 3 folds categories, whose changes need the final menu lifetimes.
+    Pass 3 folds categories, whose changes need to know which menus are open when they are applied.
     Dimensions that are not asked for are not folded at all. Each pass is written
     to the shared folder, as one report reads the histories several times.
     """

@@ -309,3 +309,79 @@ def test_only_changed_ids_and_reused_starts_are_flagged(spark):
     flagged = dm.check_version_changes(acc, dm.build_histories(acc)).collect()
     assert sorted((r.seq, r.target, r.code) for r in flagged) == [
         (3, "PROD_ITEMS", -20000), (5, "PROD_CUSTOM_ITEMS", -20011)]
+
+
+def _menu(action, menu, ts, seq):
+    return _env(action, "PROD_MENUS", {"original_menu_id": str(menu)},
+                None if action == "DELETE" else {"menu_name": f"M{menu}"}, ts, seq)
+
+
+def _category(action, cat, vals, ts, seq):
+    return _env(action, "PROD_CATEGORIES", {"original_cat_id": str(cat)}, vals, ts, seq)
+
+
+def test_categories_follow_menus_in_the_order_of_application(spark):
+    """A category stamped before its menu counts; one applied while the menu is deleted does not."""
+    acc = _accepted(spark, [
+        _category("INSERT", 10, {"name": "too soon", "original_menu_id": "1"}, "2024.03.01 00:00:00", 1),
+        _menu("INSERT", 1, "2024.02.01 00:00:00", 2),
+        _category("INSERT", 11, {"name": "Soups", "original_menu_id": "1"}, "2024.01.01 00:00:00", 3),
+        _menu("DELETE", 1, "2024.06.01 00:00:00", 4),
+        _category("UPDATE", 11, {"name": "Stews"}, "2024.02.15 00:00:00", 5),
+        _category("INSERT", 12, {"name": "gone", "original_menu_id": "1"}, "2024.02.15 00:00:00", 6),
+        _menu("INSERT", 1, "2024.07.01 00:00:00", 7),
+        _category("UPDATE", 11, {"name": "Broths"}, "2024.02.20 00:00:00", 8),
+        _category("INSERT", 13, {"name": "no menu"}, "2024.02.20 00:00:00", 9),
+    ])
+    h = dm.build_histories(acc)
+    rows = sorted(dm.scd4_categories(h.categories).collect(), key=lambda r: (r.original_cat_id, r.from_date))
+    assert [(r.original_cat_id, r.name, r.from_date, r.end_date) for r in rows] == [
+        (11, "Soups", dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 20)),
+        (11, "Broths", dt.datetime(2024, 2, 20), OPEN),
+        (13, "no menu", dt.datetime(2024, 2, 20), OPEN)]
+    assert {r.seq: r.menu_resolved for r in h.resolved.collect()} == {1: False, 3: True, 6: False}
+
+
+def test_items_may_name_parents_that_have_ended_but_none_that_come_later(spark):
+    def item(vals, seq):
+        return _env("INSERT", "PROD_ITEMS", {"original_item_id": str(seq), "price": "5"},
+                    {"name": "x", **vals}, "2024.01.01 00:00:00", seq)
+    both = {"original_cat_id": "10", "original_menu_id": "1"}
+    acc = _accepted(spark, [
+        item(both, 1), _menu("INSERT", 1, "2024.02.01 00:00:00", 2), item(both, 3),
+        _category("INSERT", 10, {"name": "Soups", "original_menu_id": "1"}, "2024.02.01 00:00:00", 4),
+        _category("DELETE", 10, None, "2024.03.01 00:00:00", 5), _menu("DELETE", 1, "2024.03.01 00:00:00", 6),
+        item(both, 7), item({"original_cat_id": "-1", "original_menu_id": ""}, 8), item({}, 9),
+    ])
+    rows = dm.build_histories(acc).resolved.collect()
+    assert sorted((r.seq, r.cat_resolved, r.menu_resolved) for r in rows) == [
+        (1, False, False), (3, False, True), (4, True, True), (7, True, True), (8, True, True)]
+    bad = dm.unresolved_changes(acc, dm.build_histories(acc).resolved).collect()
+    assert sorted(r.seq for r in bad) == [1, 3]
+
+
+def _price_history(spark, envelopes):
+    rows = dm.scd4_items(dm.item_history(_accepted(spark, envelopes))).collect()
+    return sorted((str(r.price), r.from_date, r.end_date) for r in rows)
+
+
+def test_one_change_cannot_move_two_variants_to_one_price(spark):
+    item = {"original_item_id": "7"}
+    assert _price_history(spark, [
+        _env("INSERT", "PROD_ITEMS", {**item, "price": "10"}, {"name": "a"}, "2024.01.01 00:00:00", 1),
+        _env("INSERT", "PROD_ITEMS", {**item, "price": "12"}, {"name": "a"}, "2024.01.01 00:00:00", 2),
+        _env("UPDATE", "PROD_ITEMS", item, {"price": "15"}, "2024.02.01 00:00:00", 3),
+    ]) == [("10.00", dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)),
+           ("12.00", dt.datetime(2024, 1, 1), OPEN),
+           ("15.00", dt.datetime(2024, 2, 1), OPEN)]
+
+
+def test_back_dated_price_ends_where_another_variant_takes_it(spark):
+    item = {"original_item_id": "7"}
+    assert _price_history(spark, [
+        _env("INSERT", "PROD_ITEMS", {**item, "price": "10"}, {"name": "a"}, "2024.01.01 00:00:00", 1),
+        _env("INSERT", "PROD_ITEMS", {**item, "price": "12"}, {"name": "a"}, "2024.05.01 00:00:00", 2),
+        _env("UPDATE", "PROD_ITEMS", {**item, "price": "10"}, {"price": "12"}, "2024.02.01 00:00:00", 3),
+    ]) == [("10.00", dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)),
+           ("12.00", dt.datetime(2024, 2, 1), dt.datetime(2024, 5, 1)),
+           ("12.00", dt.datetime(2024, 5, 1), OPEN)]
