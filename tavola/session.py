@@ -85,3 +85,20 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class WrittenSteps:
+    """The steps of an iterative job, each written to the shared folder in place of the one before."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._count = spark, scratch_path(spark, name), 0
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write a step, which may read the step before, delete that one, and read the new one."""
+        path = f"{self._folder}/{self._count}"
+        rows.write.parquet(path)
+        if self._count:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._count - 1}")
+            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._count += 1
+        return self._spark.read.schema(rows.schema).parquet(path)
