@@ -164,11 +164,6 @@ def special_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return special_members(spark)
 
 
-def write_dimension(df: DataFrame, out_dir: str) -> None:
-    """Write a static dimension as a new table folder."""
-    df.write.mode("errorifexists").parquet(out_dir)
-
-
 DATE_DIMENSION_SQL = """
 WITH d AS (SELECT CAST(g AS DATE) AS date FROM generate_series(DATE '2010-01-01', DATE '2030-12-31',
                                                                INTERVAL 1 DAY) t(g))

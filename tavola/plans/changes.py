@@ -105,19 +105,6 @@ def quarantine_bad_changes(feed: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "reason", "body"))
 
 
-def write_change_batch(feed: DataFrame, accepted_dir: str, reject_dir: str) -> None:
-    """Write accepted changes as a typed table and append rejects for resending."""
-    parsed = parse_change_lines(feed).cache()
-    try:
-        (parsed.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
-         .write.mode("errorifexists").parquet(accepted_dir))
-        (parsed.filter(F.col("reason").isNotNull())
-         .select("file_name", "line_no", "reason", "body")
-         .write.mode("append").parquet(reject_dir))
-    finally:
-        parsed.unpersist()
-
-
 def compact_changes(accepted: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Net the changes one publication holds for the same member.
 

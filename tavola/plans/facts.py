@@ -126,14 +126,21 @@ def payment_deliveries(payments: DataFrame) -> DataFrame:
 
 
 def resolve_payments(payments: DataFrame, closed: DataFrame) -> DataFrame:
-    """Payments of closed sessions with the first failing reason (NULL when loadable)."""
-    done = closed.filter(F.col("session_status").isin("P", "E")).select("session_guid")
-    p = payment_deliveries(payments).join(done, "session_guid", "left_semi")
+    """Payments with the first failing reason (NULL when loadable), except those of open sessions, which wait."""
+    p = payment_deliveries(payments).join(closed.select("session_guid", "session_status"), "session_guid", "left")
     paid_at = sale_minute("paid_time")
     reason = (F.when(paid_at.isNull(), "bad_time")
+              .when(F.col("session_status").isNull(), "no_session")
               .when(~F.coalesce(F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(False)),
                     "unknown_method"))
-    return p.withColumn("paid_at", paid_at).withColumn("reason", reason)
+    return (p.filter(F.coalesce("session_status", F.lit("")) != "O")
+            .withColumn("paid_at", paid_at).withColumn("reason", reason).drop("session_status"))
+
+
+def quarantine_unmatched_payments(resolved: DataFrame) -> DataFrame:
+    """Payments that cannot be loaded as they are, with the reason."""
+    return resolved.filter(F.col("reason").isNotNull()).select(
+        *PAYMENT_KEY, "payment_method", "total_amount", "reason")
 
 
 def load_payments(resolved: DataFrame) -> DataFrame:
@@ -249,6 +256,12 @@ def load_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_payments(resolve_payments(t.pos_payments, closed))
 
 
+def quarantine_unmatched_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    closed = close_sessions(latest_session_snapshots(t.pos_sessions))
+    return quarantine_unmatched_payments(resolve_payments(t.pos_payments, closed))
+
+
 def load_receipts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t, lines = _items_only(spark, data_dir)
     snapshots = latest_session_snapshots(t.pos_sessions)
@@ -261,13 +274,6 @@ def session_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_totals(load_item_sales_job(spark, data_dir))
 
 
-def write_facts(df: DataFrame, out_dir: str, date_col: str = "dim_date_id") -> None:
-    """Append facts partitioned by month (yyyyMM) with a load timestamp."""
-    (df.withColumn("month", (F.col(date_col) / 100).cast("int"))
-     .withColumn("load_timestamp", F.localtimestamp())
-     .write.mode("append").partitionBy("month").parquet(out_dir))
-
-
 def repoint_detail_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail facts that back-dated option or component changes move to a new version."""
     loaded = load_all(spark, data_dir, DETAIL_DIMENSIONS)

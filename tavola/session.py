@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,12 +74,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint directory for a written table."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+    base = _job_folder.get() or ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made by ``scratch_path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Within this block, written tables lie in one folder, which is deleted at the end.
+
+    For jobs that store their results; a lazy result may still need its tables.
+    """
+    folder = scratch_path(spark, "job")
+    token = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(token)
+        delete_own_folder(spark, folder)
+
+
 def written(rows: DataFrame, name: str) -> DataFrame:
     """Write rows that one job reads several times to the shared folder, and read them from there.
 
@@ -98,7 +125,6 @@ class WrittenSteps:
         path = f"{self._folder}/{self._count}"
         rows.write.parquet(path)
         if self._count:
-            old = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._count - 1}")
-            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+            delete_own_folder(self._spark, f"{self._folder}/{self._count - 1}")
         self._count += 1
         return self._spark.read.schema(rows.schema).parquet(path)
