@@ -1,26 +1,34 @@
-"""Catalog edits as a batch: what each accepted call emits, and the catalog after it.
+"""Catalog calls as a batch: what each call does, what it emits, and the catalog after it.
 
-Calls are validated against the stored catalog (ids exist, values in range,
-delete restrictions, price rules by item role); accepted ones emit change
-envelopes for the warehouse, routed by the item's role (regular item, set-menu
-component or bundle), and are applied to new versions of the catalog tables.
-Within a batch the latest call (by request time, then id) on an attribute wins.
+Calls take effect in request order: each sees what the earlier ones of the batch left. Calls
+and stored rows that name the same ids, directly or through others, form a group. Groups are
+independent, so Spark replays them side by side, each in one task that holds only the group's
+catalog rows. Accepted calls emit change envelopes for the warehouse, routed by the item's role
+(regular item, set-menu component or bundle).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tavola.plans.requests import (CUSTOMER_PROCEDURES, EMPLOYEE_PROCEDURES, arg, arg_id,
-                                   apply_customer_mutations, check_price_rules,
-                                   encode_customer_changes, publish_changes,
-                                   restrict_catalog_deletes, route_item_changes,
-                                   validate_catalog_requests, validate_employee_requests)
-from tavola.session import written
-from tavola.sources.tables import Tables
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tavola.operators.catalog_replay import Catalog
+from tavola.operators.components import connected_components
+from tavola.plans.requests import (CATALOG_IDS, CREATED_ID, CUSTOMER_PROCEDURES, EMPLOYEE_PROCEDURES, arg, arg_id,
+                                   encode_customer_changes, publish_changes, validate_catalog_requests,
+                                   validate_employee_requests)
+from tavola.session import intermediate_tables, written
+from tavola.sources.tables import SCHEMAS, Tables
+from tavola.sources.warehouse import Load, Warehouse
 
 ENVELOPE = ["request_id", "requested_at", "action", "target_dimension", "primary_key", "vals"]
+# Rules that depend on what earlier calls of the batch left; the replay decides them.
+STATE_RULES = ["not_found", "duplicate"]
 
 
 def _text(c: Column) -> Column:
@@ -32,272 +40,199 @@ def _map(**kv: Column) -> Column:
     return F.create_map(*[x for k, v in kv.items() for x in (F.lit(k), _text(v))])
 
 
-def accepted_catalog_requests(requests: DataFrame, t: Tables) -> DataFrame:
-    """Catalog calls that pass validation, delete restrictions and price rules."""
-    ok = validate_catalog_requests(requests, t).filter("accepted").select("request_id")
-    blocked = restrict_catalog_deletes(requests, t).filter("blocked").select("request_id")
-    priced = check_price_rules(requests, t).filter(F.col("code").isNotNull()).select("request_id")
-    return (requests.join(ok, "request_id", "left_semi")
-            .join(blocked, "request_id", "left_anti")
-            .join(priced, "request_id", "left_anti"))
+def catalog_calls(requests: DataFrame) -> DataFrame:
+    return requests.filter(~F.col("procedure").isin(*CUSTOMER_PROCEDURES, *EMPLOYEE_PROCEDURES))
+
+
+def catalog_rows(t: Tables) -> DataFrame:
+    """The stored catalog as rows of single tables: ``tbl`` and ``vals``, its columns as text."""
+    def rows(table: str, source: DataFrame, **renamed: str) -> DataFrame:
+        columns = [F.struct(F.lit(renamed.get(f.name, f.name)).alias("key"), F.col(f.name).cast("string").alias("value"))
+                   for f in source.schema.fields]
+        return source.select(F.lit(table).alias("tbl"), F.map_from_entries(F.array(*columns)).alias("vals"))
+
+    types = (t.menus.filter("mt_id IS NOT NULL").groupBy("mt_id")
+             .agg(F.min_by(F.struct("mt_name", "json_tag", "weighted"), "menu_id").alias("type")).select("mt_id", "type.*"))
+    options = t.selection_options
+    found = [
+        rows("types", types, mt_name="name"),
+        rows("menus", t.menus.select("menu_id", "mt_id", "name", "description")),
+        rows("categories", t.nested_categories),
+        rows("items", t.catalog_items.drop("selg_ids")),
+        rows("prices", t.item_prices.dropDuplicates(["item_id", "price"])),
+        rows("bundles", t.menus.select("menu_id", F.inline("bundles"))),
+        rows("groups", options.groupBy("selg_id").agg(F.min("selg_name").alias("name"))),
+        rows("options", options.filter("sel_id IS NOT NULL").groupBy("sel_id").agg(
+            F.min_by(F.struct("sel_name", "sel_description"), "selg_id").alias("o")).select("sel_id", "o.*"),
+             sel_name="name", sel_description="description"),
+        rows("pairs", options.filter("sel_id IS NOT NULL").select("selg_id", "sel_id").distinct()),
+        rows("offers", t.catalog_items.select("item_id", F.explode("selg_ids").alias("selg_id")).distinct()),
+    ]
+    union = found[0]
+    for rest in found[1:]:
+        union = union.unionByName(rest)
+    return union
+
+
+def _calls(requests: DataFrame, t: Tables) -> DataFrame:
+    """Catalog calls with the id that each creates, and the first value rule that each breaks."""
+    checked = validate_catalog_requests(requests, t).select(
+        "request_id", F.get(F.array_except("errors", F.array(*map(F.lit, STATE_RULES))), F.lit(0)).alias("bad_value"))
+    largest = catalog_rows(t).select(F.explode(F.map_values(F.map_filter(
+        "vals", lambda name, _: name.isin(*CATALOG_IDS)))).alias("id")).agg(
+        F.coalesce(F.max(F.col("id").try_cast("bigint")), F.lit(0)).alias("largest"))
+    created = F.element_at(F.create_map(*[F.lit(x) for pair in CREATED_ID.items() for x in pair]), F.col("procedure"))
+    filled = F.map_filter("args", lambda _, value: value != "")
+    new_id = F.when(created.isNotNull() & ~F.map_contains_key(filled, F.coalesce(created, F.lit(""))),
+                    F.create_map(F.coalesce(created, F.lit("")), (F.col("largest") + F.col("request_id")).cast("string")))
+    # One row, so every call may have it.
+    return (requests.join(checked, "request_id").join(F.broadcast(largest), F.lit(True))
+            .select("request_id", "requested_at", "procedure", "bad_value",
+                    F.map_concat(filled, F.coalesce(new_id, F.create_map().cast("map<string,string>"))).alias("vals")))
+
+
+TEXT, TEXTS = T.StringType(), T.MapType(T.StringType(), T.StringType())
+CHANGE = (T.StructType().add("action", TEXT).add("target_dimension", TEXT).add("primary_key", TEXTS).add("vals", TEXTS))
+REPLAYED = (T.StructType().add("request_id", T.LongType()).add("requested_at", T.TimestampNTZType()).add("procedure", TEXT)
+            .add("error", TEXT).add("changes", T.ArrayType(CHANGE)).add("tbl", TEXT).add("vals", TEXTS))
+
+
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay groups, whose rows arrive together: stored rows first, then calls in request order.
+
+    Returns a row per call, and a row per catalog row that is left.
+    """
+    schema = to_arrow_schema(REPLAYED)
+
+    def left(catalog: Catalog) -> list[tuple]:
+        return [(None, None, None, None, None, table, list(row.items()))
+                for table, rows in catalog.rows.items() for row in rows.values()]
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+    group, catalog = None, Catalog()
+    for frame in batches:
+        rows: list[tuple] = []
+        for key, table, procedure, request_id, requested_at, bad_value, vals in zip(*(c.to_pylist() for c in frame.columns)):
+            if key != group:
+                rows += left(catalog)
+                group, catalog = key, Catalog()
+            if procedure is None:
+                catalog.put(table, dict(vals))
+                continue
+            error, changes = (bad_value, []) if bad_value else catalog.apply(procedure, dict(vals))
+            rows.append((request_id, requested_at, procedure, error, [
+                {"action": action, "target_dimension": target, "primary_key": list(key.items()),
+                 "vals": None if action == "DELETE" else [(name, value or "") for name, value in new.items()]}
+                for action, target, key, new in changes], None, None))
+        if rows:
+            yield batch(rows)
+    if rows := left(catalog):
+        yield batch(rows)
+
+
+def replay_catalog_calls(requests: DataFrame, t: Tables) -> DataFrame:
+    """Apply the catalog calls in request order (ties: by id) to the stored catalog.
+
+    One row per call (``request_id``, ``procedure``, ``error`` or NULL, emitted ``changes``) and
+    one per catalog row after the batch (``tbl``, ``vals``).
+    """
+    stored = catalog_rows(t).select("tbl", F.lit(None).cast("string").alias("procedure"), F.lit(None).cast("bigint")
+                                    .alias("request_id"), F.lit(None).cast("timestamp_ntz").alias("requested_at"),
+                                    F.lit(None).cast("string").alias("bad_value"), "vals")
+    calls = _calls(requests, t).withColumn("tbl", F.lit(None).cast("string")).select(*stored.columns)
+    ids = F.filter(F.array(*[F.when(F.element_at("vals", name).isNotNull(),
+                                    F.xxhash64(F.lit(name), F.element_at("vals", name))) for name in CATALOG_IDS]),
+                   lambda x: x.isNotNull())
+    entries = written(stored.unionByName(calls).withColumn("ids", ids), "catalog-entries")
+    links = entries.select(F.element_at("ids", 1).alias("a"), F.explode("ids").alias("b")).where("a <> b")
+    groups = connected_components(links)
+    first = F.get("ids", F.lit(0))
+    return (entries.join(groups, first == F.col("node"), "left")
+            .select(F.coalesce("component", first, F.lit(0)).alias("group"), *stored.columns)
+            .repartition("group").sortWithinPartitions("group", F.asc_nulls_first("requested_at"),
+                                                       F.asc_nulls_first("request_id"))
+            .mapInArrow(_replay, REPLAYED))
+
+
+def catalog_call_outcomes(replayed: DataFrame) -> DataFrame:
+    """Each call with the reason for which it was refused (NULL: accepted) and the changes it emits."""
+    return replayed.filter("request_id IS NOT NULL").select("request_id", "procedure", "error", "changes")
 
 
-ENVELOPE_TYPE = ("array<struct<action:string,target_dimension:string,"
-                 "primary_key:map<string,string>,vals:map<string,string>>>")
+def emitted_catalog_changes(requests: DataFrame, t: Tables) -> DataFrame:
+    """The change envelopes that the accepted calls emit for the warehouse."""
+    return _emitted(replay_catalog_calls(requests, t))
+
+
+def _emitted(replayed: DataFrame) -> DataFrame:
+    return replayed.select("request_id", "requested_at", F.inline("changes")).select(*ENVELOPE)
+
+
+def catalog_tables(replayed: DataFrame) -> dict[str, DataFrame]:
+    """The catalog tables after the batch, as they are stored."""
+    def rows(table: str, **columns: str) -> DataFrame:
+        return replayed.filter(F.col("tbl") == table).select(*[
+            F.element_at("vals", F.lit(name)).cast(kind).alias(name) for name, kind in columns.items()])
+
+    texts = {"name": "string", "description": "string"}
+    types = rows("types", mt_id="bigint", name="string", json_tag="string", weighted="string").select(
+        "mt_id", F.col("name").alias("mt_name"), "json_tag", F.col("weighted").isin("1", "true").alias("weighted"))
+    bundles = rows("bundles", menu_id="bigint", weight="int", item_id="bigint").groupBy("menu_id").agg(
+        F.sort_array(F.collect_list(F.struct("weight", "item_id"))).alias("bundles"))
+    menus = rows("menus", menu_id="bigint", mt_id="bigint", **texts).join(types, "mt_id", "left").join(bundles, "menu_id", "left")
+    offers = rows("offers", item_id="bigint", selg_id="bigint").groupBy("item_id").agg(
+        F.sort_array(F.collect_list("selg_id")).alias("selg_ids"))
+    items = rows("items", item_id="bigint", cat_id="bigint", subtitle="string", allergenes="int", **texts)
+    options = (rows("groups", selg_id="bigint", name="string").withColumnRenamed("name", "selg_name")
+               .join(rows("pairs", selg_id="bigint", sel_id="bigint"), "selg_id", "left")
+               .join(rows("options", sel_id="bigint", **texts).withColumnsRenamed(
+                   {"name": "sel_name", "description": "sel_description"}), "sel_id", "left"))
+    found = {
+        "menus": menus.withColumn("bundles", F.coalesce("bundles", F.array().cast("array<struct<weight:int,item_id:bigint>>"))),
+        "nested_categories": rows("categories", cat_id="bigint", menu_id="bigint", lft="int", rgt="int", weight="int", **texts),
+        "catalog_items": items.join(offers, "item_id", "left").withColumn(
+            "selg_ids", F.coalesce("selg_ids", F.array().cast("array<bigint>"))),
+        "item_prices": rows("prices", item_id="bigint", price="decimal(6,2)", price_name="string"),
+        "selection_options": options,
+    }
+    return {name: table.select(*SCHEMAS[name].fieldNames()) for name, table in found.items()}
 
 
-def _envelope(action: Column | str, target: Column | str, key: Column,
-              vals: Column | None) -> Column:
-    return F.struct(
-        (F.lit(action) if isinstance(action, str) else action).alias("action"),
-        (F.lit(target) if isinstance(target, str) else target).alias("target_dimension"),
-        key.alias("primary_key"),
-        (vals if vals is not None else F.lit(None).cast("map<string,string>")).alias("vals"))
+def catalog_after(requests: DataFrame, t: Tables) -> dict[str, DataFrame]:
+    """The catalog tables after the accepted calls of the batch."""
+    return catalog_tables(written(replay_catalog_calls(requests, t), "replayed-catalog"))
 
 
-def emitted_catalog_changes(requests: DataFrame, t: Tables) -> DataFrame:
-    """The change envelope(s) each accepted catalog call emits, in one pass.
+def apply_catalog_batch(requests: DataFrame, t: Tables, store: Warehouse) -> None:
+    """Store the catalog after a batch, queue the emitted changes and note every call's outcome, in one commit."""
+    load = Load(store)
+    with intermediate_tables(store.spark):
+        replayed = written(replay_catalog_calls(requests, t), "replayed-catalog")
+        for name, table in catalog_tables(replayed).items():
+            load.put(name, table)
+        load.append("pending_changes", _emitted(replayed))
+        load.append("catalog_calls", catalog_call_outcomes(replayed).drop("changes"))
+        load.commit()
 
-    Every lookup a call may need (its item, the item's prices and bundle menu,
-    the category's menu, the menu type's name, the group's and option's names)
-    is a left join against a catalog-sized table; one expression then builds
-    the envelopes of each call, and a regular item added to a category fans
-    out to one INSERT per price.
-    """
-    acc = (accepted_catalog_requests(requests, t)
-           .join(route_item_changes(requests, t).select("request_id", "target"),
-                 "request_id", "left"))
-    items = t.catalog_items.select(
-        F.col("item_id").alias("item"), F.col("cat_id").alias("i_cat"),
-        F.col("name").alias("i_name"), F.col("subtitle").alias("i_subtitle"),
-        F.col("description").alias("i_description"), F.col("allergenes").alias("i_allergenes"))
-    cat_menu = t.nested_categories.select("cat_id", "menu_id")
-    prices = (t.item_prices.select("item_id", "price", "price_name").distinct()
-              .groupBy(F.col("item_id").alias("item"))
-              .agg(F.sort_array(F.collect_list(F.struct("price", "price_name"))).alias("ps")))
-    bundles = (t.menus.select("menu_id", F.explode("bundles").alias("b"))
-               .groupBy(F.col("b.item_id").alias("item")).agg(F.min("menu_id").alias("b_menu")))
-    types = (t.menus.filter(F.col("mt_id").isNotNull())
-             .groupBy(F.col("mt_id").alias("arg_mt")).agg(F.min("mt_name").alias("t_name")))
-    groups = (t.selection_options.groupBy(F.col("selg_id").alias("arg_selg"))
-              .agg(F.min("selg_name").alias("g_name")))
-    options = (t.selection_options.filter(F.col("sel_id").isNotNull())
-               .groupBy(F.col("sel_id").alias("arg_sel"))
-               .agg(F.min_by(F.struct("sel_name", "sel_description"), "selg_id").alias("o")))
-    r = (acc.withColumn("item", arg_id("item_id")).withColumn("arg_mt", arg_id("mt_id"))
-         .withColumn("arg_cat", arg_id("cat_id")).withColumn("arg_selg", arg_id("selg_id"))
-         .withColumn("arg_sel", arg_id("sel_id"))
-         .join(items, "item", "left").join(prices, "item", "left")
-         .join(bundles, "item", "left").join(types, "arg_mt", "left")
-         .join(cat_menu.select(F.col("cat_id").alias("arg_cat"),
-                               F.col("menu_id").alias("add_menu")), "arg_cat", "left")
-         .join(cat_menu.select(F.col("cat_id").alias("i_cat"),
-                               F.col("menu_id").alias("item_menu")), "i_cat", "left")
-         .join(groups, "arg_selg", "left").join(options, "arg_sel", "left"))
-    proc, target = F.col("procedure"), F.col("target")
-    item_vals = dict(name=F.col("i_name"), subtitle=F.col("i_subtitle"),
-                     description=F.col("i_description"), allergenes=F.col("i_allergenes"))
-    placed = dict(item_vals, original_cat_id=arg("cat_id"), original_menu_id=F.col("add_menu"))
-    item_key = _map(original_item_id=arg("item_id"))
-
-    def per_price(vals: dict, menu: Column) -> Column:
-        return F.transform(F.coalesce("ps", F.array().cast(
-            "array<struct<price:decimal(6,2),price_name:string>>")), lambda p: _envelope(
-            "INSERT", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=p["price"]),
-            _map(**vals, price=p["price"], price_name=p["price_name"],
-                 original_menu_id=menu)))
-
-    one = F.array
-    none = F.array().cast(ENVELOPE_TYPE)
-    envelopes = (
-        F.when(proc == "update_menu", one(_envelope(
-            "UPDATE", "PROD_MENUS", _map(original_menu_id=arg("menu_id")),
-            _map(menu_name=arg("name"), menu_description=arg("description"),
-                 original_mt_id=arg("mt_id"), mt_name=F.col("t_name")))))
-        .when(proc == "delete_menu_type", one(_envelope(
-            "DELETE", "PROD_MENUS", _map(original_mt_id=arg("mt_id")), None)))
-        .when(proc == "update_nested_category", one(_envelope(
-            "UPDATE", "PROD_CATEGORIES", _map(original_cat_id=arg("cat_id")),
-            _map(name=arg("name"), description=arg("description"), lft=arg("lft"),
-                 rgt=arg("rgt"), original_menu_id=arg("menu_id")))))
-        .when(proc == "delete_nested_category", one(_envelope(
-            "DELETE", "PROD_CATEGORIES", _map(original_cat_id=arg("cat_id")), None)))
-        .when(proc == "update_item", one(_envelope(
-            "UPDATE", target, item_key,
-            _map(name=arg("name"), subtitle=arg("subtitle"), description=arg("description"),
-                 allergenes=arg("allergenes")))))
-        .when((proc == "add_item_to_category") & (target == "PROD_CUSTOM_ITEMS"), one(_envelope(
-            "INSERT", "PROD_CUSTOM_ITEMS", item_key, _map(**placed))))
-        .when(proc == "add_item_to_category",
-              per_price(dict(item_vals, original_cat_id=arg("cat_id")), F.col("add_menu")))
-        .when(proc == "remove_item_from_category", one(_envelope("DELETE", target, item_key,
-                                                                 None)))
-        .when((proc == "insert_item_price") & (target == "PROD_ITEMS")
-              & (F.col("i_cat").isNotNull() | F.col("b_menu").isNotNull()), one(_envelope(
-                  "INSERT", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=arg("price")),
-                  _map(**item_vals, price=arg("price"), price_name=arg("price_name"),
-                       original_cat_id=F.coalesce(F.col("i_cat"), F.lit(-1)),
-                       original_menu_id=F.coalesce(F.col("item_menu"), F.col("b_menu"))))))
-        .when(proc == "update_item_price", one(_envelope(
-            "UPDATE", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=arg("old_price")),
-            _map(price=arg("price"), price_name=arg("price_name")))))
-        .when(proc == "delete_item_price", one(_envelope(
-            "DELETE", "PROD_ITEMS", _map(original_item_id=arg("item_id"), price=arg("price")),
-            None)))
-        # A bundle carries category -1 and the menu it is linked to.
-        .when(proc == "insert_weighted_menu",
-              per_price(dict(item_vals, original_cat_id=F.lit(-1)), arg("menu_id")))
-        .when(proc.isin("insert_extra_item", "update_extra_item"), one(_envelope(
-            F.when(proc == "insert_extra_item", "INSERT").otherwise("UPDATE"), "DIM_EXTRA_ITEMS",
-            _map(original_exitem_id=arg("exitem_id")),
-            _map(name=arg("name"), price=arg("price"), allergenes=arg("allergenes")))))
-        .when(proc == "update_selection_group", one(_envelope(
-            "UPDATE", "DIM_SELECTIONS", _map(original_selg_id=arg("selg_id")),
-            _map(selg_name=arg("name")))))
-        .when(proc == "update_selection", one(_envelope(
-            "UPDATE", "DIM_SELECTIONS", _map(original_sel_id=arg("sel_id")),
-            _map(sel_name=arg("name"), sel_description=arg("description")))))
-        .when(proc == "add_selection_to_selectiongroup", one(_envelope(
-            "INSERT", "DIM_SELECTIONS",
-            _map(original_selg_id=arg("selg_id"), original_sel_id=arg("sel_id")),
-            _map(selg_name=F.col("g_name"), sel_name=F.col("o.sel_name"),
-                 sel_description=F.col("o.sel_description")))))
-        .otherwise(none))
-    return (r.select("request_id", "requested_at", F.explode(envelopes).alias("e"))
-            .select("request_id", "requested_at", "e.*"))
-
-
-def _latest(acc: DataFrame, procs: list[str], key: Column, fields: dict[str, Column]) -> DataFrame:
-    """The latest accepted call per key among ``procs``, with the given fields."""
-    order = F.struct("requested_at", "request_id")
-    return (acc.filter(F.col("procedure").isin(*procs)).withColumn("k", key)
-            .groupBy("k").agg(F.max_by(F.struct(F.col("procedure").alias("proc"),
-                                                *[v.alias(n) for n, v in fields.items()]),
-                                       order).alias("u")))
 
+def publish_pending(store: Warehouse, at: str) -> None:
+    """Publish all queued changes as numbered envelopes, and empty the queue, in one commit.
 
-def catalog_after(requests: DataFrame, t: Tables) -> dict[str, DataFrame]:
-    """The catalog tables after the accepted calls of the batch."""
-    acc = written(accepted_catalog_requests(requests, t), "accepted-calls")
-    # Items: inserted, updated, moved between categories, option groups added.
-    new_items = acc.filter(F.col("procedure") == "insert_item").select(
-        arg_id("item_id").alias("item_id"), F.lit(None).cast("bigint").alias("cat_id"),
-        arg("name").alias("name"), arg("subtitle").alias("subtitle"),
-        arg("description").alias("description"),
-        arg("allergenes").try_cast("int").alias("allergenes"),
-        F.array().cast("array<bigint>").alias("selg_ids"))
-    items = t.catalog_items.unionByName(new_items)
-    upd = _latest(acc, ["update_item"], arg_id("item_id"),
-                  {"name": arg("name"), "subtitle": arg("subtitle"),
-                   "description": arg("description"),
-                   "allergenes": arg("allergenes").try_cast("int")})
-    moves = _latest(acc, ["add_item_to_category", "remove_item_from_category"],
-                    arg_id("item_id"), {"cat": arg_id("cat_id")})
-    links = (acc.filter(F.col("procedure") == "add_selectiongroup_to_item")
-             .groupBy(arg_id("item_id").alias("k"))
-             .agg(F.collect_set(arg_id("selg_id")).alias("more")))
-    items = (items.join(upd.withColumnRenamed("k", "item_id"), "item_id", "left")
-             .join(moves.withColumnRenamed("k", "item_id").withColumnRenamed("u", "mv"),
-                   "item_id", "left")
-             .join(links.withColumnRenamed("k", "item_id"), "item_id", "left")
-             .select("item_id",
-                     F.when(F.col("mv").isNotNull(), F.col("mv.cat")).otherwise(F.col("cat_id"))
-                     .alias("cat_id"),
-                     *[F.when(F.col("u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
-                       for c in ("name", "subtitle", "description", "allergenes")],
-                     F.array_sort(F.array_distinct(F.concat(
-                         F.coalesce("selg_ids", F.array().cast("array<bigint>")),
-                         F.coalesce("more", F.array().cast("array<bigint>"))))).alias("selg_ids")))
-    # Prices: inserted, re-priced (keyed by the old price), deleted.
-    order = F.struct("requested_at", "request_id")
-    ins = acc.filter(F.col("procedure") == "insert_item_price").select(
-        arg_id("item_id").alias("item_id"), arg("price").try_cast("decimal(6,2)").alias("price"),
-        arg("price_name").alias("price_name"))
-    gone = acc.filter(F.col("procedure").isin("delete_item_price", "update_item_price")).select(
-        arg_id("item_id").alias("item_id"),
-        F.when(F.col("procedure") == "update_item_price", arg("old_price"))
-        .otherwise(arg("price")).try_cast("decimal(6,2)").alias("price"))
-    moved = (acc.filter(F.col("procedure") == "update_item_price")
-             .groupBy(arg_id("item_id").alias("item_id"),
-                      arg("old_price").try_cast("decimal(6,2)").alias("old"))
-             .agg(F.max_by(F.struct(arg("price").try_cast("decimal(6,2)").alias("price"),
-                                    arg("price_name").alias("price_name")), order).alias("n"))
-             .select("item_id", "n.price", "n.price_name"))
-    prices = (t.item_prices.join(gone, ["item_id", "price"], "left_anti")
-              .unionByName(ins).unionByName(moved).dropDuplicates(["item_id", "price"]))
-    # Categories: updated or deleted.
-    cupd = _latest(acc, ["update_nested_category"], arg_id("cat_id"),
-                   {"menu_id": arg_id("menu_id"), "name": arg("name"),
-                    "description": arg("description"), "lft": arg("lft").try_cast("int"),
-                    "rgt": arg("rgt").try_cast("int"), "weight": arg("weight").try_cast("int")})
-    cdel = acc.filter(F.col("procedure") == "delete_nested_category").select(
-        arg_id("cat_id").alias("cat_id"))
-    cats = (t.nested_categories.join(cdel, "cat_id", "left_anti")
-            .join(cupd.withColumnRenamed("k", "cat_id"), "cat_id", "left")
-            .select("cat_id", *[F.when(F.col("u").isNotNull(),
-                                       F.coalesce(F.col(f"u.{c}"), F.col(c))
-                                       if c in ("menu_id", "lft", "rgt", "weight")
-                                       else F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
-                                for c in ("menu_id", "name", "description", "lft", "rgt",
-                                          "weight")]))
-    # Menus: renamed, re-typed, bundles linked.
-    mupd = _latest(acc, ["update_menu"], arg_id("menu_id"),
-                   {"mt_id": arg_id("mt_id"), "name": arg("name"),
-                    "description": arg("description")})
-    types = (t.menus.filter(F.col("mt_id").isNotNull())
-             .groupBy(F.col("mt_id").alias("t_id"))
-             .agg(F.min_by(F.struct("mt_name", "json_tag", "weighted"), "menu_id").alias("ty")))
-    blinks = (acc.filter(F.col("procedure") == "insert_weighted_menu")
-              .groupBy(arg_id("menu_id").alias("menu_id"))
-              .agg(F.collect_list(F.struct(arg("weight").try_cast("int").alias("weight"),
-                                           arg_id("item_id").alias("item_id"))).alias("more")))
-    menus = (t.menus.join(mupd.withColumnRenamed("k", "menu_id"), "menu_id", "left")
-             .withColumn("mt", F.when(F.col("u").isNotNull(), F.coalesce("u.mt_id", "mt_id"))
-                         .otherwise(F.col("mt_id")))
-             .join(types, F.col("mt") == F.col("t_id"), "left")
-             .join(blinks, "menu_id", "left")
-             .select("menu_id", F.col("mt").alias("mt_id"),
-                     F.coalesce("ty.mt_name", "mt_name").alias("mt_name"),
-                     F.coalesce("ty.json_tag", "json_tag").alias("json_tag"),
-                     F.coalesce("ty.weighted", "weighted").alias("weighted"),
-                     F.when(F.col("u").isNotNull(), F.col("u.name")).otherwise(F.col("name"))
-                     .alias("name"),
-                     F.when(F.col("u").isNotNull(), F.col("u.description"))
-                     .otherwise(F.col("description")).alias("description"),
-                     F.concat(F.coalesce("bundles", F.array().cast(
-                         "array<struct<weight:int,item_id:bigint>>")),
-                              F.coalesce("more", F.array().cast(
-                                  "array<struct<weight:int,item_id:bigint>>"))).alias("bundles")))
-    # Options: groups and options renamed, options linked to groups.
-    gren = _latest(acc, ["update_selection_group"], arg_id("selg_id"), {"name": arg("name")})
-    oren = _latest(acc, ["update_selection"], arg_id("sel_id"),
-                   {"name": arg("name"), "description": arg("description")})
-    opts = t.selection_options
-    added = (acc.filter(F.col("procedure") == "add_selection_to_selectiongroup")
-             .select(arg_id("selg_id").alias("selg_id"), arg_id("sel_id").alias("sel_id"))
-             .join(opts.select("selg_id", "selg_name").distinct(), "selg_id")
-             .join(opts.filter(F.col("sel_id").isNotNull())
-                   .groupBy("sel_id").agg(F.min_by(F.struct("sel_name", "sel_description"),
-                                                   "selg_id").alias("o")), "sel_id")
-             .select("selg_id", "selg_name", "sel_id", "o.sel_name", "o.sel_description"))
-    opts = (opts.unionByName(added).dropDuplicates(["selg_id", "sel_id"])
-            .join(gren.withColumnRenamed("k", "selg_id").withColumnRenamed("u", "g"),
-                  "selg_id", "left")
-            .join(oren.withColumnRenamed("k", "sel_id").withColumnRenamed("u", "o"),
-                  "sel_id", "left")
-            .select("selg_id", F.coalesce("g.name", "selg_name").alias("selg_name"), "sel_id",
-                    F.when(F.col("o").isNotNull(), F.col("o.name")).otherwise(F.col("sel_name"))
-                    .alias("sel_name"),
-                    F.when(F.col("o").isNotNull(), F.col("o.description"))
-                    .otherwise(F.col("sel_description")).alias("sel_description")))
-    return {"catalog_items": items, "item_prices": prices, "nested_categories": cats,
-            "menus": menus, "selection_options": opts}
-
-
-def write_catalog_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write the catalog after the batch as a new table folder per table."""
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+    If anything fails, the queue stays full and nothing is published. With an empty queue
+    nothing happens.
+    """
+    load = Load(store)
+    if "pending_changes" not in load.state["tables"]:
+        return
+    pending = load.table("pending_changes")
+    if pending.isEmpty():
+        return
+    with intermediate_tables(store.spark):
+        load.append("published_changes", publish_changes(pending.select(*ENVELOPE), at))
+        load.put("pending_changes", store.spark.createDataFrame([], pending.select(*ENVELOPE).schema))
+        load.commit()
 
 
 def encode_employee_changes(requests: DataFrame, persons: DataFrame,
@@ -330,21 +265,16 @@ def apply_mutations(requests: DataFrame, t: Tables, at: str = "2025-01-01 00:00:
     cust = encode_customer_changes(requests, t.persons).select(*ENVELOPE)
     emp = encode_employee_changes(requests.filter(F.col("procedure").isin(*EMPLOYEE_PROCEDURES)),
                                   t.persons, t.employee_details)
-    cat = emitted_catalog_changes(
-        requests.filter(~F.col("procedure").isin(*CUSTOMER_PROCEDURES, *EMPLOYEE_PROCEDURES)), t)
+    cat = emitted_catalog_changes(catalog_calls(requests), t)
     return publish_changes(cust.unionByName(emp).unionByName(cat), at)
 
 
 def apply_catalog_mutations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every catalog call, and the changes it emits."""
     t = Tables(spark, data_dir)
-    return emitted_catalog_changes(t.mutation_requests, t).drop("requested_at")
+    return catalog_call_outcomes(replay_catalog_calls(catalog_calls(t.mutation_requests), t))
 
 
 def apply_mutations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return apply_mutations(t.mutation_requests, t)
-
-
-def customers_after_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return apply_customer_mutations(t.mutation_requests, t.persons)

@@ -98,7 +98,7 @@ class Warehouse:
         valid = F.lit(False)
         for load, parts in loads.items():
             of_load = F.col("load") == load
-            valid |= of_load if parts == [WHOLE] else of_load & F.col(MONTH).isin(list(map(int, parts)))
+            valid |= of_load & F.col(MONTH).isin(list(map(int, parts))) if known["by_month"] else of_load
         return self.spark.read.schema(stored).parquet(f"{self.root}/{name}").where(valid).withColumnRenamed("load", "load_id")
 
     def outdated(self) -> list[str]:
@@ -138,24 +138,44 @@ class Load:
         keys = [MONTH] if by_month else []
         schema = T.StructType([*rows.drop(*keys).schema.fields, T.StructField("load_timestamp", T.TimestampNTZType()),
                                *(rows.schema[key] for key in keys)])
-        path = f"{self.warehouse.root}/{name}/load={self.id}"
-        rows.withColumn("load_timestamp", F.localtimestamp()).write.partitionBy(*keys).parquet(path)
-        digest = F.sum(F.xxhash64(*(F.col(column) for column in rows.columns)).cast("decimal(20,0)"))
-        found = {
-            str(row[MONTH]) if by_month else WHOLE: {"load": self.id, "rows": row["n"], "digest": str(row["digest"]),
-                                                     "amount": None if row["amount"] is None else str(row["amount"])}
-            for row in self.warehouse.spark.read.schema(schema).parquet(path).groupBy(*keys).agg(
-                F.count("*").alias("n"), digest.alias("digest"),
-                (F.lit(None) if amount is None else F.sum(amount)).cast("decimal(38,2)").alias("amount")).collect()}
+        found = self._write(name, rows, schema, keys, amount)
         old = self.state["tables"].get(name)
         if old and old["schema"] == json.loads(schema.json()):
             kept = {part: old["parts"][part] for part, new in found.items()
                     if {**old["parts"].get(part, {}), "load": self.id} == new}
-            own = Folder(self.warehouse.spark, path)
+            own = Folder(self.warehouse.spark, self._path(name))
             for folder in [""] if len(kept) == len(found) else [f"{MONTH}={part}" for part in kept]:
                 own.delete(folder)
             found |= kept
-        self.state["tables"][name] = {"schema": json.loads(schema.json()), "parts": found, "amount": amount is not None}
+        self._set(name, schema, found, by_month, amount is not None)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table that only grows; each load is a partition."""
+        schema = rows.schema.add("load_timestamp", T.TimestampNTZType())
+        found = self._write(name, rows, schema, [], None)
+        old = self.state["tables"].get(name, {"parts": {}})["parts"]
+        self._set(name, schema, {**old, self.id: found[WHOLE]}, False, False)
+
+    def _set(self, name: str, schema: T.StructType, parts: dict, by_month: bool, has_amount: bool) -> None:
+        self.state["tables"][name] = {"schema": json.loads(schema.json()), "parts": parts, "by_month": by_month,
+                                      "amount": has_amount}
+
+    def _path(self, name: str) -> str:
+        return f"{self.warehouse.root}/{name}/load={self.id}"
+
+    def _write(self, name: str, rows: DataFrame, schema: T.StructType, keys: list[str], amount: Column | None) -> dict:
+        """Write rows to this load's folder; returns what each partition holds."""
+        path = self._path(name)
+        rows.withColumn("load_timestamp", F.localtimestamp()).write.partitionBy(*keys).parquet(path)
+        # Maps can't be hashed, but their JSON text can.
+        hashed = [F.to_json(f.name) if "map" in f.dataType.simpleString() else F.col(f.name) for f in rows.schema.fields]
+        digest = F.sum(F.xxhash64(*hashed).cast("decimal(20,0)"))
+        return {
+            str(row[MONTH]) if keys else WHOLE: {"load": self.id, "rows": row["n"], "digest": str(row["digest"]),
+                                                 "amount": None if row["amount"] is None else str(row["amount"])}
+            for row in self.warehouse.spark.read.schema(schema).parquet(path).groupBy(*keys).agg(
+                F.count("*").alias("n"), digest.alias("digest"),
+                (F.lit(None) if amount is None else F.sum(amount)).cast("decimal(38,2)").alias("amount")).collect()}
 
     def table(self, name: str) -> DataFrame:
         """A table as this load leaves it."""
