@@ -1,7 +1,7 @@
 """Static dimensions: calendar days, minutes of the day, placeholder members.
 
-The calendar covers a configurable range, widened to every sale and payment
-date found in the feeds, so facts always find their day.
+The calendar covers a configurable range of days. Facts outside it still get their
+calendar parts, which follow from the date key itself.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import EARLIEST, OPEN_END, POS_TIME_FORMAT, date_key, parse_ts
-from tavola.sources.tables import Tables
+from tavola.functions.columns import EARLIEST, OPEN_END, date_key
 
 DEFAULT_START = "2010-01-01"
 DEFAULT_END = "2030-12-31"
@@ -70,22 +69,6 @@ def time_dimension(spark: SparkSession) -> DataFrame:
         (F.col("id") % 60).cast("int").alias("minute"))
 
 
-def covering_time_dimension(spark: SparkSession, t: Tables) -> DataFrame:
-    """The minute dimension, checked against every sale and payment minute.
-
-    A minute found in the feeds that is not in 0..1439 would be an error; the
-    union keeps any such value visible instead of silently dropping facts.
-    """
-    lines = t.pos_order_lines.select(parse_ts("order_time", POS_TIME_FORMAT).alias("ts"))
-    pays = t.pos_payments.select(parse_ts("paid_time", POS_TIME_FORMAT).alias("ts"))
-    seen = (lines.unionByName(pays).filter(F.col("ts").isNotNull())
-            .select((F.hour("ts") * 60 + F.minute("ts")).cast("int").alias("dim_time_id"))
-            .distinct()
-            .select("dim_time_id", (F.col("dim_time_id") / 60).cast("int").alias("hour"),
-                    (F.col("dim_time_id") % 60).cast("int").alias("minute")))
-    return time_dimension(spark).unionByName(seen).distinct()
-
-
 # Placeholder members each dimension carries: (dimension, member_id, natural_key, label).
 SPECIAL_MEMBERS = [
     ("prod_menus", -404, "-1", "Unknown Menu"),
@@ -157,7 +140,7 @@ def date_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return covering_time_dimension(spark, Tables(spark, data_dir))
+    return time_dimension(spark)
 
 
 def special_members_job(spark: SparkSession, data_dir: str) -> DataFrame:

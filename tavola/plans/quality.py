@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.operators.validation import dangling, duplicate_keys
+from tavola.operators.validation import dangling, duplicate_keys, failed_rules, key_text
 from tavola.sources.tables import Tables
 
 
-def _ts(c: str):
-    return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-
-
 def check_unique_keys(t: Tables) -> DataFrame:
     """Key values that occur more than once in each keyed table or feed."""
     checks = [
@@ -25,9 +24,9 @@ def check_unique_keys(t: Tables) -> DataFrame:
         (t.selection_options, "selection_options", [F.col("selg_id"), F.col("sel_id")]),
         (t.change_feed, "change_feed", [F.col("file_name"), F.col("line_no")]),
         (t.pos_order_lines, "pos_order_lines",
-         [F.col("session_key"), F.col("order_time"), F.col("line_key"), _ts("snapshot_at")]),
+         [F.col("session_key"), F.col("order_time"), F.col("line_key"), F.col("snapshot_at")]),
         (t.pos_payments, "pos_payments",
-         [F.col("session_key"), F.col("paid_time"), _ts("snapshot_at")]),
+         [F.col("session_key"), F.col("paid_time"), F.col("snapshot_at")]),
     ]
     out = None
     for df, name, key in checks:
@@ -97,6 +96,53 @@ def check_references(t: Tables) -> DataFrame:
     return out
 
 
+def _text_rules(names: list[str], descriptions: list[str], filled: list[Column]) -> list[tuple[str, Column]]:
+    """Required texts are filled, and no text is too long."""
+    limits = {**dict.fromkeys(names, 50), "subtitle": 200, **dict.fromkeys(descriptions, 1000)}
+    fits = [F.coalesce(F.length(name) <= limits[name], F.lit(True)) for name in [*names, *descriptions]]
+    return [("not_null", reduce(and_, [F.coalesce(text, F.lit("")) != "" for text in filled], F.lit(True))),
+            ("length", reduce(and_, fits, F.lit(True)))]
+
+
+def check_catalog_rows(t: Tables) -> DataFrame:
+    """Stored catalog rows that break the catalog's rules, each with all the rules it breaks."""
+    components = (t.nested_categories.join(t.menus.where("weighted").select("menu_id"), "menu_id", "left_semi")
+                  .select("cat_id", F.lit(True).alias("component")))
+    bundles = t.menus.select(F.explode("bundles.item_id").alias("item_id")).distinct().withColumn("bundle", F.lit(True))
+    prices = t.item_prices.select("item_id", "price").distinct().groupBy("item_id").agg(F.count("*").alias("prices"))
+    items = (t.catalog_items.join(components, "cat_id", "left").join(bundles, "item_id", "left")
+             .join(prices, "item_id", "left").withColumn("prices", F.coalesce("prices", F.lit(0))))
+
+    def long_enough(name: str) -> Column:
+        return F.coalesce(F.length(F.nullif(F.col(name), F.lit(""))) >= 3, F.lit(True))
+
+    checks = [
+        (t.menus, "menus", [F.col("menu_id")], [
+            *_text_rules(["name", "mt_name"], ["description"], [F.col("name")]),
+            ("weight", ~F.exists("bundles", lambda bundle: F.coalesce(bundle["weight"] <= 0, F.lit(False))))]),
+        (t.nested_categories, "nested_categories", [F.col("cat_id")], [
+            *_text_rules(["name"], ["description"], [F.col("name")]),
+            ("bounds", F.col("lft") < F.col("rgt")), ("weight", F.col("weight") >= 0)]),
+        (items, "catalog_items", [F.col("item_id")], [
+            *_text_rules(["name", "subtitle"], ["description"], [F.col("name")]),
+            ("allergens", F.col("allergenes").between(0, 16383)),
+            ("role_price", (F.col("component").isNull() | (F.col("prices") == 0))
+             & (F.col("bundle").isNull() | (F.col("prices") == 1)))]),
+        (t.item_prices, "item_prices", [F.col("item_id"), F.col("price").cast("decimal(10,2)")], [
+            *_text_rules(["price_name"], [], []), ("price", F.col("price") >= 0)]),
+        (t.selection_options, "selection_options", [F.col("selg_id"), F.col("sel_id")], [
+            *_text_rules(["selg_name", "sel_name"], ["sel_description"], [
+                F.col("selg_name"), F.when(F.col("sel_id").isNull(), "-").otherwise(F.col("sel_name"))]),
+            ("short_name", long_enough("selg_name") & long_enough("sel_name"))]),
+    ]
+    parts = [rows.select(F.lit(table).alias("tbl"), key_text(*key).alias("row_key"), failed_rules(rules).alias("failed"))
+             for rows, table, key, rules in checks]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where(F.size("failed") > 0).distinct()
+
+
 def sample_one_per_group(items: DataFrame, seed: int = 42) -> DataFrame:
     """One item per category, chosen by a seeded hash of the item id.
 
@@ -113,6 +159,10 @@ def check_unique_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_unique_keys(Tables(spark, data_dir))
 
 
+def check_catalog_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_catalog_rows(Tables(spark, data_dir))
+
+
 def check_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_references(Tables(spark, data_dir))
 
