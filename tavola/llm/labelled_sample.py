@@ -13,18 +13,19 @@ def held_out() -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit: int,
-                    max_chars: int = 100_000) -> pd.DataFrame:
-    """About ``limit`` labelled texts outside the held-out third: ``text``, ``lang``, ``label``.
+                    max_chars: int = 25_000) -> pd.DataFrame:
+    """Up to ``limit`` labelled texts outside the held-out third: ``text``, ``lang``, ``label``.
 
-    Chosen by a hash of doc_id, so every run and any number of executors give
-    the same sample, in the same order. Texts over ``max_chars`` are not learned
-    from, which bounds what the driver receives; they are scored like all others.
-    Rows without an id, a text or a label are left out.
+    They are the ones with the smallest hashes of doc_id, so every run and any number of
+    executors give the same sample, in the same order, however many labels there are. Texts
+    over ``max_chars`` are not learned from, so the driver receives at most ``limit`` times
+    that; they are scored like all others. Of several texts under one id the first in order
+    counts. Rows without an id, a text or a label are left out; without any the sample is empty.
     """
-    usable = labels.where(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).alias("label"))
-    share = min(1.0, limit / max(usable.count(), 1))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = usable.where(draw < round(share * 1_000_000)).limit(2 * limit).dropDuplicates(["doc_id"])
+    usable = labels.where(F.col(label).isin(0, 1) & ~held_out() & F.col("doc_id").isNotNull())
+    chosen = (usable.select("doc_id", F.col(label).alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit).dropDuplicates(["doc_id"]))
     texts = documents.select("doc_id", "text", "lang").where(F.length("text") <= max_chars)
-    return (texts.join(F.broadcast(chosen), "doc_id").toPandas()
-            .sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True))
+    return (texts.join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min(F.struct("text", "lang", "label")).alias("row")).select("doc_id", "row.*")
+            .toPandas().sort_values("doc_id").reset_index(drop=True))

@@ -90,7 +90,8 @@ class ToxicityModel:
         """Train with AdaGrad, one document at a time, then set a threshold per language.
 
         Four fifths of the documents train the network; the last fifth, which it has not seen,
-        sets the thresholds.
+        sets the thresholds. Without both kinds of labels nothing tells toxic texts from
+        others, and no text counts as toxic.
         """
         documents = [words for text in texts for words, _ in word_buckets([text])]
         labels = np.asarray(list(labels), dtype=np.float32)
@@ -108,6 +109,8 @@ class ToxicityModel:
             for i in rng.permutation(seen):
                 self._step(documents[i], labels[i], rate, memory)
         self._calibrate([buckets[i] for i in unseen], labels[unseen])
+        if len(np.unique(labels)) < 2:
+            self.output[:], self.bias = 0, np.float32(-10)
         return self
 
     def _step(self, words: np.ndarray, label: float, rate: float, memory: list[np.ndarray]) -> None:
@@ -199,7 +202,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_
     """Learn from about ``limit`` labelled documents (``labels``: doc_id, toxic 0 or 1).
 
     ``lang`` only groups the sample while it is learned from; when texts are scored,
-    their language is told by their words.
+    their language is told by their words. Without labels of both kinds no text is toxic.
     """
     sample = labelled_sample(documents, labels, "toxic", limit)
     return ToxicityModel().fit(sample["text"], sample["label"], sample["lang"])
