@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tavola.session import ensure_checkpoint_dir
+from tavola.llm.inputs import read_corpus_table
+from tavola.session import written
 
 # Header fields of a 304 response that replace the stored ones.
 PERMITTED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -26,81 +27,94 @@ def canonical_url(url: Column) -> Column:
     return F.when(host == "", url).otherwise(F.concat(host, path, F.when(query == "", "").otherwise(F.concat(F.lit("?"), query))))
 
 
-def _lower_names(headers: Column) -> Column:
-    """Header names in lower case; the first of several spellings counts. Null gives no headers."""
-    entries = F.coalesce(F.map_entries(headers), F.array().cast("array<struct<key:string,value:string>>"))
-    names = F.array_distinct(F.transform(entries, lambda entry: F.lower(entry["key"])))
+def header_values(captures: DataFrame) -> Column:
+    """Trimmed header values by name in lower case; of a repeated header the first that is not empty.
+
+    ``headers`` is a map or a list of (name, value). Null gives no headers.
+    """
+    if captures.schema["headers"].dataType.typeName() == "map":
+        pairs = F.transform(F.map_entries("headers"), lambda h: F.struct(h["key"].alias("name"), h["value"].alias("value")))
+    else:
+        pairs = F.col("headers")
+    clean = F.transform(pairs, lambda h: F.struct(F.lower(F.trim(h["name"])).alias("name"), F.trim(h["value"]).alias("value")))
+    filled = F.coalesce(F.filter(clean, lambda h: h["name"].isNotNull() & F.coalesce(h["value"] != "", F.lit(False))),
+                        F.array().cast("array<struct<name:string,value:string>>"))
+    names = F.array_distinct(F.transform(filled, lambda h: h["name"]))
     return F.map_from_arrays(names, F.transform(
-        names, lambda name: F.get(F.filter(entries, lambda entry: F.lower(entry["key"]) == name), F.lit(0))["value"]))
+        names, lambda name: F.get(F.filter(filled, lambda h: h["name"] == name), F.lit(0))["value"]))
 
 
-def _latest_earlier(captures: DataFrame) -> DataFrame:
-    """For each page and time of a revisit, the latest full response before it.
+def _latest_earlier(events: DataFrame) -> DataFrame:
+    """Add ``source_id`` to each event: the latest ``response_id`` before it with the same ``page`` and ``validator``.
 
-    Takes ``page``, ``at`` (microseconds), ``response_id`` (null for revisits). Time is
-    cut into spans with about equally many captures. The last response of each span is carried
-    into the later ones, so even a page with a third of all captures is spread over tasks.
+    Events follow each other by ``at`` and ``record_id``. Time is cut into spans with about
+    equally many events. The last response of each span is carried into the later ones, so even a
+    page with a third of all captures is spread over tasks.
     """
-    events = captures.groupBy("page", "at").agg(F.max("response_id").alias("response_id"),
-                                                F.max(F.col("response_id").isNull()).alias("asked")).checkpoint()
+    events = written(events, "revisit-events")
     shares = [i / TIME_SPANS for i in range(1, TIME_SPANS)]
     bounds = sorted(set(events.agg(F.percentile_approx("at", shares)).first()[0] or []))
     span = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda bound: bound <= F.col("at")))
-    events = events.withColumn("span", span)
+    events, of = events.withColumn("span", span), ["page", "validator"]
     within = F.last("response_id", ignorenulls=True).over(
-        Window.partitionBy("page", "span").orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
+        Window.partitionBy(*of, "span").orderBy("at", "record_id").rowsBetween(Window.unboundedPreceding, -1))
     carried = F.last("last_id", ignorenulls=True).over(
-        Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
-    spans = (events.groupBy("page", "span").agg(F.max_by("response_id", F.when(F.col("response_id").isNotNull(), F.col("at")))
-                                                .alias("last_id"))
-             .select("page", "span", carried.alias("carried")))
-    return (events.withColumn("within", within).where("asked").join(spans, ["page", "span"])
-            .select("page", "at", F.coalesce("within", "carried").alias("response_id")))
-
-
-def _same_validator(headers: Column, stored: Column) -> Column:
-    """True or false as the first validator that both sides have agrees; null if there is none."""
-    tag = [F.regexp_replace(side["etag"], "^W/", "") for side in (headers, stored)]
-    return F.coalesce(tag[0] == tag[1], headers["last-modified"] == stored["last-modified"])
+        Window.partitionBy(*of).orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    latest = F.max_by("response_id", F.when(F.col("response_id").isNotNull(), F.struct("at", "record_id")))
+    spans = events.groupBy(*of, "span").agg(latest.alias("last_id")).select(*of, "span", carried.alias("carried"))
+    return (events.withColumn("within", within).where("revisit IS NOT NULL").join(spans, [*of, "span"])
+            .withColumn("source_id", F.coalesce("within", "carried")))
 
 
-def resolve_revisits(captures: DataFrame) -> DataFrame:
+def resolve_revisits(captures: DataFrame, page: Column | None = None) -> DataFrame:
     """Find the content that each not-modified capture stands for.
 
-    ``captures`` has ``record_id``, ``url``, ``fetched_at`` (timestamp), ``status``,
-    ``headers`` (map) and ``payload``; other columns are ignored. Rows with status 304 are revisits, rows with
-    status 200 are full responses, and others take no part. Returns one row per revisit:
-    ``record_id``, ``url``, ``fetched_at``, ``response_id``, ``outcome``, ``headers`` and ``payload``.
-
-    A revisit belongs to the latest full response of the same canonical URL that was fetched
-    earlier; of several at one instant, the highest record_id. Outcomes:
-    ``resolved`` has the response's payload and headers, updated by the permitted ones
-    of the revisit; ``changed`` means that ETag or Last-Modified differ;
-    ``unchecked`` that there is none to compare; ``no_response`` that nothing was fetched
-    earlier, or that URL or time are null. Only resolved rows have a payload.
+    ``captures`` has ``record_id``, ``url``, ``fetched_at``, ``status``, ``headers`` (a list of names
+    and values, or a map) and ``payload``; other columns are ignored. Rows with status 304 are
+    revisits, rows with status 200 are full responses, and others take no part. Returns one row
+    per revisit, repeated ones included: ``record_id``, ``url``, ``fetched_at``, ``source_id``,
+    ``headers`` and ``payload``.
+
+    A revisit stands for the latest earlier response of its ``page`` (the canonical URL, if not
+    given) with the same ETag; if it has no ETag, with the same Last-Modified; if it has neither,
+    for the latest of all. At one instant, the smaller record_id is earlier. The headers are those
+    of the response, updated by the permitted ones of the revisit. Without such a response, or
+    without page or time, ``source_id`` and ``payload`` are null and the headers the revisit's own.
     """
-    ensure_checkpoint_dir(captures.sparkSession)
-    known = captures.select("record_id", "url", "fetched_at", "status", _lower_names(F.col("headers")).alias("headers"),
-                            "payload", canonical_url(F.col("url")).alias("page"),
-                            F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("at"))
-    full = F.col("status") == 200
-    found = _latest_earlier(known.where((full | (F.col("status") == 304)) & F.col("page").isNotNull() & F.col("at").isNotNull())
-                            .select("page", "at", F.when(full, F.col("record_id")).alias("response_id")))
-    responses = known.where(full & F.col("record_id").isNotNull()).select(
-        F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("payload").alias("content"),
-        F.lit(0).cast("long").alias("spread"))
-    revisits = known.where("status = 304").drop("payload")
+    page = canonical_url(F.col("url")) if page is None else page
+    known = captures.where("status IN (200, 304)").select(
+        "record_id", "url", "fetched_at", "status", header_values(captures).alias("headers"), page.alias("page"),
+        F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("at"))
+    tag = F.concat(F.lit("etag "), F.regexp_replace(F.col("headers")["etag"], "^W/", ""))
+    date = F.concat(F.lit("date "), F.col("headers")["last-modified"])
+    validators = F.when(F.col("status") == 200, F.array_compact(F.array(F.lit(""), tag, date))).otherwise(
+        F.array(F.coalesce(tag, date, F.lit(""))))
+    events = known.select(
+        "page", "at", "record_id", F.explode(validators).alias("validator"),
+        F.when(F.col("status") == 200, F.col("record_id")).alias("response_id"),
+        F.when(F.col("status") == 304, F.struct("url", "fetched_at", "headers")).alias("revisit"))
+    placed = F.col("page").isNotNull() & F.col("at").isNotNull()
+    found = _latest_earlier(events.where(placed)).select("record_id", "revisit", "source_id").unionByName(
+        events.where(~placed & F.col("revisit").isNotNull()).select(
+            "record_id", "revisit", F.lit(None).cast(known.schema["record_id"].dataType).alias("source_id")))
+    responses = captures.where((F.col("status") == 200) & F.col("record_id").isNotNull()).select(
+        F.col("record_id").alias("source_id"), header_values(captures).alias("stored"), "payload",
+        F.lit(0).cast("long").alias("spread")).dropDuplicates(["source_id"])
     # Revisits without a response match nothing; the second key keeps them from meeting in one task.
-    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id")).otherwise(0)
-    joined = (revisits.join(found, ["page", "at"], "left").withColumn("spread", spread)
-              .join(responses.dropDuplicates(["response_id"]), ["response_id", "spread"], "left"))
-    same = _same_validator(F.col("headers"), F.col("stored"))
-    outcome = (F.when(F.col("stored").isNull(), "no_response").when(same, "resolved")
-               .when(~same, "changed").otherwise("unchecked"))
-    permitted = F.map_filter("headers", lambda name, _: name.isin(*PERMITTED_HEADERS))
+    spread = F.when(F.col("source_id").isNull(), F.xxhash64("record_id")).otherwise(0)
+    own = F.col("revisit.headers")
+    permitted = F.map_filter(own, lambda name, _: name.isin(*PERMITTED_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda name, _: ~F.map_contains_key(permitted, name)), permitted)
-    resolved = F.col("outcome") == "resolved"
-    return joined.withColumn("outcome", outcome).select(
-        "record_id", "url", "fetched_at", "response_id", "outcome",
-        F.when(resolved, merged).otherwise(F.col("headers")).alias("headers"),
-        F.when(resolved, F.col("content")).alias("payload"))
+    return found.withColumn("spread", spread).join(responses, ["source_id", "spread"], "left").select(
+        "record_id", "revisit.url", "revisit.fetched_at", "source_id", F.coalesce(merged, own).alias("headers"), "payload")
+
+
+def resolved_revisits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content of every not-modified crawl record, from an earlier response of exactly its URL."""
+    return resolve_revisits(read_corpus_table(spark, data_dir, "crawl_records"), F.col("url")).drop("headers")
+
+
+def merged_revisits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content and merged headers of every not-modified crawl record, from its canonical URL."""
+    found = resolve_revisits(read_corpus_table(spark, data_dir, "crawl_records"))
+    return found.select("record_id", "url", "fetched_at", "source_id", "payload", "headers")

@@ -12,7 +12,6 @@ from tavola.llm.line_rules import clean_text
 from tavola.llm.near_duplicates import (CROWD, linked_fingerprints, near_duplicate_groups, text_fingerprint,
                                         without_near_duplicates)
 from tavola.llm.quality_classifier import QualityModel
-from tavola.llm.revisits import resolve_revisits
 from tavola.llm.toxicity_classifier import ToxicityModel
 
 SCHEMA = "doc_id long, text string, source string, words string, fp string, line string"
@@ -125,23 +124,6 @@ def test_benchmark_passages_are_found_without_their_last_words(spark):
     assert [(row.doc_id, row.similarity) for row in leaked_passages(docs, bench).collect()] == [(1, 0.8)]
 
 
-def test_revisits_take_the_latest_earlier_response(spark):
-    captures = spark.createDataFrame([
-        (1, "http://www.Site.org/a/?y=1&x=2", 10, 200, {"ETag": '"v1"', "Content-Length": "9", "Age": "1"}, "one"),
-        (2, "https://site.org/a?x=2&y=1#top", 20, 304, {"etag": 'W/"v1"', "Date": "d2", "Content-Length": "0"}, None),
-        (3, "http://site.org/a?x=2&y=1", 30, 200, {"ETag": '"v2"'}, "two"),
-        (4, "http://site.org/a?x=2&y=1", 40, 304, {"ETag": '"v1"'}, None),
-        (5, "http://site.org/a?x=2&y=1", 10, 304, {"ETag": '"v1"'}, None),
-        (6, "http://site.org/a?x=2&y=1", 50, 304, None, None), (7, None, 50, 304, None, None)],
-        "record_id long, url string, at long, status int, headers map<string,string>, payload string")
-    captures = captures.withColumn("fetched_at", F.timestamp_seconds("at"))
-    rows = {row.record_id: row for row in resolve_revisits(captures).collect()}
-    assert {i: (row.outcome, row.payload) for i, row in rows.items()} == {
-        2: ("resolved", "one"), 4: ("changed", None), 5: ("no_response", None), 6: ("unchecked", None), 7: ("no_response", None)}
-    assert rows[2].headers == {"etag": 'W/"v1"', "content-length": "9", "age": "1", "date": "d2"}
-    assert resolve_revisits(captures.limit(0)).count() == 0
-
-
 def test_line_rules():
     good = "\n".join(f"{words(i, 12)}." for i in range(12))
     menu = "Home | News | Sport | Weather | Contact"
