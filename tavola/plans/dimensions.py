@@ -707,45 +707,3 @@ def current_extras_at_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_selections_at_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_instant(scd2_selections_job(spark, data_dir))
-
-
-
-# Dimensions refreshed member by member: (change selector, member columns, rules).
-MEMBER_REFRESHED = {
-    "items": (lambda acc: _item_changes(acc, "PROD_ITEMS"), ITEM_MEMBER, ITEM_SPEC),
-    "custom_items": (lambda acc: _item_changes(acc, "PROD_CUSTOM_ITEMS"), ITEM_MEMBER,
-                     CUSTOM_ITEM_SPEC),
-    "extras": (_extra_changes, EXTRA_MEMBER, EXTRA_SPEC),
-    "employees": (_employee_changes, EMPLOYEE_MEMBER, EMPLOYEE_SPEC),
-}
-# Catalog-sized dimensions with partial keys or parents: refolded in full.
-REFOLDED = ("menus", "categories", "selections")
-
-
-def refresh_histories(accepted: DataFrame, new: DataFrame,
-                      previous: dict[str, DataFrame] | None) -> Histories:
-    """Histories after a batch of ``new`` accepted changes (``accepted`` holds all).
-
-    Items, components, add-ons and employees are refreshed member by member:
-    only members the new changes name are refolded, from all their changes;
-    the others keep their stored rows (``previous``). Menus, categories and
-    options are catalog-sized and depend on each other through partial keys
-    and parents, so they are refolded in full.
-    """
-    full = build_histories(accepted, REFOLDED)
-    inputs, touched = {}, {}
-    for name, (select, members, spec) in MEMBER_REFRESHED.items():
-        ids = [n for n, _ in members]
-        changes = select(accepted)
-        if previous is not None and name in previous:
-            touched[name] = select(new).select(*ids).distinct()
-            changes = changes.join(touched[name], ids, "left_semi")
-        inputs[name] = FoldInput(changes, members, spec)
-    folded = fold_together(inputs, write=True)
-    for name, (_, members, _) in MEMBER_REFRESHED.items():
-        ids = [n for n, _ in members]
-        rows = folded[name]
-        if name in touched:
-            rows = previous[name].join(touched[name], ids, "left_anti").unionByName(rows)
-        setattr(full, name, rows)
-    return full

@@ -43,8 +43,7 @@ def current_members(history: DataFrame, key: str) -> DataFrame:
     return history.groupBy(F.col(key).alias("_member")).agg(last).select("last.*")
 
 
-def _put_dimensions(load: Load, tables: Tables, accepted: DataFrame, closed: DataFrame) -> None:
-    histories = dm.build_histories(accepted)
+def _put_dimensions(load: Load, accepted: DataFrame, histories: dm.Histories) -> None:
     start = load.state["settings"].get("history_start")
     for name, typed, table, specials, key, label, member in HISTORIES:
         versions = typed(getattr(histories, name))
@@ -55,29 +54,47 @@ def _put_dimensions(load: Load, tables: Tables, accepted: DataFrame, closed: Dat
             stored = load.table(table).drop("load_timestamp", "load_id")
             load.put(specials, current_members(stored, key))
     load.put("dim_customers", with_special_members(scd1_customers(accepted), "dim_customers", "dim_customers_id", "last_name"))
-    sessions = closed.select(stable_key("session_guid").alias("dim_sessions_id"), *closed.columns)
-    load.put("dim_sessions", with_special_members(sessions, "dim_sessions", "dim_sessions_id"))
-    load.put("dim_payment_methods", payment_methods(tables.spark))
+    load.put("dim_payment_methods", payment_methods(load.warehouse.spark))
+
 
+def month_of(time: str) -> Column:
+    """The month (yyyyMM) of a time as the point of sale writes it; 0 if it is none."""
+    return F.coalesce((date_key(sale_minute(time)) / 100).cast("int"), F.lit(0))
 
-def _month(date_id: Column) -> Column:
-    return (date_id / 100).cast("int")
 
+def _put_facts(load: Load, tables: Tables, snapshots: DataFrame, closed: DataFrame, months: list[int] | None) -> None:
+    def put(name: str, rows: DataFrame, month: Column, amount: Column | None = None) -> None:
+        load.put(name, rows.withColumn("month", month), by_month=True, amount=amount, months=months)
 
-def _put_facts(load: Load, tables: Tables, snapshots: DataFrame, closed: DataFrame) -> None:
     lines = written(fc.resolve_lines(line_deliveries(tables.pos_order_lines), tables.pos_sessions,
                                      load.table("prod_items_history")), "resolved-lines")
-    sales = fc.load_item_sales(lines)
-    load.put("item_sales_fact", sales.withColumn("month", _month(F.col("dim_date_id"))), by_month=True,
-             amount=F.col("quantity_sold") * F.col("price"))
-    details = fc.load_sale_details(lines, load.table("dim_selections"), load.table("prod_custom_items"))
-    load.put("detailed_item_sales_fact", details.withColumn("month", _month(date_key(sale_minute("order_time")))), by_month=True)
+    put("item_sales_fact", fc.load_item_sales(lines), month_of("order_time"), F.col("quantity_sold") * F.col("price"))
+    put("detailed_item_sales_fact", fc.load_sale_details(lines, load.table("dim_selections"), load.table("prod_custom_items")),
+        month_of("order_time"))
+    put("rejected_sales", fc.quarantine_unresolved_sales(lines), month_of("order_time"))
     payments = written(fc.resolve_payments(tables.pos_payments, closed), "resolved-payments")
-    load.put("payment_fact", fc.load_payments(payments).withColumn("month", _month(F.col("dim_date_id"))), by_month=True,
-             amount=F.col("price_paid"))
-    load.put("rejected_sales", fc.quarantine_unresolved_sales(lines))
-    load.put("rejected_payments", fc.quarantine_unmatched_payments(payments))
-    load.put("receipts", fc.load_receipts(lines, payments, snapshots, closed, tables.pos_sessions))
+    put("payment_fact", fc.load_payments(payments), month_of("paid_time"), F.col("price_paid"))
+    put("rejected_payments", fc.quarantine_unmatched_payments(payments), month_of("paid_time"))
+    # Orders and payments have their time in the path; sessions have none.
+    receipts = fc.load_receipts(lines, payments, snapshots, closed, tables.pos_sessions)
+    put("receipts", receipts.withColumn("time", F.regexp_extract("source_path", "^(?:Orders|Payments)/[^/]*/([^/]*)", 1)), month_of("time"))
+
+
+def refresh_warehouse(load: Load, tables: Tables, now: str, dimensions: tuple[DataFrame, dm.Histories] | None = None,
+                      months: list[int] | None = None) -> None:
+    """Write what the feeds in ``tables`` make of the warehouse; the caller commits.
+
+    ``dimensions`` are the accepted changes and their histories, or None if there are no new ones.
+    With ``months``, ``tables`` hold all order lines and payments of these months and no others,
+    and the facts of other months stay.
+    """
+    snapshots = written(latest_session_snapshots(tables.pos_sessions), "sessions")
+    closed = close_sessions(snapshots, now)
+    sessions = closed.select(stable_key("session_guid").alias("dim_sessions_id"), *closed.columns)
+    load.put("dim_sessions", with_special_members(sessions, "dim_sessions", "dim_sessions_id"))
+    if dimensions is not None:
+        _put_dimensions(load, *dimensions)
+    _put_facts(load, tables, snapshots, closed, months)
 
 
 def load_warehouse(tables: Tables, warehouse: Warehouse, now: str = DEFAULT_NOW, history_start: str | None = None) -> None:
@@ -91,11 +108,9 @@ def load_warehouse(tables: Tables, warehouse: Warehouse, now: str = DEFAULT_NOW,
     if history_start:
         load.state["settings"]["history_start"] = history_start
     with intermediate_tables(tables.spark):
-        snapshots = written(latest_session_snapshots(tables.pos_sessions), "sessions")
-        closed = close_sessions(snapshots, now)
         load.put("rejected_changes", quarantine_bad_changes(tables.change_feed))
-        _put_dimensions(load, tables, load_change_files(tables.change_feed), closed)
-        _put_facts(load, tables, snapshots, closed)
+        changes = written(load_change_files(tables.change_feed), "accepted-changes")
+        refresh_warehouse(load, tables, now, (changes, dm.build_histories(changes)))
         load.commit()
 
 

@@ -89,16 +89,16 @@ class Warehouse:
         """A table's valid rows, with the load that wrote each; filters on ``month`` skip the files of other months."""
         known = (state or self.state())["tables"][name]
         schema = T.StructType.fromJson(known["schema"])
-        loads: dict[str, list[str]] = defaultdict(list)
-        for part, found in known["parts"].items():
-            loads[found["load"]].append(part)
+        loads: dict[str, list[int | None]] = defaultdict(list)
+        for part in known["parts"].values():
+            loads[part["load"]].append(part["month"])
         if not loads:
             return self.spark.createDataFrame([], schema.add("load_id", T.StringType()))
         stored = T.StructType([*schema.fields, T.StructField("load", T.StringType())])
         valid = F.lit(False)
-        for load, parts in loads.items():
+        for load, months in loads.items():
             of_load = F.col("load") == load
-            valid |= of_load & F.col(MONTH).isin(list(map(int, parts))) if known["by_month"] else of_load
+            valid |= of_load if months == [None] else of_load & F.col(MONTH).isin(months)
         return self.spark.read.schema(stored).parquet(f"{self.root}/{name}").where(valid).withColumnRenamed("load", "load_id")
 
     def outdated(self) -> list[str]:
@@ -128,51 +128,52 @@ class Load:
         self.warehouse, self.id = warehouse, uuid.uuid4().hex
         self.state = warehouse.state()
 
-    def put(self, name: str, rows: DataFrame, by_month: bool = False, amount: Column | None = None) -> None:
-        """Make ``rows`` the whole content of a table.
+    def put(self, name: str, rows: DataFrame, by_month: bool = False, amount: Column | None = None,
+            months: list[int] | None = None) -> None:
+        """Make ``rows`` the whole content of a table, or of the given ``months`` of it.
 
         With ``by_month``, they have a column ``month`` (yyyyMM) and are stored by it. Only
         partitions whose rows differ from the stored ones get new files; they carry the time and
         id of the load. ``amount`` is summed for the control row.
         """
-        keys = [MONTH] if by_month else []
-        schema = T.StructType([*rows.drop(*keys).schema.fields, T.StructField("load_timestamp", T.TimestampNTZType()),
-                               *(rows.schema[key] for key in keys)])
-        found = self._write(name, rows, schema, keys, amount)
-        old = self.state["tables"].get(name)
-        if old and old["schema"] == json.loads(schema.json()):
+        schema, found = self._write(name, rows, by_month, amount)
+        old = self.state["tables"].get(name, {"schema": None, "parts": {}})
+        if old["schema"] == json.loads(schema.json()):
             kept = {part: old["parts"][part] for part, new in found.items()
                     if {**old["parts"].get(part, {}), "load": self.id} == new}
             own = Folder(self.warehouse.spark, self._path(name))
             for folder in [""] if len(kept) == len(found) else [f"{MONTH}={part}" for part in kept]:
                 own.delete(folder)
             found |= kept
-        self._set(name, schema, found, by_month, amount is not None)
+        others = {part: held for part, held in old["parts"].items() if months is not None and held["month"] not in months}
+        self._set(name, schema, {**others, **found}, amount is not None)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that only grows; each load is a partition."""
-        schema = rows.schema.add("load_timestamp", T.TimestampNTZType())
-        found = self._write(name, rows, schema, [], None)
+    def append(self, name: str, rows: DataFrame, by_month: bool = False) -> None:
+        """Add ``rows`` to a table that only grows."""
+        schema, found = self._write(name, rows, by_month, None)
         old = self.state["tables"].get(name, {"parts": {}})["parts"]
-        self._set(name, schema, {**old, self.id: found[WHOLE]}, False, False)
+        self._set(name, schema, {**old, **{f"{self.id}/{part}": held for part, held in found.items()}}, False)
 
-    def _set(self, name: str, schema: T.StructType, parts: dict, by_month: bool, has_amount: bool) -> None:
-        self.state["tables"][name] = {"schema": json.loads(schema.json()), "parts": parts, "by_month": by_month,
-                                      "amount": has_amount}
+    def _set(self, name: str, schema: T.StructType, parts: dict, has_amount: bool) -> None:
+        self.state["tables"][name] = {"schema": json.loads(schema.json()), "parts": parts, "amount": has_amount}
 
     def _path(self, name: str) -> str:
         return f"{self.warehouse.root}/{name}/load={self.id}"
 
-    def _write(self, name: str, rows: DataFrame, schema: T.StructType, keys: list[str], amount: Column | None) -> dict:
-        """Write rows to this load's folder; returns what each partition holds."""
+    def _write(self, name: str, rows: DataFrame, by_month: bool, amount: Column | None) -> tuple[T.StructType, dict]:
+        """Write rows to this load's folder; returns the stored schema and what each partition holds."""
+        keys = [MONTH] if by_month else []
+        schema = T.StructType([*rows.drop(*keys).schema.fields, T.StructField("load_timestamp", T.TimestampNTZType()),
+                               *(rows.schema[key] for key in keys)])
         path = self._path(name)
         rows.withColumn("load_timestamp", F.localtimestamp()).write.partitionBy(*keys).parquet(path)
         # Maps can't be hashed, but their JSON text can.
         hashed = [F.to_json(f.name) if "map" in f.dataType.simpleString() else F.col(f.name) for f in rows.schema.fields]
         digest = F.sum(F.xxhash64(*hashed).cast("decimal(20,0)"))
-        return {
-            str(row[MONTH]) if keys else WHOLE: {"load": self.id, "rows": row["n"], "digest": str(row["digest"]),
-                                                 "amount": None if row["amount"] is None else str(row["amount"])}
+        return schema, {
+            str(row[MONTH]) if by_month else WHOLE: {
+                "load": self.id, "month": row[MONTH] if by_month else None, "rows": row["n"], "digest": str(row["digest"]),
+                "amount": None if row["amount"] is None else str(row["amount"])}
             for row in self.warehouse.spark.read.schema(schema).parquet(path).groupBy(*keys).agg(
                 F.count("*").alias("n"), digest.alias("digest"),
                 (F.lit(None) if amount is None else F.sum(amount)).cast("decimal(38,2)").alias("amount")).collect()}

@@ -1,45 +1,34 @@
 """Continuous loading of change files and the point-of-sale feed.
 
 One streaming query reads four landing folders (change files and the POS
-sessions, order lines and payments subtrees) as a single union stream, so a
-tick always sees the change lines and the POS deliveries that arrived
-together, and applies the changes before that tick's facts. Each tick
-(``foreachBatch``):
-
-1. appends the tick's raw change lines and deliveries to the state folder;
-2. refreshes the dimension histories: members named by the tick's changes are
-   refolded from all their changes, the others keep their stored rows
-   (catalog-sized menus, categories and options are refolded in full);
-3. reloads the sessions that changed in this tick, together with every open
-   session (the sweep), and resolves their lines and payments;
-4. appends only facts whose ids are not loaded yet (checked against the
-   months the tick touches; facts are partitioned by month), so a replayed
-   tick or a restart adds nothing, and a line that did not resolve is retried
-   the next time its session changes.
-
-Progress is kept in the checkpoint; the state folder holds plain Parquet
-tables. Nothing is collected to the driver.
+sessions, order lines and payments) as a single stream, so a tick always sees
+the changes and the deliveries that arrived together, and applies the changes
+before that tick's facts. Each tick (``foreachBatch``) stores its rows, refreshes the
+warehouse tables and commits both at once, with its number. A tick that is
+repeated after a stop finds its number and does nothing.
+
+A tick reads the order lines and payments of the months that it touches: those of
+its own rows and of sessions that may have expired since, and with changes of
+dimensions also all months since the earliest of them. Their facts are those of a
+batch load, so it does not matter how the input is split into ticks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tavola.functions.columns import session_guid
 from tavola.plans import dimensions as dm
-from tavola.plans.changes import load_change_files
-from tavola.plans.facts import (LINE_KEY, PAYMENT_KEY, load_item_sales, load_payments,
-                                load_sale_details, resolve_lines, resolve_payments)
-from tavola.plans.sessions import close_sessions, latest_session_snapshots, line_deliveries
+from tavola.plans.changes import load_change_files, quarantine_bad_changes
+from tavola.plans.warehouse_load import month_of, refresh_warehouse
+from tavola.session import intermediate_tables, scratch_path, written
 from tavola.sources.tables import SCHEMAS
+from tavola.sources.warehouse import Load, Warehouse
 
 KINDS = ["change_feed", "pos_sessions", "pos_order_lines", "pos_payments"]
 TICK = "30 seconds"
@@ -84,191 +73,117 @@ def _typed(batch: DataFrame, kind: str) -> DataFrame:
     return batch.filter(F.col("kind") == kind).select(*names)
 
 
-@dataclass
-class StatePaths:
-    root: str
+# The time by which each kind of delivery is stored.
+TIMES = {"pos_sessions": "created", "pos_order_lines": "order_time", "pos_payments": "paid_time"}
+EARLIEST = "1900-01-01 00:00:00"
 
-    def table(self, name: str) -> str:
-        return os.path.join(self.root, name)
 
+class StoredFeeds:
+    """All that a load has stored of each feed; of lines and payments, only those of ``months`` if given."""
 
-class PosFeedLoader:
-    """The per-tick work of the POS stream (``foreachBatch`` callback)."""
+    def __init__(self, load: Load, months: list[int] | None):
+        self.spark, self._load, self._months = load.warehouse.spark, load, months
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.paths = StatePaths(state_dir)
+    def __getattr__(self, kind: str) -> DataFrame:
+        if kind not in KINDS:
+            raise AttributeError(kind)
+        if f"raw_{kind}" not in self._load.state["tables"]:
+            return self.spark.createDataFrame([], SCHEMAS[kind])
+        rows = self._load.table(f"raw_{kind}")
+        if self._months is not None and kind in ("pos_order_lines", "pos_payments"):
+            rows = rows.where(F.col("month").isin(self._months))
+        return rows.select(*SCHEMAS[kind].fieldNames())
 
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.paths.table(name))
-        except AnalysisException:
-            return None
 
-    def _read_raw(self, kind: str, batch_id: int) -> DataFrame:
-        """Everything of ``kind`` delivered up to and including tick ``batch_id``."""
-        df = self._read(f"raw/{kind}")
-        if df is None:
-            return self.spark.createDataFrame([], SCHEMAS[kind])
-        return df.filter(F.col("batch") <= batch_id).select(*SCHEMAS[kind].fieldNames())
+class PosFeedLoader:
+    """The per-tick work of the POS stream (``foreachBatch`` callback)."""
 
-    def _read_raw_tick(self, kind: str, batch_id: int) -> DataFrame:
-        """What arrived of ``kind`` in tick ``batch_id`` alone."""
-        df = self._read(f"raw/{kind}")
-        if df is None:
-            return self.spark.createDataFrame([], SCHEMAS[kind])
-        return df.filter(F.col("batch") == batch_id).select(*SCHEMAS[kind].fieldNames())
-
-    def _previous_histories(self, batch_id: int) -> dict[str, DataFrame] | None:
-        """The member-refreshed histories stored by the latest earlier tick."""
-        out = {}
-        for name in dm.MEMBER_REFRESHED:
-            df = self._read(f"dims/{name}")
-            if df is None:
-                return None
-            last = df.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-            if last is None:
-                return None
-            out[name] = df.filter(F.col("batch") == last).drop("batch")
-        return out
-
-    def _append_new(self, df: DataFrame, name: str, key: list[str], batch_id: int) -> None:
-        """Append rows whose key is not stored yet (idempotent under replays)."""
-        existing = self._read(name)
-        new = df if existing is None else df.join(existing.select(*key), key, "left_anti")
-        (new.withColumn("load_batch", F.lit(batch_id))
-         .withColumn("load_timestamp", F.localtimestamp())
-         .write.mode("append").parquet(self.paths.table(name)))
-
-    def _append_new_facts(self, df: DataFrame, name: str, key: list[str],
-                          batch_id: int) -> None:
-        """Append facts whose key is not stored yet, partitioned by month (yyyyMM).
-
-        Only the months this tick touches are read back for the check, so the
-        cost of a tick follows the tick, not the size of the fact table.
-        """
-        df = df.persist()
-        try:
-            candidates = df.withColumn("month", (F.col("dim_date_id") / 100).cast("int"))
-            months = [r.month for r in candidates.select("month").distinct().collect()]
-            existing = self._read(name)
-            if existing is not None and months:
-                stored = existing.filter(F.col("month").isin(months)).select("month", *key)
-                candidates = candidates.join(stored, ["month", *key], "left_anti")
-            (candidates.withColumn("load_batch", F.lit(batch_id))
-             .withColumn("load_timestamp", F.localtimestamp())
-             .write.mode("append").partitionBy("month").parquet(self.paths.table(name)))
-        finally:
-            df.unpersist()
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for kind in KINDS:
-                # One folder per tick, overwritten on a replay of the same tick.
-                (_typed(batch, kind).write.mode("overwrite")
-                 .parquet(self.paths.table(f"raw/{kind}/batch={batch_id}")))
-            touched = (_typed(batch, "pos_sessions").select(session_guid().alias("session_guid"))
-                       .unionByName(_typed(batch, "pos_order_lines")
-                                    .select(session_guid().alias("session_guid")))
-                       .unionByName(_typed(batch, "pos_payments")
-                                    .select(session_guid().alias("session_guid")))
-                       .distinct())
-            self._load(touched, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _load(self, touched: DataFrame, batch_id: int) -> None:
-        sessions = self._read_raw("pos_sessions", batch_id)
-        lines_raw = self._read_raw("pos_order_lines", batch_id)
-        pays_raw = self._read_raw("pos_payments", batch_id)
-        accepted = load_change_files(self._read_raw("change_feed", batch_id))
-        new_lines = self._read_raw_tick("change_feed", batch_id)
-        histories = dm.refresh_histories(accepted, load_change_files(new_lines),
-                                         self._previous_histories(batch_id))
-        self._append_new(dm.apply_change_batch(accepted, histories), "applied_changes",
-                         ["file_name", "line_no"], batch_id)
-        items = dm.scd4_items(histories.items)
-        now = sessions.agg(F.max("snapshot_at")).first()[0] or dt.datetime(1900, 1, 1)
-        snapshots = latest_session_snapshots(sessions)
-        closed = close_sessions(snapshots, now.strftime("%Y-%m-%d %H:%M:%S"))
-        # Sessions to (re)load: those that changed now, plus every open one (the sweep).
-        work = touched.unionByName(
-            closed.filter(F.col("session_status") == "O").select("session_guid")).distinct()
-        lines = line_deliveries(lines_raw.withColumn("session_guid", session_guid())
-                                .join(work, "session_guid", "left_semi").drop("session_guid"))
-        resolved = resolve_lines(lines, sessions, items).persist()
-        try:
-            self._append_new_facts(load_item_sales(resolved), "facts/item_sales", LINE_KEY,
-                                   batch_id)
-            details = (load_sale_details(resolved, dm.scd2_selections(histories.selections),
-                                         dm.scd2_custom_items(histories.custom_items))
-                       .join(resolved.select(*LINE_KEY, "dim_date_id"), LINE_KEY))
-            self._append_new_facts(details, "facts/sale_details",
-                                   [*LINE_KEY, "kind", "position"], batch_id)
-            pays = resolve_payments(pays_raw.withColumn("session_guid", session_guid())
-                                    .join(work, "session_guid", "left_semi")
-                                    .drop("session_guid"), closed)
-            self._append_new_facts(load_payments(pays), "facts/payments", PAYMENT_KEY, batch_id)
-            (closed.withColumn("load_batch", F.lit(batch_id)).write.mode("overwrite")
-             .parquet(self.paths.table(f"sessions/batch={batch_id}")))
-            for name in dm.MEMBER_REFRESHED:
-                (getattr(histories, name).write.mode("overwrite")
-                 .parquet(self.paths.table(f"dims/{name}/batch={batch_id}")))
-        finally:
-            resolved.unpersist()
-
-
-def start_pos_feed(spark: SparkSession, landing: dict[str, Landing], state_dir: str,
+        load = Load(self.warehouse)
+        settings = load.state["settings"]
+        if settings.get("tick", -1) >= batch_id:
+            return
+        with intermediate_tables(self.warehouse.spark):
+            batch = written(batch, "tick")
+            tick = {kind: _typed(batch, kind) for kind in KINDS}
+            arrived = {row.kind for row in batch.select("kind").distinct().collect()}
+            for kind in sorted(arrived):
+                rows = tick[kind]
+                load.append(f"raw_{kind}", rows.withColumn("month", month_of(TIMES[kind])) if kind in TIMES else rows,
+                            by_month=kind in TIMES)
+            before = settings.get("now", EARLIEST)
+            latest = tick["pos_sessions"].agg(F.max("snapshot_at")).first()[0]
+            now = max(before, latest.strftime("%Y-%m-%d %H:%M:%S") if latest else before)
+            dimensions = None
+            if "change_feed" in arrived or "prod_items_history" not in load.state["tables"]:
+                dimensions = self._apply_changes(load)
+            if arrived & set(TIMES) or "raw_pos_order_lines" in load.state["tables"]:
+                months = self._touched_months(load, tick, before)
+                refresh_warehouse(load, StoredFeeds(load, months), now, dimensions, months)
+            settings |= {"tick": batch_id, "now": now}
+            load.commit()
+
+    @staticmethod
+    def _apply_changes(load: Load) -> tuple[DataFrame, dm.Histories]:
+        """All accepted changes so far and their histories, after noting what became of each change."""
+        feed = StoredFeeds(load, None).change_feed
+        accepted = written(load_change_files(feed), "accepted-changes")
+        load.put("rejected_changes", quarantine_bad_changes(feed))
+        histories = dm.build_histories(accepted)
+        load.put("applied_changes", dm.apply_change_batch(accepted, histories))
+        return accepted, histories
+
+    @staticmethod
+    def _touched_months(load: Load, tick: dict[str, DataFrame], before: str) -> list[int]:
+        """Months whose facts this tick may change; 0 stands for rows without a valid time."""
+        times = [("pos_sessions", "created"), ("pos_sessions", "expires"), ("pos_order_lines", "order_time"),
+                 ("pos_payments", "paid_time")]
+        own = reduce(DataFrame.union, (tick[kind].select(month_of(time).alias("month")) for kind, time in times))
+        touched = {0, *(row.month for row in own.distinct().collect())}
+        changed = load_change_files(tick["change_feed"]).agg(F.min("change_time")).first()[0]
+        # Sessions that were open at the last tick may have expired since.
+        since = min([dt.datetime.fromisoformat(before) - dt.timedelta(days=1), *([changed] if changed else [])])
+        stored = {part["month"] for kind in TIMES for part in
+                  load.state["tables"].get(f"raw_{kind}", {"parts": {}})["parts"].values()}
+        return sorted(touched | {month for month in stored if month >= since.year * 100 + since.month})
+
+
+def start_pos_feed(spark: SparkSession, landing: dict[str, Landing], warehouse: Warehouse,
                    checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Start the loader: every 30 seconds, or once over what has landed (catch-up)."""
-    loader = PosFeedLoader(spark, state_dir)
     writer = (landing_stream(spark, landing).writeStream
-              .foreachBatch(loader.process)
+              .foreachBatch(PosFeedLoader(warehouse).process)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=TICK)
     return writer.start()
 
 
-def loaded_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(state_dir, "facts/item_sales")).drop("month")
-
-
-def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The session table of the latest tick."""
-    df = spark.read.parquet(os.path.join(state_dir, "sessions"))
-    last = df.agg(F.max("batch")).first()[0]
-    return df.filter(F.col("batch") == last).drop("batch", "load_batch")
-
-
 SALE_COLUMNS = ["session_guid", "order_time", "line_key", "quantity_sold", "price",
                 "dim_date_id", "dim_time_id", "original_item_id", "item_version_from"]
 
 
-def run_catch_up(spark: SparkSession, landing: dict[str, Landing], base: str) -> str:
-    """Process everything that has landed, then stop; returns the state folder.
+def run_catch_up(spark: SparkSession, landing: dict[str, Landing], base: str) -> Warehouse:
+    """Process everything that has landed, then stop; returns the warehouse.
 
     Running it again with the same ``base`` resumes from the checkpoint and
     processes only files that landed since.
     """
-    state = f"{base.rstrip('/')}/state"
-    query = start_pos_feed(spark, landing, state, f"{base.rstrip('/')}/checkpoint",
-                           available_now=True)
-    query.awaitTermination()
-    return state
+    warehouse = Warehouse(spark, f"{base.rstrip('/')}/warehouse")
+    start_pos_feed(spark, landing, warehouse, f"{base.rstrip('/')}/checkpoint", available_now=True).awaitTermination()
+    return warehouse
 
 
 def stream_pos_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the POS feed of ``data_dir`` as a stream and return the loaded sales."""
-    from tavola.session import scratch_path
-    state = run_catch_up(spark, table_landing(data_dir), scratch_path(spark, "pos-feed"))
-    return loaded_sales(spark, state).select(*SALE_COLUMNS)
+    warehouse = run_catch_up(spark, table_landing(data_dir), scratch_path(spark, "pos-feed"))
+    return warehouse.table("item_sales_fact").select(*SALE_COLUMNS)
 
 
 def stream_change_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change files of ``data_dir`` as a stream; return each change's outcome."""
-    from tavola.session import scratch_path
-    state = run_catch_up(spark, table_landing(data_dir, ["change_feed"]),
-                         scratch_path(spark, "change-feed"))
-    return spark.read.parquet(f"{state}/applied_changes").drop("load_batch", "load_timestamp")
+    warehouse = run_catch_up(spark, table_landing(data_dir, ["change_feed"]), scratch_path(spark, "change-feed"))
+    return warehouse.table("applied_changes").drop("load_id", "load_timestamp")

@@ -214,24 +214,6 @@ def test_history_laws_on_sample_feed(spark, sf001):
     assert missing.count() == 0
 
 
-def test_member_refresh_equals_full_rebuild(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from tavola.sources.tables import Tables
-    acc = changes.load_change_files(Tables(spark, sf001).change_feed)
-    cut = acc.approxQuantile("seq", [0.6], 0.0)[0]
-    old = acc.filter(F.col("seq") <= cut)
-    new = acc.filter(F.col("seq") > cut)
-    before = dm.build_histories(old, tuple(dm.MEMBER_REFRESHED))
-    previous = {name: getattr(before, name) for name in dm.MEMBER_REFRESHED}
-    refreshed = dm.refresh_histories(acc, new, previous)
-    rebuilt = dm.build_histories(acc, tuple(dm.MEMBER_REFRESHED))
-    for name in dm.MEMBER_REFRESHED:
-        a, b = getattr(refreshed, name), getattr(rebuilt, name)
-        assert a.count() == b.count()
-        assert a.exceptAll(b).count() == 0, name
-
-
 def test_back_dated_price_variant_ends_where_the_next_one_at_its_price_starts(spark):
     def insert(price, ts, seq):
         return _env("INSERT", "PROD_ITEMS", {"original_item_id": "7", "price": price},

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from tavola.plans import dimensions as dm
 from tavola.plans.changes import load_change_files
 from tavola.plans.facts import load_item_sales, resolve_lines
 from tavola.plans.sessions import line_deliveries
-from tavola.sources.tables import SCHEMAS
+from tavola.plans.warehouse_load import load_warehouse
+from tavola.sources.tables import SCHEMAS, Tables
+from tavola.sources.warehouse import Warehouse
 from tavola.streaming import pos_feed
 
 
@@ -47,7 +50,7 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
                None, None, t(2024, 3, 1, 12, 10, 5))]
     sess2 = [("a-1", "False", "2024-03-01 12:00:00", "2024-03-01 15:00:00", None, None,
               t(2024, 3, 1, 13, 0, 5))]
-    lines2 = [("a-1", "2024-03-01 12:10:00", "0", 7, Decimal("14.50"), 2, "True", "F" * 32,
+    lines2 = [("a-1", "2024-03-01 12:10:00", "0", 7, Decimal("14.50"), 3, "True", "F" * 32,
                None, None, t(2024, 3, 1, 12, 20, 5)),
               ("a-1", "2024-03-01 12:40:00", "0", 7, Decimal("14.50"), 1, None, None,
                None, None, t(2024, 3, 1, 12, 40, 5))]
@@ -59,17 +62,17 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
     _write(spark, [], "pos_payments", land["pos_payments"], "t1")
     landing = {k: pos_feed.Landing(v) for k, v in land.items()}
     base = str(tmp_path / "run")
-    state = pos_feed.run_catch_up(spark, landing, base)
-    first = pos_feed.loaded_sales(spark, state).collect()
-    # Item 8 has no version yet, so its line waits for the session's next change.
-    assert [(r.line_key, r.original_item_id) for r in first] == [("0", 7)]
+    warehouse = pos_feed.run_catch_up(spark, landing, base)
+    # Item 8 has no version yet, so its line waits among the rejects.
+    assert [(r.line_key, r.original_item_id) for r in warehouse.table("item_sales_fact").collect()] == [("0", 7)]
+    assert [(r.line_key, r.reason) for r in warehouse.table("rejected_sales").collect()] == [("1", "unknown_item")]
 
     _write(spark, changes2, "change_feed", land["change_feed"], "t2")
     _write(spark, sess2, "pos_sessions", land["pos_sessions"], "t2")
     _write(spark, lines2, "pos_order_lines", land["pos_order_lines"], "t2")
     _write(spark, pays2, "pos_payments", land["pos_payments"], "t2")
-    state = pos_feed.run_catch_up(spark, landing, base)
-    streamed = pos_feed.loaded_sales(spark, state).select(*pos_feed.SALE_COLUMNS)
+    warehouse = pos_feed.run_catch_up(spark, landing, base)
+    streamed = warehouse.table("item_sales_fact").select(*pos_feed.SALE_COLUMNS)
 
     def read(kind):
         return (spark.read.schema(SCHEMAS[kind]).option("recursiveFileLookup", "true")
@@ -79,14 +82,37 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
     batch = load_item_sales(resolve_lines(line_deliveries(read("pos_order_lines")),
                                           read("pos_sessions"), items))
     batch = batch.select(*pos_feed.SALE_COLUMNS)
-    assert streamed.count() == 3
+    # The second delivery of line 0 corrects its quantity.
+    assert sorted((r.order_time[11:16], r.line_key, r.quantity_sold) for r in streamed.collect()) == [
+        ("12:10", "0", 3), ("12:10", "1", 1), ("12:40", "0", 1)]
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    pays = spark.read.parquet(os.path.join(state, "facts/payments")).collect()
-    assert [(p.paid_time, p.price_paid) for p in pays] == [("2024-03-01 12:59:00",
-                                                             Decimal("46.00"))]
+    assert [(p.paid_time, p.price_paid) for p in warehouse.table("payment_fact").collect()] == [
+        ("2024-03-01 12:59:00", Decimal("46.00"))]
+    assert warehouse.table("rejected_sales").count() == 0
     # A third run with nothing new adds nothing.
-    state = pos_feed.run_catch_up(spark, landing, base)
-    assert pos_feed.loaded_sales(spark, state).count() == 3
-    applied = spark.read.parquet(os.path.join(state, "applied_changes"))
-    assert applied.groupBy("file_name", "line_no").count().filter("count > 1").count() == 0
-    assert applied.filter(F.col("outcome") == "applied").count() == 2
+    number = warehouse.state()["number"]
+    assert pos_feed.run_catch_up(spark, landing, base).state()["number"] == number
+    applied = warehouse.table("applied_changes")
+    assert sorted((r.seq, r.outcome) for r in applied.collect()) == [(1, "applied"), (2, "applied")]
+
+
+def test_months_in_ticks_equal_one_batch_load(spark, sf0001, tmp_path):
+    """The sample feed in two ticks, split by arrival, gives the tables of a batch load; a repeated tick does nothing."""
+    t = Tables(spark, sf0001)
+    now = t.pos_sessions.agg(F.max("snapshot_at")).first()[0].strftime("%Y-%m-%d %H:%M:%S")
+    whole, ticks = Warehouse(spark, str(tmp_path / "whole")), Warehouse(spark, str(tmp_path / "ticks"))
+    load_warehouse(t, whole, now)
+    loader = pos_feed.PosFeedLoader(ticks)
+    late = {"change_feed": "file_name >= 'changes/2023/09'", **dict.fromkeys(pos_feed.TIMES, "snapshot_at >= '2024-11-20'")}
+    for number, rule in enumerate(["NOT ({})", "{}"]):
+        parts = [getattr(t, kind).where(rule.format(late[kind])).withColumn("kind", F.lit(kind)) for kind in pos_feed.KINDS]
+        batch = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        assert all(part.count() for part in parts)
+        loader.process(batch, number)
+    loader.process(batch, 1)
+    assert ticks.state()["number"] == 2
+    for name in ("item_sales_fact", "detailed_item_sales_fact", "payment_fact", "rejected_sales", "rejected_payments",
+                 "receipts", "dim_sessions", "prod_items_history"):
+        got, want = (w.table(name).drop("load_id", "load_timestamp") for w in (ticks, whole))
+        assert got.count() == want.count() > 0, name
+        assert got.exceptAll(want).count() == 0, name
