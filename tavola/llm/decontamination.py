@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from tavola.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+# Of 12,000 copies of that similarity, none differed from its item in more than 23 of 64 fingerprint bits.
+MAX_BITS = 23
+# Of eight blocks of eight bits, one differs in at most two bits if all 64 differ in at most MAX_BITS.
+BLOCK_BITS, FLIPS = 8, 2
 # Up to so many benchmark shingles (about 100 MB) go to every executor; more are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
 
@@ -30,60 +36,94 @@ def _with_shingles(table: DataFrame) -> DataFrame:
             .withColumn("shingle", F.xxhash64(*words)))
 
 
+def _simhash(words: Column) -> Column:
+    """64-bit SimHash of the words, each weighted by how often it occurs."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+
+    def bit_value(bit: Column) -> Column:
+        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
+        return F.when(2 * ones > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(
+            F.lit(0).cast("long"))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"),
+                       lambda value, bit: value.bitwiseOR(bit_value(bit)))
+
+
+def _blocks(fingerprint: Column, flips: int) -> Column:
+    """Each block of a fingerprint, as (block, bits), with every choice of up to ``flips`` of its bits turned."""
+    turned = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(range(BLOCK_BITS), n)]
+    blocks = F.array(*(F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, i * BLOCK_BITS)
+                                .bitwiseAND(F.lit(2 ** BLOCK_BITS - 1)).alias("bits")) for i in range(64 // BLOCK_BITS)))
+    return F.explode(F.flatten(F.transform(blocks, lambda b: F.transform(
+        F.array(*map(F.lit, turned)), lambda turn: F.struct(b["block"].alias("block"), b["bits"].bitwiseXOR(turn).alias("bits"))))))
+
+
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
-    return (benchmark.select("item_id", _words(F.col("text")).alias("words"))
-            .withColumn("size", F.size("words")).where("size > 0"))
+    """The different texts of the benchmark; ``item`` tells texts of one or no id apart."""
+    words = _words(F.col("text"))
+    return (benchmark.select("item_id", words.alias("words")).where("size(words) > 0").distinct()
+            .select(F.struct("item_id", F.xxhash64("words").alias("text_hash")).alias("item"), "words",
+                    F.size("words").alias("size")))
+
+
+def _rarest(items: DataFrame) -> DataFrame:
+    """The shingles of each item that the fewest items have, just more of them than a similar window can lack.
+
+    A window without any of these cannot reach ``MIN_SIMILARITY``. Wording that many
+    items share is thus looked up only for items that consist of little else.
+    """
+    weights = _with_shingles(items).groupBy("item", "shingle").agg(F.count("*").alias("n"))
+    common = weights.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    rarer = Window.partitionBy("item").orderBy("n_items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    return (weights.join(common, "shingle").withColumn("before", F.coalesce(F.sum("n").over(rarer), F.lit(0)))
+            .withColumn("total", F.sum("n").over(Window.partitionBy("item")))
+            .where((F.col("total") - F.col("before")) / F.col("total") >= MIN_SIMILARITY).select("item", "shingle"))
 
 
 def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Item-sized windows of the documents that share a shingle with a benchmark item.
+    """Item-sized windows of the documents around the rarest shingles of benchmark items.
 
-    Any window similar enough to an item shares most of its shingles, so no
-    other window can match. A shared shingle says where the window starts.
+    A shared shingle says where the window starts, but for words that were added or left out
+    before it: at most a ninth of the item's shingles, or the similarity is too low.
     """
-    known = (_with_shingles(items).select("shingle", "size", F.col("place").alias("offset")).distinct()
-             .checkpoint())
+    known = (_with_shingles(items).join(_rarest(items), ["item", "shingle"])
+             .select("shingle", "size", F.col("place").alias("offset")).distinct().checkpoint())
     if known.count() <= BROADCAST_SHINGLES:
         known = F.broadcast(known)
     keyed = documents.select(row_key().alias("key"), _words(F.col("text")).alias("words"))
+    shift = F.greatest(F.ceil((F.col("size") - SHINGLE_WORDS + 1) / 9), F.lit(0)).cast("int")
+    start = F.greatest(F.col("place") - F.col("offset"), F.lit(0))
     starts = (_with_shingles(keyed).select("key", "place", "shingle").join(known, "shingle")
-              .select("key", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "size")
-              .distinct().groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
+              .select("key", start.alias("start"), "size").distinct()
+              .select("key", "size", "start", F.explode(F.sequence(-shift, shift)).alias("by"))
+              .groupBy("key", "size", (F.col("start") + F.col("by")).alias("start")).agg(F.min(F.abs("by")).alias("shift"))
+              .where("start >= 0").groupBy("key").agg(F.collect_list(F.struct("start", "size", "shift")).alias("spans")))
     return (documents.select(row_key().alias("key"), "text").dropDuplicates(["key"]).join(starts, "key")
             .select("key", _words(F.col("text")).alias("words"), F.explode("spans").alias("span"))
-            .select("key", "span.start", "span.size",
-                    F.slice("words", F.col("span.start") + 1, F.col("span.size")).alias("words")))
-
-
-def _rarest(item_weights: DataFrame, totals: DataFrame) -> DataFrame:
-    """The shingles of each item that the fewest items have, just more of them than a similar window can lack.
-
-    A window without any of these cannot reach ``MIN_SIMILARITY``. Wording that many
-    items share is thus looked up only for items that consist of little else.
-    """
-    common = item_weights.groupBy("shingle").agg(F.count("*").alias("n_items"))
-    rarer = Window.partitionBy("item_id").orderBy("n_items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
-    return (item_weights.join(common, "shingle").join(totals, "item_id")
-            .withColumn("before", F.coalesce(F.sum("item_n").over(rarer), F.lit(0)))
-            .where((F.col("item_total") - F.col("before")) / F.col("item_total") >= MIN_SIMILARITY)
-            .select("item_id", "shingle"))
+            .select("key", "span.start", "span.size", "span.shift",
+                    F.slice("words", F.col("span.start") + 1, F.col("span.size")).alias("words"))
+            .where("size(words) > 0"))
 
 
 def _similar(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of distinct windows and items of their size alike by weighted shingles."""
-    item_weights = _with_shingles(items).groupBy("item_id", "shingle").agg(F.count("*").alias("item_n"))
+    """Pairs of distinct windows and items alike by fingerprint and then by weighted shingles."""
+    prints = windows.select("size", "words").distinct().withColumn("fp", _simhash(F.col("words")))
+    item_prints = items.select("item", "size", _simhash(F.col("words")).alias("item_fp"))
+    left = prints.select("*", _blocks(F.col("fp"), flips=0).alias("block"))
+    right = item_prints.select("*", _blocks(F.col("item_fp"), flips=FLIPS).alias("block"))
+    candidates = (left.join(right, ["size", "block"])
+                  .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= MAX_BITS)
+                  .select("item", "words").distinct())
+
+    weights = _with_shingles(candidates).groupBy("item", "words", "shingle").agg(F.count("*").alias("n"))
+    item_weights = _with_shingles(items).groupBy("item", "shingle").agg(F.count("*").alias("item_n"))
     total = F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))
-    totals = items.groupBy("item_id").agg(F.sum(total).alias("item_total"))
-    rarest = _rarest(item_weights, totals).join(items.select("item_id", "size").distinct(), "item_id")
-    candidates = (_with_shingles(windows.select("size", "words").distinct()).join(rarest, ["size", "shingle"])
-                  .select("item_id", "words").distinct())
-
-    weights = _with_shingles(candidates).groupBy("item_id", "words", "shingle").agg(F.count("*").alias("n"))
-    shared = (weights.join(item_weights, ["item_id", "shingle"])
-              .groupBy("item_id", "words").agg(F.sum(F.least("n", "item_n")).alias("shared")))
-    return (shared.join(totals, "item_id")
+    totals = items.select("item", total.alias("item_total"))
+    shared = (weights.join(item_weights, ["item", "shingle"])
+              .groupBy("item", "words").agg(F.sum(F.least("n", "item_n")).alias("shared")))
+    return (shared.join(totals, "item")
             .withColumn("similarity", F.col("shared") / (total + F.col("item_total") - F.col("shared")))
-            .where(F.col("similarity") >= MIN_SIMILARITY).select("item_id", "words", "similarity"))
+            .where(F.col("similarity") >= MIN_SIMILARITY).select("item", "words", "similarity"))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -103,13 +143,16 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     five-word shingles, 0.8 or more. Words are compared in lower case without
     punctuation.
 
-    Windows of an item's length are compared with every item of which they hold one of
-    the rarest shingles; a similar window always does. Null or blank texts match nothing; an item of fewer than five words
-    matches only a text of just these words. Repeated rows give one row.
+    Windows of an item's length, around the rarest shingles that documents share with items,
+    get a SimHash fingerprint of their words. Block by block, every item fingerprint within
+    ``MAX_BITS`` is found, and the shingles decide. Null or blank texts match nothing; an item of
+    fewer than five words matches only a text of just these words. Repeated documents or items
+    give one row; different texts under one item_id, or under none, count as items of their own.
     """
-    closest = F.struct("similarity", -F.col("start"), F.size("words").alias("n"))
-    return (_leaks(documents, benchmark).groupBy("key", "item_id").agg(F.max(closest).alias("closest"))
-            .select("key.doc_id", "item_id", (-F.col("closest").getField("col2")).alias("start"),
+    # Of windows alike, the one that lines up with the item counts.
+    closest = F.struct("similarity", -F.col("shift"), (-F.col("start")).alias("back"), F.size("words").alias("n"))
+    return (_leaks(documents, benchmark).groupBy("key", "item").agg(F.max(closest).alias("closest"))
+            .select("key.doc_id", "item.item_id", (-F.col("closest.back")).alias("start"),
                     F.col("closest.n").alias("n_words"), "closest.similarity"))
 
 

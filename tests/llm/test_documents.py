@@ -1,8 +1,10 @@
 """Corpus operators on small made-up documents, odd rows included."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tavola.llm.boilerplate_lines import remove_boilerplate_lines
 from tavola.llm.components import connected_components
@@ -124,6 +126,42 @@ def test_benchmark_passages_are_found_without_their_last_words(spark):
     assert [(row.doc_id, row.similarity) for row in leaked_passages(docs, bench).collect()] == [(1, 0.8)]
 
 
+def closest_windows(document, item, shingle=5):
+    """The similarity of the closest item-sized window, by trying all, and where it starts."""
+    def counts(words):
+        return Counter(tuple(words[i:i + shingle]) for i in range(max(len(words) - shingle, 0) + 1))
+    wanted, best = counts(item), (0, 0)
+    for start in range(len(document)):
+        found = counts(document[start:start + len(item)])
+        best = max(best, ((found & wanted).total() / (found | wanted).total(), -start))
+    return best[0], -best[1]
+
+
+def test_benchmark_passages_equal_those_of_all_windows(spark):
+    """Changed copies of items, some of which share a long phrase, stand twice or have no id."""
+    rng = random.Random(4)
+    phrase = words(70, 9).split()
+    items = [[*words(100 + i, 20).split(), *(phrase if i % 2 else []), *words(200 + i, 25).split()] for i in range(12)]
+    docs = []
+    for i in range(60):
+        copy = list(items[i % 12])
+        for _ in range(i % 3):
+            place = rng.randrange(len(copy))
+            copy[place:place + rng.randrange(3)] = words(rng.randrange(9999), rng.randrange(3)).split()
+        docs.append([*words(300 + i, rng.randrange(20)).split(), *copy, *words(400 + i, rng.randrange(20)).split()])
+    bench = [(None if i < 2 else i // 2, " ".join(item)) for i, item in enumerate(items)] * 2
+    found = leaked_passages(documents(spark, [(i, " ".join(doc), "a") for i, doc in enumerate(docs)]),
+                            spark.createDataFrame(bench, "item_id long, text string")).collect()
+    expected = []
+    for i, doc in enumerate(docs):
+        for item_id, text in bench[:12]:
+            similarity, start = closest_windows(doc, text.split())
+            if similarity >= 0.8:
+                expected.append((i, item_id or -1, round(similarity, 6)))
+    assert len(expected) > 30
+    assert sorted((row.doc_id, row.item_id or -1, round(row.similarity, 6)) for row in found) == sorted(expected)
+
+
 def test_line_rules():
     good = "\n".join(f"{words(i, 12)}." for i in range(12))
     menu = "Home | News | Sport | Weather | Contact"
