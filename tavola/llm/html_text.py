@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,19 @@ _VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.IGNORECASE)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
+# Blocks of a style sheet that hold for some media only, and its plain rules.
+_AT_BLOCK = re.compile(r"@[^{;]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}")
+_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_SIMPLE_SELECTOR = re.compile(r"[\w-]*[.#]?[\w-]+")
+
+
+def hidden_selectors(sheet: str) -> set[str]:
+    """The selectors ``tag``, ``.class``, ``tag.class`` and ``#id`` that a style sheet hides."""
+    rules = _RULE.findall(_AT_BLOCK.sub("", re.sub(r"/\*.*?\*/", "", sheet, flags=re.DOTALL)))
+    return {selector.strip() for names, style in rules if _NO_DISPLAY.search(style)
+            for selector in names.split(",") if _SIMPLE_SELECTOR.fullmatch(selector.strip())}
+
+
 class _Flow:
     """Lines of text under construction; blocks start new lines, and spaced ones leave an empty line."""
 
@@ -73,14 +86,33 @@ class _Flow:
         return self.lines
 
 
+class _Preformatted(_Flow):
+    """Text whose white space and lines stay as they are."""
+
+    def new_line(self, blank: bool = False) -> None:
+        if self.line and not self.line[-1].endswith("\n"):
+            self.line.append("\n")
+
+    def add(self, lines: list[str]) -> None:
+        self.new_line()
+        self.line += ["\n".join(lines), "\n"]
+
+    def done(self) -> list[str]:
+        text = "".join(self.line).replace("\r\n", "\n")
+        lines = [line.rstrip() for line in text.removeprefix("\n").split("\n")]
+        while lines and not lines[-1]:
+            lines.pop()
+        return lines
+
+
 class _Element:
-    __slots__ = ("tag", "shown", "visible", "flow", "rows", "count", "span")
+    __slots__ = ("tag", "shown", "visible", "flow", "rows", "count", "span", "height")
 
     def __init__(self, tag: str, shown: bool, visible: bool):
         self.tag, self.shown, self.visible = tag, shown, visible
         self.flow: _Flow | None = None
-        self.rows: list[list[tuple[int, list[str]]]] = []
-        self.count, self.span = 0, 1
+        self.rows: list[list[tuple[int, int, list[str]]]] = []
+        self.count, self.span, self.height = 0, 1, 1
 
 
 class _Page(HTMLParser):
@@ -94,7 +126,7 @@ class _Page(HTMLParser):
         self.flows = [self.root.flow]
         self.tables: list[_Element] = []
         self.lists: list[_Element] = []
-        self.pre = 0
+        self.hidden: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _ENDS_P:
@@ -108,7 +140,7 @@ class _Page(HTMLParser):
         given = dict(attrs)
         style = given.get("style") or ""
         shown = (parent.shown and tag not in UNSEEN and "hidden" not in given and not _NO_DISPLAY.search(style)
-                 and not (tag == "dialog" and "open" not in given))
+                 and not (tag == "dialog" and "open" not in given) and not self._hidden_by_sheet(tag, given))
         visibility = _VISIBILITY.search(style)
         element = _Element(tag, shown, visibility[1].lower() == "visible" if visibility else parent.visible)
         if shown:
@@ -116,6 +148,13 @@ class _Page(HTMLParser):
         if tag not in VOID:
             self.open.append(element)
 
+    def _hidden_by_sheet(self, tag: str, given: dict[str, str | None]) -> bool:
+        if not self.hidden:
+            return False
+        classes = [f".{name}" for name in (given.get("class") or "").split()]
+        names = {tag, f"#{given.get('id')}", *classes, *(tag + name for name in classes)}
+        return not names.isdisjoint(self.hidden)
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
 
@@ -125,8 +164,9 @@ class _Page(HTMLParser):
             flow.new_line()
         elif tag in ("td", "th"):
             if self.tables:
-                span = given.get("colspan") or "1"
-                element.span = min(max(int(span), 1), 1000) if span.isascii() and span.isdigit() else 1
+                element.span, element.height = (
+                    min(max(int(span), 1), 1000) if span.isascii() and span.isdigit() else 1
+                    for span in (given.get("colspan") or "1", given.get("rowspan") or "1"))
                 element.flow = _Flow()
             else:
                 flow.text(" ")
@@ -147,7 +187,7 @@ class _Page(HTMLParser):
                 element.count = int(start[:9]) - 1 if start.isascii() and start.isdigit() else 0
                 self.lists.append(element)
             elif tag == "pre":
-                self.pre += 1
+                element.flow = _Preformatted()
         if element.flow:
             self.flows.append(element.flow)
 
@@ -188,7 +228,7 @@ class _Page(HTMLParser):
                 rows = self.tables[-1].rows
                 if not rows:
                     rows.append([])
-                rows[-1].append((element.span, lines))
+                rows[-1].append((element.span, element.height, lines))
         elif tag in BLOCKS:
             flow.new_line()
             if tag == "table":
@@ -196,8 +236,6 @@ class _Page(HTMLParser):
                 lines = _table_lines(element.rows)
             elif tag in _LIST:
                 self.lists.pop()
-            elif tag == "pre":
-                self.pre -= 1
             elif tag == "li" and lines:
                 mark = f"{element.count}. " if self.lists and self.lists[-1].tag == "ol" else "- "
                 lines = [(" " * len(mark) if i else mark) + line if line else "" for i, line in enumerate(lines)]
@@ -210,38 +248,46 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self._end_open(frozenset(["head"]), frozenset())
-        if not (self.open[-1].shown and self.open[-1].visible):
-            return
-        flow = self.flows[-1]
-        if self.pre and "\n" in data:
-            flow.new_line()
-            flow.add([line.rstrip() for line in data.strip("\n").split("\n")])
-        else:
-            flow.text(data)
+        if self.open[-1].tag == "style":
+            self.hidden |= hidden_selectors(data)
+        elif self.open[-1].shown and self.open[-1].visible:
+            self.flows[-1].text(data)
 
     def text(self) -> str:
         self._end_down_to(1)
         return "\n".join(self.root.flow.done())
 
 
-def _table_lines(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
-    """Lay cells out in columns two spaces apart; a cell over several columns needs no room of its own."""
+def _table_lines(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
+    """Lay cells out in columns two spaces apart; a cell over several columns needs no room of its own.
+
+    A cell over several rows keeps its columns free in the rows below it.
+    """
     widths: dict[int, int] = {}
+    held: dict[int, int] = {}
+    placed: list[list[tuple[int, list[str]]]] = []
     for row in rows:
-        column = 0
-        for span, lines in row:
+        column, cells, below = 0, [], {c: n - 1 for c, n in held.items() if n > 1}
+        for span, height, lines in row:
+            while column in held:
+                column += 1
             if span == 1:
                 widths[column] = max(widths.get(column, 0), *map(len, lines), 0)
+            if height > 1:
+                below |= dict.fromkeys(range(column, column + span), height - 1)
+            cells.append((column, lines))
             column += span
+        held = below
+        placed.append(cells)
+    last = max((column for cells in placed for column, _ in cells), default=0)
+    starts = list(accumulate((widths.get(column, 0) + 2 for column in range(last)), initial=0))
     found = []
-    for row in rows:
-        for parts in zip_longest(*(lines for _, lines in row), fillvalue=""):
-            line, column = [], 0
-            for (span, _), part in zip(row, parts):
-                room = sum(widths.get(i, 0) + 2 for i in range(column, column + span)) - 2
-                line.append(part.ljust(room))
-                column += span
-            found.append("  ".join(line).rstrip())
+    for cells in placed:
+        for parts in zip_longest(*(lines for _, lines in cells), fillvalue=""):
+            line = ""
+            for (column, _), part in zip(cells, parts):
+                line = (line + "  " if line else "").ljust(starts[column]) + part
+            found.append(line.rstrip())
     return [line for line in found if line]
 
 

@@ -17,12 +17,17 @@ MAX_LOST = 0.3
 
 _SPACE = " \t\n\r\x0b\x0c"
 _SYMBOLS = "#*$%&|<>"
-_SENTENCE_END = re.compile(r"[.!?…。！？:;][\"'”’»)\]]*(?:\s|$)|[。！？]")
+# Sentence marks: Latin, Greek and Cyrillic; Arabic and Urdu; Devanagari; Armenian; Ethiopic; Khmer; Burmese; Chinese and Japanese.
+_SENTENCE_END = re.compile(r"[.!?…:;؟؛۔।॥։።፧។။！？][\"'”’»)\]]*(?:\s|$)|[。！？]")
+# Thai, Lao and Tibetan set no marks at the end of a sentence, or only few.
+_UNMARKED_SCRIPT = re.compile("[\u0e00-\u0fff]")
 _SEPARATORS = re.compile(r"\s[|>»›•·/]\s")
 # Phrases of notices that no article is about.
 _BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|cookie policy|enable javascript|licensed under|lorem ipsum|privacy policy"
-    r"|sign up for our newsletter|terms of (?:use|service)|use of cookies|uses cookies)\b", re.IGNORECASE)
+    r"|sign up for our newsletter|terms of (?:use|service)|use of cookies|uses cookies"
+    r"|alle rechte vorbehalten|datenschutzerklärung|tous droits réservés|politique de confidentialité"
+    r"|todos los derechos reservados|política de privacidad)\b", re.IGNORECASE)
 
 
 class Cleaned(NamedTuple):
@@ -46,7 +51,7 @@ RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 def line_fails(line: str) -> bool:
     """True for navigation, boilerplate, shouting, symbol litter and long lines in which no sentence ends."""
     words = line.split()
-    if len(words) >= 8 and not _SENTENCE_END.search(line):
+    if len(words) >= 8 and not _SENTENCE_END.search(line) and not _UNMARKED_SCRIPT.search(line):
         return True
     if len(_SEPARATORS.findall(line)) >= max(2, len(words) // 10):
         return True

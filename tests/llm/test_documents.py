@@ -173,6 +173,25 @@ def test_line_rules():
     assert clean_text(None)[:7] == clean_text(" \n")[:7] == (0, 0, 0, 0, 0, True, False)
 
 
+@pytest.mark.parametrize("sentence", [
+    "यह एक साधारण वाक्य है जो आज यहाँ लिखा गया है।", "هذه جملة عادية كتبت هنا اليوم في هذا المكان، أليس كذلك؟",
+    "یہ ایک عام جملہ ہے جو آج یہاں لکھا گیا ہے۔", "วันนี้ อากาศ ดี มาก เรา จึง ออก ไป เดิน เล่น กัน"])
+def test_sentences_of_other_scripts_stay(sentence):
+    assert clean_text(sentence).lost_chars == 0
+    assert clean_text("a line of eight words and no end here").lost_chars > 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>x<pre>\na    b\n\n  c  \n</pre>y", "x\n\na    b\n\n  c\n\ny"),
+    ("<pre><span>def</span> f():\n    <b>return</b>  1</pre>", "def f():\n    return  1"),
+    ("<table><tr><td rowspan=2>Soup<td>small<td>3<tr><td>large<td>5<tr><td>Tea<td>-<td>2</table>",
+     "Soup  small  3\n      large  5\nTea   -      2"),
+    ("<style>.ad, #top { display: none } @media print { p { display:none } }</style><p class='x ad'>no<p id=top>no<p>yes", "yes"),
+    ("<style>p.a{display:none}</style><p class=a>no<div class=a>yes</div>", "yes")])
+def test_preformatted_text_row_spans_and_style_sheets(page, text):
+    assert visible_text(page) == text
+
+
 def test_page_layout():
     page = ("<title>no</title><p>One<p>Two<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>Apple<td>3"
             "</table><div hidden>no<p>no</div><p style='visibility:hidden'>no<b style='visibility:visible'>yes</b>")
