@@ -112,9 +112,3 @@ def resolve_revisits(captures: DataFrame, page: Column | None = None) -> DataFra
 def resolved_revisits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of every not-modified crawl record, from an earlier response of exactly its URL."""
     return resolve_revisits(read_corpus_table(spark, data_dir, "crawl_records"), F.col("url")).drop("headers")
-
-
-def merged_revisits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The content and merged headers of every not-modified crawl record, from its canonical URL."""
-    found = resolve_revisits(read_corpus_table(spark, data_dir, "crawl_records"))
-    return found.select("record_id", "url", "fetched_at", "source_id", "payload", "headers")
