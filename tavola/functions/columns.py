@@ -6,6 +6,8 @@ whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,14 +38,25 @@ def open_end() -> Column:
 
 
 def parse_ts(c: Column | str, fmt: str = POS_TIME_FORMAT) -> Column:
-    """Parse text to ``timestamp_ntz``; NULL when it does not match ``fmt``."""
+    """Parse text to ``timestamp_ntz``; NULL when it does not match ``fmt``.
+
+    ``fmt`` is a date from year to day and a time to the second. The session's time zone plays
+    no part, so times that its clock skips in spring stay as written.
+    """
     text = col_or(c)
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    digits = re.sub("[A-Za-z]", "[0-9]", fmt.replace(".", "[.]"))
+    return F.when(text.rlike(rf"\A{digits}\z"), F.translate(text, ".", "-")).try_cast("timestamp_ntz")
+
+
+def time_text(c: Column | str) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone."""
+    return F.substring(col_or(c).cast("string"), 1, 19)
 
 
 def sale_minute(c: Column | str, fmt: str = POS_TIME_FORMAT) -> Column:
     """POS time text parsed and truncated to the minute, as ``timestamp_ntz``."""
-    return F.date_trunc("minute", parse_ts(c, fmt)).cast("timestamp_ntz")
+    time = parse_ts(c, fmt)
+    return time - F.make_dt_interval(secs=F.second(time))
 
 
 def parse_date(c: Column | str, fmt: str = BIRTHDATE_FORMAT) -> Column:

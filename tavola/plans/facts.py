@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.columns import (date_key, hex_guid, minute_key, parse_ts, sale_minute,
-                                      session_guid)
+                                      session_guid, time_text)
 from tavola.plans import dimensions as dm
 from tavola.plans.calendar import PAYMENT_METHODS, SELF_SERVICE_EMPLOYEE, UNKNOWN
 from tavola.plans.changes import load_change_files
@@ -179,7 +179,7 @@ def load_receipts(resolved_lines: DataFrame, resolved_payments: DataFrame,
                .join(source_key, "session_guid"))
     entries = F.array(
         F.struct(F.lit("Closed").alias("field"),
-                 F.date_format("session_closed", "yyyy-MM-dd HH:mm:ss").alias("value")),
+                 time_text("session_closed").alias("value")),
         F.struct(F.lit("ClosingTransmitted").alias("field"), F.lit("True").alias("value")))
     expired_extra = F.array(F.struct(F.lit("Active").alias("field"), F.lit("False").alias("value")))
     sess_rows = pending.select(

@@ -1,8 +1,10 @@
 """Calendar parts of any date, numbering without gaps, and wide surrogate keys."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import stable_key
+from tavola.functions.columns import CHANGE_TIME_FORMAT, parse_ts, sale_minute, stable_key, time_text
 from tavola.operators.numbering import dense_sequence
 from tavola.operators.validation import duplicate_keys
 from tavola.plans.calendar import with_calendar
@@ -32,3 +34,20 @@ def test_keys_are_compared_by_value(spark):
                                  "one string, two string")
     found = duplicate_keys(rows, "t", [F.col("one"), F.col("two")]).collect()
     assert [tuple(row) for row in found] == [("t", "x|y", 2)]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # Clocks in Berlin skip the hour from 02:00 on this day.
+    texts = ["2024-03-31 02:30:15", "2024-02-30 10:00:00", "2024-03-31 02:30", "2024-03-31 02:30:15\n", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = rows.orderBy("i").select(
+            parse_ts("t"), sale_minute("t"), time_text(parse_ts("t")),
+            parse_ts(F.translate("t", "-", "."), CHANGE_TIME_FORMAT)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    time = dt.datetime(2024, 3, 31, 2, 30, 15)
+    assert tuple(got[0]) == (time, time.replace(second=0), texts[0], time)
+    assert all(tuple(r) == (None,) * 4 for r in got[1:])

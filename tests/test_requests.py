@@ -147,3 +147,49 @@ def test_sample_one_per_group_is_repeatable_and_fair(spark):
     for seed in range(200):
         picks[{r.cat_id: r.item_id for r in sample_one_per_group(items, seed).collect()}[1]] += 1
     assert set(picks) == {0, 1, 2, 3} and min(picks.values()) > 25
+
+
+def test_employee_batch_changes_persons_and_details_together(spark):
+    # Made-up staff for the test.
+    people = [(i, name, "Ola", None, "M", f"{i}@x.example", "E", None) for i, name in
+              ((2, "Berg"), (3, "Dahl"), (4, "Moen"))]
+    persons = spark.createDataFrame(people, SCHEMAS["persons"])
+    details = spark.createDataFrame([
+        (2, None, 1, "Manager", "s2", 1, Decimal("4000.00")), (3, 2, 5, "Waiter", "s3", 2, Decimal("2000.00")),
+        (4, 2, 5, "Waiter", "s4", 0, Decimal("2000.00"))], SCHEMAS["employee_details"])
+    job = {"job_id": "5", "manager_id": "2", "ssec": "new", "salary": "2500.00"}
+    reqs = _requests(spark, [
+        ("update_employee", _person_args(emp_id="3", **job | {"job_id": "1"})),
+        ("insert_employee", _person_args(last_name="New", **job)),
+        ("insert_employee", _person_args(last_name="Unpaid", **job | {"salary": "-1"})),
+        ("delete_employee", {"emp_id": "4"}),
+        ("update_employee", _person_args(emp_id="4", **job)),
+        ("insert_employee", _person_args(last_name="Orphan", **job | {"manager_id": "4"})),
+    ])
+    rows = {r.origin: r for r in rq.apply_employee_mutations(reqs, persons, details).collect()}
+    assert set(rows) == {"p:2", "p:3", "r:2"}
+    changed, new = rows["p:3"], rows["r:2"]
+    assert (changed.last_name, changed.job_title, changed.warnings, changed.salary) == (
+        "Lund", "Manager", 2, Decimal("2500.00"))
+    assert (new.last_name, new.job_title, new.warnings, new.manager_id, new.social_sec_num) == (
+        "New", "Waiter", 0, 2, "new")
+
+
+def test_accepted_deletions_name_their_dependants(spark):
+    from types import SimpleNamespace
+    staff = [(2, "Berg", "Ola", None, "M", "o@x.example", "E", None), (1, "Lund", "Ada", None, "F", None, "C", None)]
+    tables = {
+        "persons": staff, "employee_details": [(2, None, 1, "Manager", "s2", 0, Decimal("4000.00"))],
+        "menus": [(1, 1, "A la carte", "m", False, "Lunch", None, [])],
+        "nested_categories": [(10, 1, "Soups", None, 1, 2, 0), (11, 1, "Empty", None, 3, 4, 0)],
+        "catalog_items": [(7, 10, "Soup", None, None, 0, [])],
+        "item_prices": [(7, Decimal("9.50"), None), (7, Decimal("12.00"), None)],
+        "selection_options": [(1, "Side", 2, "Rice", None)]}
+    t = SimpleNamespace(**{name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()})
+    reqs = _requests(spark, [
+        ("delete_employee", {"emp_id": "2"}), ("delete_employee", {"emp_id": "1"}),
+        ("delete_customer", {"pers_id": "1"}), ("delete_item", {"item_id": "7"}), ("delete_item", {"item_id": "8"}),
+        ("delete_nested_category", {"cat_id": "10"}), ("delete_nested_category", {"cat_id": "11"})])
+    assert sorted(map(tuple, rq.cascade_deletes(reqs, t).collect())) == [
+        (1, "employee_details", "2", "removed"), (4, "item_prices", "7|12.00", "removed"),
+        (4, "item_prices", "7|9.50", "removed")]
