@@ -27,7 +27,7 @@ from tavola.plans import dimensions as dm
 from tavola.plans.changes import load_change_files, quarantine_bad_changes
 from tavola.plans.warehouse_load import month_of, refresh_warehouse
 from tavola.session import intermediate_tables, scratch_path, written
-from tavola.sources.tables import SCHEMAS
+from tavola.sources.tables import SCHEMAS, table_files
 from tavola.sources.warehouse import Load, Warehouse
 
 KINDS = ["change_feed", "pos_sessions", "pos_order_lines", "pos_payments"]
@@ -48,9 +48,9 @@ def _landing(spark: SparkSession, kind: str, where: Landing) -> DataFrame:
             .withColumn("kind", F.lit(kind)))
 
 
-def table_landing(data_dir: str, kinds: list[str] = KINDS) -> dict[str, Landing]:
-    """Landing spec for tables stored as ``<data_dir>/<kind>.parquet``."""
-    return {kind: Landing(data_dir, f"{kind}.parquet") for kind in kinds}
+def table_landing(spark: SparkSession, data_dir: str, kinds: list[str] = KINDS) -> dict[str, Landing]:
+    """Landing spec for tables stored as ``<data_dir>/<kind>.parquet``, each a file or a folder of files."""
+    return {kind: Landing(*table_files(spark, data_dir, kind)) for kind in kinds}
 
 
 def landing_stream(spark: SparkSession, landing: dict[str, Landing]) -> DataFrame:
@@ -179,11 +179,11 @@ def run_catch_up(spark: SparkSession, landing: dict[str, Landing], base: str) ->
 
 def stream_pos_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the POS feed of ``data_dir`` as a stream and return the loaded sales."""
-    warehouse = run_catch_up(spark, table_landing(data_dir), scratch_path(spark, "pos-feed"))
+    warehouse = run_catch_up(spark, table_landing(spark, data_dir), scratch_path(spark, "pos-feed"))
     return warehouse.table("item_sales_fact").select(*SALE_COLUMNS)
 
 
 def stream_change_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change files of ``data_dir`` as a stream; return each change's outcome."""
-    warehouse = run_catch_up(spark, table_landing(data_dir, ["change_feed"]), scratch_path(spark, "change-feed"))
+    warehouse = run_catch_up(spark, table_landing(spark, data_dir, ["change_feed"]), scratch_path(spark, "change-feed"))
     return warehouse.table("applied_changes").drop("load_id", "load_timestamp")

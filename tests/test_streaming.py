@@ -116,3 +116,21 @@ def test_months_in_ticks_equal_one_batch_load(spark, sf0001, tmp_path):
         got, want = (w.table(name).drop("load_id", "load_timestamp") for w in (ticks, whole))
         assert got.count() == want.count() > 0, name
         assert got.exceptAll(want).count() == 0, name
+
+
+def _write_parts(spark, parts, kind, folder):
+    """A table as a folder of files, none of them named like the table."""
+    for rows in parts:
+        spark.createDataFrame(rows, SCHEMAS[kind]).coalesce(1).write.mode("append").parquet(f"{folder}/{kind}.parquet")
+
+
+def _item(seq, item, price):
+    # A made-up catalog change.
+    return (f"f{seq}", 1, _change(seq, "INSERT", "PROD_ITEMS", {"original_item_id": item, "price": price},
+                                  {"name": f"Item {item}", "price": price}))
+
+
+def test_change_files_of_a_table_in_several_files(spark, tmp_path):
+    _write_parts(spark, [[_item(1, "7", "14.50")], [_item(2, "8", "3.00")]], "change_feed", tmp_path)
+    applied = pos_feed.stream_change_files_job(spark, str(tmp_path)).collect()
+    assert sorted((row.seq, row.outcome) for row in applied) == [(1, "applied"), (2, "applied")]
