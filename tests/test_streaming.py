@@ -134,3 +134,19 @@ def test_change_files_of_a_table_in_several_files(spark, tmp_path):
     _write_parts(spark, [[_item(1, "7", "14.50")], [_item(2, "8", "3.00")]], "change_feed", tmp_path)
     applied = pos_feed.stream_change_files_job(spark, str(tmp_path)).collect()
     assert sorted((row.seq, row.outcome) for row in applied) == [(1, "applied"), (2, "applied")]
+
+
+def test_deliveries_of_tables_in_several_files(spark, tmp_path):
+    # Made-up deliveries: two visits, each with one order line and one payment.
+    def at(day, hour):
+        return f"2024-03-0{day} {hour}:00:00", dt.datetime(2024, 3, day, hour)
+
+    _write_parts(spark, [[_item(1, "7", "14.50")], [_item(2, "8", "3.00")]], "change_feed", tmp_path)
+    _write_parts(spark, [[(f"s{day}", "False", at(day, 12)[0], at(day, 15)[0], None, None, at(day, 14)[1])] for day in (1, 2)],
+                 "pos_sessions", tmp_path)
+    _write_parts(spark, [[(f"s{day}", at(day, 13)[0], "0", item, Decimal(price), day, None, None, None, None, at(day, 13)[1])]
+                         for day, item, price in ((1, 7, "14.50"), (2, 8, "3.00"))], "pos_order_lines", tmp_path)
+    _write_parts(spark, [[(f"s{day}", at(day, 14)[0], "Cash", Decimal(9), Decimal(0), None, at(day, 14)[1])] for day in (1, 2)],
+                 "pos_payments", tmp_path)
+    sales = pos_feed.stream_pos_feed_job(spark, str(tmp_path)).collect()
+    assert sorted((row.session_guid, row.original_item_id, row.quantity_sold) for row in sales) == [("S1", 7, 1), ("S2", 8, 2)]
