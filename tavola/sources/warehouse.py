@@ -138,13 +138,15 @@ class Load:
         """
         schema, found = self._write(name, rows, by_month, amount)
         old = self.state["tables"].get(name, {"schema": None, "parts": {}})
+        kept = {}
         if old["schema"] == json.loads(schema.json()):
             kept = {part: old["parts"][part] for part, new in found.items()
                     if {**old["parts"].get(part, {}), "load": self.id} == new}
-            own = Folder(self.warehouse.spark, self._path(name))
-            for folder in [""] if len(kept) == len(found) else [f"{MONTH}={part}" for part in kept]:
-                own.delete(folder)
-            found |= kept
+        # Without rows or without changes, this load's folder holds nothing that is needed.
+        own = Folder(self.warehouse.spark, self._path(name))
+        for folder in [""] if len(kept) == len(found) else [f"{MONTH}={part}" for part in kept]:
+            own.delete(folder)
+        found |= kept
         others = {part: held for part, held in old["parts"].items() if months is not None and held["month"] not in months}
         self._set(name, schema, {**others, **found}, amount is not None)
 
