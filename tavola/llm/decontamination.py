@@ -18,6 +18,8 @@ MAX_BITS = 23
 BLOCK_BITS, FLIPS = 8, 2
 # Up to so many benchmark shingles (about 100 MB) go to every executor; more are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
+# The same for the places in documents where windows start, and for the documents with leaks.
+BROADCAST_PLACES = 2_000_000
 
 
 def _words(text: Column) -> Column:
@@ -97,8 +99,12 @@ def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
               .select("key", start.alias("start"), "size").distinct()
               .select("key", "size", "start", F.explode(F.sequence(-shift, shift)).alias("by"))
               .groupBy("key", "size", (F.col("start") + F.col("by")).alias("start")).agg(F.min(F.abs("by")).alias("shift"))
-              .where("start >= 0").groupBy("key").agg(F.collect_list(F.struct("start", "size", "shift")).alias("spans")))
-    return (documents.select(row_key().alias("key"), "text").dropDuplicates(["key"]).join(starts, "key")
+              .where("start >= 0").groupBy("key").agg(F.collect_list(F.struct("start", "size", "shift")).alias("spans"))
+              .checkpoint())
+    # Most documents share nothing with the benchmark: their texts need not be shuffled or sorted.
+    if (starts.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_PLACES:
+        starts = F.broadcast(starts)
+    return (documents.select(row_key().alias("key"), "text").join(starts, "key").dropDuplicates(["key"])
             .select("key", _words(F.col("text")).alias("words"), F.explode("spans").alias("span"))
             .select("key", "span.start", "span.size", "span.shift",
                     F.slice("words", F.col("span.start") + 1, F.col("span.size")).alias("words"))
@@ -158,7 +164,9 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; all columns as they came."""
-    leaked = _leaks(documents, benchmark).select("key").distinct()
+    leaked = _leaks(documents, benchmark).select("key").distinct().checkpoint()
+    if leaked.count() <= BROADCAST_PLACES:
+        leaked = F.broadcast(leaked)
     columns = documents.columns
     keyed = documents.select(row_key().alias("key"), F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"))
     return keyed.join(leaked, "key", "left_anti").select(*(F.col(f"row.`{c}`") for c in columns))

@@ -126,6 +126,16 @@ def test_benchmark_passages_are_found_without_their_last_words(spark):
     assert [(row.doc_id, row.similarity) for row in leaked_passages(docs, bench).collect()] == [(1, 0.8)]
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_leaks(spark, capsys):
+    item = words(1, 30)
+    docs = documents(spark, [(1, words(2, 60), "a"), (2, f"{words(3, 20)} {item} {words(4, 20)}", "a"), (2, words(5, 60), "a"),
+                             (None, item, "a")])
+    kept = without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == [(1, words(2, 60)), (2, words(5, 60))]
+
+
 def closest_windows(document, item, shingle=5):
     """The similarity of the closest item-sized window, by trying all, and where it starts."""
     def counts(words):
