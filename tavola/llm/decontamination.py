@@ -108,35 +108,42 @@ def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
             .select("key", _words(F.col("text")).alias("words"), F.explode("spans").alias("span"))
             .select("key", "span.start", "span.size", "span.shift",
                     F.slice("words", F.col("span.start") + 1, F.col("span.size")).alias("words"))
-            .where("size(words) > 0"))
+            .where("size(words) > 0")
+            .withColumn("window", F.struct(F.xxhash64("words").alias("words_hash"), F.size("words").alias("n_words"))))
 
 
 def _similar(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of distinct windows and items alike by fingerprint and then by weighted shingles."""
-    prints = windows.select("size", "words").distinct().withColumn("fp", _simhash(F.col("words")))
+    """Pairs of distinct windows and items alike by fingerprint and then by weighted shingles.
+
+    ``window`` stands for the words of a window, which would otherwise be repeated for each of their shingles.
+    """
+    prints = windows.select("size", "window", "words").distinct().withColumn("fp", _simhash(F.col("words")))
     item_prints = items.select("item", "size", _simhash(F.col("words")).alias("item_fp"))
     left = prints.select("*", _blocks(F.col("fp"), flips=0).alias("block"))
     right = item_prints.select("*", _blocks(F.col("item_fp"), flips=FLIPS).alias("block"))
     candidates = (left.join(right, ["size", "block"])
                   .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= MAX_BITS)
-                  .select("item", "words").distinct())
+                  .select("item", "window", "words").dropDuplicates(["item", "window"]))
 
-    weights = _with_shingles(candidates).groupBy("item", "words", "shingle").agg(F.count("*").alias("n"))
+    weights = _with_shingles(candidates).groupBy("item", "window", "shingle").agg(F.count("*").alias("n"))
     item_weights = _with_shingles(items).groupBy("item", "shingle").agg(F.count("*").alias("item_n"))
-    total = F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))
-    totals = items.select("item", total.alias("item_total"))
+
+    def total(n_words: Column) -> Column:
+        return F.greatest(n_words - SHINGLE_WORDS + 1, F.lit(1))
+
+    totals = items.select("item", total(F.col("size")).alias("item_total"))
     shared = (weights.join(item_weights, ["item", "shingle"])
-              .groupBy("item", "words").agg(F.sum(F.least("n", "item_n")).alias("shared")))
+              .groupBy("item", "window").agg(F.sum(F.least("n", "item_n")).alias("shared")))
     return (shared.join(totals, "item")
-            .withColumn("similarity", F.col("shared") / (total + F.col("item_total") - F.col("shared")))
-            .where(F.col("similarity") >= MIN_SIMILARITY).select("item", "words", "similarity"))
+            .withColumn("similarity", F.col("shared") / (total(F.col("window.n_words")) + F.col("item_total") - F.col("shared")))
+            .where(F.col("similarity") >= MIN_SIMILARITY).select("item", "window", "similarity"))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     items = _benchmark_items(benchmark)
     windows = _windows(documents, items).checkpoint()
-    return windows.join(_similar(windows, items), "words")
+    return windows.drop("words").join(_similar(windows, items), "window")
 
 
 def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -156,7 +163,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     give one row; different texts under one item_id, or under none, count as items of their own.
     """
     # Of windows alike, the one that lines up with the item counts.
-    closest = F.struct("similarity", -F.col("shift"), (-F.col("start")).alias("back"), F.size("words").alias("n"))
+    closest = F.struct("similarity", -F.col("shift"), (-F.col("start")).alias("back"), F.col("window.n_words").alias("n"))
     return (_leaks(documents, benchmark).groupBy("key", "item").agg(F.max(closest).alias("closest"))
             .select("key.doc_id", "item.item_id", (-F.col("closest.back")).alias("start"),
                     F.col("closest.n").alias("n_words"), "closest.similarity"))

@@ -136,6 +136,16 @@ def test_texts_are_not_shuffled_to_drop_a_few_leaks(spark, capsys):
     assert sorted((row.doc_id, row.text) for row in kept.collect()) == [(1, words(2, 60)), (2, words(5, 60))]
 
 
+def test_words_of_a_passage_are_not_repeated_for_each_of_their_shingles(spark, capsys):
+    item = words(1, 30)
+    leaks = leaked_passages(documents(spark, [(1, f"{words(2, 20)} {item}", "a")]),
+                            spark.createDataFrame([(1, item)], "item_id long, text string"))
+    leaks.explain()
+    by_shingle = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=" in line and "shingle#" in line]
+    assert by_shingle and not any("words#" in line for line in by_shingle)
+    assert [(row.doc_id, row.start, row.n_words, row.similarity) for row in leaks.collect()] == [(1, 20, 30, 1)]
+
+
 def closest_windows(document, item, shingle=5):
     """The similarity of the closest item-sized window, by trying all, and where it starts."""
     def counts(words):
